@@ -157,6 +157,35 @@ def movie_ratings_and_reviews(ratings: DataFrame, reviews: DataFrame) -> DataFra
     return cogroup(ratings, reviews, "movie_id", "rating", "review_id", "ratings", "review_ids")
 
 
+def movie_genres(movies: DataFrame) -> DataFrame:
+    """All genres of each movie id over its catalogue rows (ids may repeat)."""
+    return movies.groupBy("movie_id").agg(F.array_distinct(F.flatten(F.collect_list("genres"))).alias("genres"))
+
+
+def off_topic_visits(ratings: DataFrame, movies: DataFrame, liked: float = 4.0) -> DataFrame:
+    """Per user: rating rows ("visits") and how many fall outside the topics the user follows.
+
+    A user follows the genres of the movies they rated ``liked`` or higher; a
+    visit is off topic when its movie shares no genre with them.  The followed
+    set per user is bounded by the number of genres, so it travels as one
+    small array per user.
+    """
+    genres = movie_genres(movies)
+    followed = (
+        ratings.where(F.col("rating") >= F.lit(liked))
+        .join(genres, "movie_id")
+        .select("user_id", F.explode("genres").alias("genre"))
+        .groupBy("user_id")
+        .agg(F.collect_set("genre").alias("topics"))
+    )
+    empty = F.array().cast("array<string>")
+    visits = ratings.select("user_id", "movie_id").join(genres, "movie_id", "left").join(followed, "user_id", "left")
+    off = ~F.arrays_overlap(F.coalesce("genres", empty), F.coalesce("topics", empty))
+    return visits.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.coalesce(off, F.lit(True))).alias("off_topic_visits")
+    )
+
+
 # ------------------------------------------------------------------- files
 
 
@@ -255,6 +284,10 @@ def movie_ratings_and_reviews_job(spark: SparkSession, base_dir: str) -> DataFra
     return movie_ratings_and_reviews(read_table(spark, base_dir, "ratings"), read_table(spark, base_dir, "reviews"))
 
 
+def off_topic_visits_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return off_topic_visits(read_table(spark, base_dir, "ratings"), read_table(spark, base_dir, "movies"))
+
+
 def sql_on_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_by_movie_sql_on_file(spark, table_path(base_dir, "ratings"))
 
@@ -355,3 +388,13 @@ SELECT movie_id, count(*) AS n FROM ratings GROUP BY movie_id
 WRITE_TABLE_MODES_SQL = """
 SELECT user_id, movie_id, rating, rated_at FROM ratings
 """
+
+OFF_TOPIC_VISITS_SQL = """
+WITH g AS (SELECT movie_id, list_distinct(flatten(list(genres))) AS genres FROM movies GROUP BY movie_id),
+     f AS (SELECT r.user_id, list_distinct(flatten(list(g.genres))) AS topics
+           FROM ratings r JOIN g USING (movie_id) WHERE r.rating >= 4 GROUP BY r.user_id)
+SELECT r.user_id, count(*) AS visits,
+       count(*) FILTER (WHERE NOT list_has_any(coalesce(g.genres, []::VARCHAR[]), coalesce(f.topics, []::VARCHAR[]))) AS off_topic_visits
+FROM ratings r LEFT JOIN g USING (movie_id) LEFT JOIN f ON f.user_id = r.user_id
+GROUP BY r.user_id
+"""
