@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tablework.session import work_path
+
 
 def partition_by(df: DataFrame, partitions: int, *keys: str | Column) -> DataFrame:
     """Hash-partition rows on ``keys`` into ``partitions`` partitions (equal keys together)."""
@@ -31,3 +35,18 @@ def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str)
         .saveAsTable(table)
     )
     return spark.table(table)
+
+
+def bucketed_work_table(df: DataFrame, key: str, name: str, buckets: int | None = None) -> DataFrame:
+    """Store ``df`` bucketed by ``key`` in a new folder under the checkpoint root and read it back.
+
+    Used for tables an iterative job joins on ``key`` in every round: the
+    bucketed scan tells the planner the rows are already hash-partitioned, so
+    a shuffle join moves only the other side.  (A checkpoint keeps the rows but
+    not the partitioning.)  When the table is small the planner may still
+    broadcast it instead.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"tablework_{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    return save_bucketed(df, table, key, n, work_path(spark, name))

@@ -4,19 +4,23 @@ degree rankings, breadth-first hop distances and undamped PageRank.
 The graph is a directed multigraph ``edges(src, dst)``: one edge per entry of
 a hero's co-appearance lists.  Iterative jobs run as a driver loop of
 DataFrame rounds.  Each round joins only the newest frontier (or rank vector)
-to the adjacency, which is deduplicated or pre-weighted once, partitioned by
-source and kept for all rounds.  Every round's result is checkpointed to the
-shared checkpoint folder, which cuts the lineage so plans stay small and a
-lost executor recomputes at most one round.  Loops stop on data (an empty
+to the adjacency, which is deduplicated or pre-weighted once, stored as a
+table bucketed by source and cached for the loop (the cache keeps the bucket
+partitioning), so no round shuffles the edges.  Round results are
+checkpointed to the shared checkpoint folder, which cuts the lineage so plans
+stay small and a lost executor recomputes only the rounds since the last
+checkpoint.  Loops stop on data (an empty
 frontier), never on counters.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from tablework.operators.layout import bucketed_work_table
 from tablework.operators.relational import top_k
 from tablework.session import checkpointed, work_path
 from tablework.sources.tables import read_table
@@ -69,10 +73,8 @@ def top_connected_heroes(links: DataFrame, names: DataFrame, k: int = 10) -> Dat
 
 
 def adjacency(edges: DataFrame) -> DataFrame:
-    """Distinct (src, dst) pairs, hash-partitioned by src and checkpointed for the rounds."""
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return checkpointed(edges.select("src", "dst").distinct().repartition(parts, "src"))
+    """Distinct (src, dst) pairs stored bucketed by src for the rounds."""
+    return bucketed_work_table(edges.select("src", "dst").distinct(), "src", "hero-adjacency")
 
 
 def bfs_hops(edges: DataFrame, root: int, max_hops: int = 10, target: int | None = None) -> DataFrame:
@@ -86,7 +88,7 @@ def bfs_hops(edges: DataFrame, root: int, max_hops: int = 10, target: int | None
     visited = spark.createDataFrame([(int(root), 0)], schema)
     if target is not None and int(target) == int(root):
         return visited
-    adj = adjacency(edges)
+    adj = adjacency(edges).persist(StorageLevel.MEMORY_AND_DISK)
     frontier = visited.select("hero_id")
     for hop in range(1, max_hops + 1):
         reached = (
@@ -102,6 +104,7 @@ def bfs_hops(edges: DataFrame, root: int, max_hops: int = 10, target: int | None
         if target is not None and not reached.where(F.col("hero_id") == F.lit(int(target))).isEmpty():
             break
         frontier = reached
+    adj.unpersist()
     return visited
 
 
@@ -135,7 +138,7 @@ def hop_distances(links: DataFrame, names: DataFrame, root: int = 1, max_hops: i
     )
 
 
-def page_rank(links: DataFrame, rounds: int = 101, checkpoint_every: int = 5) -> DataFrame:
+def page_rank(links: DataFrame, rounds: int = 101, checkpoint_every: int = 10) -> DataFrame:
     """Undamped PageRank with the plain round rule.
 
     Pages are the distinct ``hero_id`` of ``links``; a page's links are all
@@ -145,23 +148,24 @@ def page_rank(links: DataFrame, rounds: int = 101, checkpoint_every: int = 5) ->
     without links is lost in the next round.
 
     Repeated links are folded into one weighted edge ``(src, dst, m / L)``,
-    partitioned by ``src`` and checkpointed once, so each round shuffles only
-    the rank vector and the per-target sums.
+    stored once bucketed by ``src``, so each round shuffles only the rank
+    vector and the per-target partial sums, never the edges.
     """
     spark = links.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = hero_edges(links)
     out_links = links.groupBy("hero_id").agg(F.sum(F.size("co_heroes")).alias("L"))
-    weights = checkpointed(
+    weights = bucketed_work_table(
         edges.groupBy("src", "dst")
         .agg(F.count(F.lit(1)).alias("m"))
         .join(out_links.withColumnRenamed("hero_id", "src"), "src")
-        .select("src", "dst", (F.col("m") / F.col("L")).alias("w"))
-        .repartition(parts, "src")
-    )
+        .select("src", "dst", (F.col("m") / F.col("L")).alias("w")),
+        "src",
+        "rank-weights",
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     pages = out_links.select("hero_id")
     n_pages = pages.count()
     if n_pages == 0:
+        weights.unpersist()
         return spark.createDataFrame([], StructType([StructField("hero_id", LongType()), StructField("rank", DoubleType())]))
     ranks = checkpointed(pages.select("hero_id", F.lit(1.0 / n_pages).alias("rank")))
     for i in range(1, rounds + 1):
@@ -172,6 +176,7 @@ def page_rank(links: DataFrame, rounds: int = 101, checkpoint_every: int = 5) ->
         )
         if i % checkpoint_every == 0 or i == rounds:
             ranks = checkpointed(ranks)
+    weights.unpersist()
     return ranks
 
 

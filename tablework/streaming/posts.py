@@ -13,8 +13,8 @@ Window counts.  Every post counts however late, so windows over
 ``created_at`` never close for good.  Each micro-batch therefore
 
 1. counts its tags per (whole second, tag) and stores those partial counts
-   under its batch id (an overwrite of that batch's folder, so a replayed
-   batch replaces its own output);
+   under its batch id, partitioned by hour (an overwrite of that batch's
+   folder, so a replayed batch replaces its own output);
 2. recomputes, from all stored partial counts, only the windows that contain
    one of the batch's seconds, and stores them as a new version under the
    batch id.
@@ -120,6 +120,9 @@ def rank_windows(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("window_start", "window_end", "rank", "hashtag", "n")
 
 
+_PARTIALS = "second long, hashtag string, n long, hour long"
+
+
 class WindowCountsWriter:
     """``foreachBatch`` handler keeping per-second partial counts and versioned window results."""
 
@@ -138,14 +141,17 @@ class WindowCountsWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         mine = f"{self.partials}/batch_id={batch_id}"
-        second_tag_counts(batch).write.mode("overwrite").parquet(mine)
-        fresh = spark.read.parquet(mine)
+        counts = second_tag_counts(batch).withColumn("hour", F.floor(F.col("second") / F.lit(3600)).cast("long"))
+        counts.write.mode("overwrite").partitionBy("hour").parquet(mine)
+        fresh = spark.read.schema(_PARTIALS).parquet(mine)
         bounds = fresh.agg(F.min("second").alias("lo"), F.max("second").alias("hi")).first()
         if bounds["lo"] is None:
             return
         touched = fresh.select(F.explode(window_starts(F.col("second"), self.window, self.slide)).alias("start")).distinct()
-        stored = spark.read.parquet(self.partials).where(
-            F.col("second").between(bounds["lo"] - self.window, bounds["hi"] + self.window)
+        lo, hi = bounds["lo"] - self.window, bounds["hi"] + self.window
+        # The hour range prunes partition folders; the second range prunes row groups.
+        stored = spark.read.schema(_PARTIALS + ", batch_id long").parquet(self.partials).where(
+            F.col("hour").between(lo // 3600, hi // 3600) & F.col("second").between(lo, hi)
         )
         result = window_counts(stored.select("second", "hashtag", "n"), self.window, self.slide, touched)
         if self.top:
