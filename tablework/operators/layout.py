@@ -50,3 +50,36 @@ def bucketed_work_table(df: DataFrame, key: str, name: str, buckets: int | None
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"tablework_{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
     return save_bucketed(df, table, key, n, work_path(spark, name))
+
+
+def loop_join_side(df: DataFrame, key: str, name: str, row_bytes: int) -> tuple[DataFrame, bool]:
+    """Materialise a table that an iterative job joins on ``key`` in every round.
+
+    The rows are counted once; if ``rows * row_bytes`` is under the session's
+    broadcast threshold the table is checkpointed and may be broadcast each
+    round (the bound is measured, not guessed).  Otherwise it is stored
+    bucketed by ``key`` and cached, so shuffle joins move only the other side.
+    Returns the table and whether it may be broadcast.  Call ``unpersist`` on
+    the table when the loop ends.
+    """
+    from pyspark import StorageLevel
+
+    from tablework.session import checkpointed
+
+    spark = df.sparkSession
+    limit = _broadcast_limit(spark)
+    table = checkpointed(df)
+    rows = table.count()
+    if limit > 0 and rows * row_bytes < limit:
+        return table, True
+    bucketed = bucketed_work_table(table, key, name).persist(StorageLevel.MEMORY_AND_DISK)
+    return bucketed, False
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix):
+            return int(float(raw[: -len(suffix)]) * units[suffix])
+    return int(raw)

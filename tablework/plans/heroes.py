@@ -4,9 +4,10 @@ degree rankings, breadth-first hop distances and undamped PageRank.
 The graph is a directed multigraph ``edges(src, dst)``: one edge per entry of
 a hero's co-appearance lists.  Iterative jobs run as a driver loop of
 DataFrame rounds.  Each round joins only the newest frontier (or rank vector)
-to the adjacency, which is deduplicated or pre-weighted once, stored as a
-table bucketed by source and cached for the loop (the cache keeps the bucket
-partitioning), so no round shuffles the edges.  Round results are
+to the adjacency, which is deduplicated or pre-weighted once and then either
+broadcast (when its measured size is under the broadcast threshold) or
+stored bucketed by source and cached for the loop, so no round shuffles the
+edges.  Round results are
 checkpointed to the shared checkpoint folder, which cuts the lineage so plans
 stay small and a lost executor recomputes only the rounds since the last
 checkpoint.  Loops stop on data (an empty
@@ -15,12 +16,11 @@ frontier), never on counters.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from tablework.operators.layout import bucketed_work_table
+from tablework.operators.layout import loop_join_side
 from tablework.operators.relational import top_k
 from tablework.session import checkpointed, work_path
 from tablework.sources.tables import read_table
@@ -72,9 +72,9 @@ def top_connected_heroes(links: DataFrame, names: DataFrame, k: int = 10) -> Dat
     return top_k(named, [F.desc("degree"), F.asc("hero_id")], k).select("rank", "hero_id", "name", "degree")
 
 
-def adjacency(edges: DataFrame) -> DataFrame:
-    """Distinct (src, dst) pairs stored bucketed by src for the rounds."""
-    return bucketed_work_table(edges.select("src", "dst").distinct(), "src", "hero-adjacency")
+def adjacency(edges: DataFrame) -> tuple[DataFrame, bool]:
+    """Distinct (src, dst) pairs materialised for the rounds, and whether they may be broadcast."""
+    return loop_join_side(edges.select("src", "dst").distinct(), "src", "hero-adjacency", row_bytes=16)
 
 
 def bfs_hops(edges: DataFrame, root: int, max_hops: int = 10, target: int | None = None) -> DataFrame:
@@ -88,11 +88,12 @@ def bfs_hops(edges: DataFrame, root: int, max_hops: int = 10, target: int | None
     visited = spark.createDataFrame([(int(root), 0)], schema)
     if target is not None and int(target) == int(root):
         return visited
-    adj = adjacency(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    adj, small = adjacency(edges)
+    side = F.broadcast(adj) if small else adj
     frontier = visited.select("hero_id")
     for hop in range(1, max_hops + 1):
         reached = (
-            frontier.join(adj, frontier["hero_id"] == adj["src"])
+            frontier.join(side, frontier["hero_id"] == side["src"])
             .select(F.col("dst").alias("hero_id"))
             .distinct()
             .join(visited, "hero_id", "left_anti")
@@ -148,20 +149,23 @@ def page_rank(links: DataFrame, rounds: int = 101, checkpoint_every: int = 10) -
     without links is lost in the next round.
 
     Repeated links are folded into one weighted edge ``(src, dst, m / L)``,
-    stored once bucketed by ``src``, so each round shuffles only the rank
-    vector and the per-target partial sums, never the edges.
+    materialised once (broadcast when measured small, else bucketed by
+    ``src``), so each round shuffles only the rank vector and the per-target
+    partial sums, never the edges.
     """
     spark = links.sparkSession
     edges = hero_edges(links)
     out_links = links.groupBy("hero_id").agg(F.sum(F.size("co_heroes")).alias("L"))
-    weights = bucketed_work_table(
+    weights, small = loop_join_side(
         edges.groupBy("src", "dst")
         .agg(F.count(F.lit(1)).alias("m"))
         .join(out_links.withColumnRenamed("hero_id", "src"), "src")
         .select("src", "dst", (F.col("m") / F.col("L")).alias("w")),
         "src",
         "rank-weights",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+        row_bytes=24,
+    )
+    side = F.broadcast(weights) if small else weights
     pages = out_links.select("hero_id")
     n_pages = pages.count()
     if n_pages == 0:
@@ -170,7 +174,7 @@ def page_rank(links: DataFrame, rounds: int = 101, checkpoint_every: int = 10) -
     ranks = checkpointed(pages.select("hero_id", F.lit(1.0 / n_pages).alias("rank")))
     for i in range(1, rounds + 1):
         ranks = (
-            ranks.join(weights, ranks["hero_id"] == weights["src"])
+            ranks.join(side, ranks["hero_id"] == side["src"])
             .groupBy(F.col("dst").alias("hero_id"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("rank"))
         )

@@ -70,3 +70,19 @@ def test_degrees_count_repeats_and_self_edges(spark):
     assert got == {1: 4, 2: 2}
     out = {r.hero_id: r.out_degree for r in h.most_popular_heroes(links, names).collect()}
     assert out == {1: 3, 2: 0}
+
+
+def test_loops_agree_when_edges_are_not_broadcast(spark, sf001):
+    links = spark.read.parquet(f"{sf001}/hero_links.parquet")
+    names = spark.read.parquet(f"{sf001}/hero_names.parquet")
+    ranks = {r.hero_id: r.rank for r in h.page_rank(links, 5).collect()}
+    hops = {r.hero_id: r.hops for r in h.hop_distances(links, names, 1).collect()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        ranks_b = {r.hero_id: r.rank for r in h.page_rank(links, 5).collect()}
+        hops_b = {r.hero_id: r.hops for r in h.hop_distances(links, names, 1).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert hops == hops_b
+    assert ranks.keys() == ranks_b.keys()
+    assert all(abs(ranks[k] - ranks_b[k]) < 1e-15 for k in ranks)
