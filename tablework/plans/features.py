@@ -97,14 +97,22 @@ def hashing_tf(tokens: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
 
 
 def count_vectorize(tokens: DataFrame, vocab_size: int = HASH_BUCKETS) -> DataFrame:
-    """``(review_id, term, count)`` over the ``vocab_size`` most frequent terms."""
+    """``(review_id, term, count)`` over the ``vocab_size`` most frequent terms.
+
+    ``CountVectorizer`` fits the vocabulary (a distributed term count; only
+    the chosen terms reach the driver).  The counts themselves are a native
+    aggregate joined to the vocabulary, which is broadcast because its size
+    is bounded by ``vocab_size``.
+    """
     spark = tokens.sparkSession
     model = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab_size).fit(tokens)
-    vocab = spark.createDataFrame(list(enumerate(model.vocabulary)), "index int, term string")
-    counted = model.transform(tokens).select("review_id", F.explode(vector_entries("tf")).alias("e"))
-    return counted.join(vocab, F.col("e.index") == vocab["index"]).select(
-        "review_id", "term", F.col("e.value").alias("count")
+    vocab = spark.createDataFrame([(t,) for t in model.vocabulary], "term string")
+    counted = (
+        tokens.select("review_id", F.explode("tokens").alias("term"))
+        .groupBy("review_id", "term")
+        .agg(F.count(F.lit(1)).cast("double").alias("count"))
     )
+    return counted.join(F.broadcast(vocab), "term").select("review_id", "term", "count")
 
 
 def tf_idf(tokens: DataFrame) -> DataFrame:
