@@ -39,7 +39,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from tablework.operators.sampling import positions
 from tablework.plans.stats import MEASURES, complete_measures
@@ -47,21 +46,22 @@ from tablework.sources.tables import read_table
 
 HASH_BUCKETS = 262_144
 
-_ENTRY = ArrayType(StructType([StructField("index", IntegerType()), StructField("value", DoubleType())]))
-
-
-@F.udf(_ENTRY)
-def _vector_entries(v):
-    """Non-zero (index, value) entries of an ML vector; a small per-row helper."""
-    if v is None:
-        return None
-    if hasattr(v, "indices"):
-        return [(int(i), float(x)) for i, x in zip(v.indices, v.values)]
-    return [(int(i), float(x)) for i, x in enumerate(v.toArray()) if x != 0.0]
+_VECTOR_STRUCT = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
 
 def vector_entries(col: str | Column) -> Column:
-    return _vector_entries(F.col(col) if isinstance(col, str) else col)
+    """Non-zero ``(index, value)`` entries of an ML vector column, as a native array of structs.
+
+    JSON rendering of a vector shows its storage form (sparse: indices and
+    values; dense: values only), which is parsed back into arrays without
+    leaving the JVM.
+    """
+    vec = F.col(col) if isinstance(col, str) else col
+    parts = F.from_json(F.to_json(F.struct(vec.alias("v"))), _VECTOR_STRUCT)["v"]
+    dense_index = F.sequence(F.lit(0), F.size(parts["values"]) - 1)
+    indices = F.when(parts["type"] == 1, dense_index).otherwise(parts["indices"])
+    pairs = F.arrays_zip(indices.alias("index"), parts["values"].alias("value"))
+    return F.filter(pairs, lambda e: e["value"] != 0.0)
 
 
 def as_array(col: str) -> Column:

@@ -154,3 +154,25 @@ def test_correlation_constant_feature_gives_nan(spark):
     got = {(r.i, r.j): r.r for r in st.correlation_matrix(df).collect()}
     assert got[(4, 4)] == 1.0 and math.isnan(got[(1, 4)])
     assert abs(got[(1, 2)] - got[(2, 1)]) < 1e-15
+
+
+def test_vector_entries_native_matches_vectors(spark):
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    rows = [(1, Vectors.sparse(5, [1, 3], [2.0, -1.0])), (2, Vectors.dense([0.0, 4.0, 0.0])), (3, Vectors.sparse(3, [], []))]
+    df = spark.createDataFrame(rows, StructType([StructField("id", LongType()), StructField("v", VectorUDT())]))
+    got = {r.id: [(e["index"], e["value"]) for e in r.e] for r in df.select("id", fe.vector_entries("v").alias("e")).collect()}
+    assert got == {1: [(1, 2.0), (3, -1.0)], 2: [(1, 4.0)], 3: []}
+
+
+def test_hashing_tf_agrees_with_vector_form(spark, sf0001):
+    from pyspark.ml.feature import HashingTF
+
+    toks = fe.tokenize_reviews_job(spark, sf0001)
+    vecs = {r.review_id: r.tf for r in HashingTF(inputCol="tokens", outputCol="tf", numFeatures=fe.HASH_BUCKETS).transform(toks).collect()}
+    got = {}
+    for r in fe.hashing_tf(toks).collect():
+        got.setdefault(r.review_id, {})[r["bucket"]] = r["count"]
+    expected = {k: dict(zip(map(int, v.indices), map(float, v.values))) for k, v in vecs.items() if v.numNonzeros()}
+    assert got == expected
