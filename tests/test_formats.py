@@ -18,6 +18,7 @@ def test_matches_sql(spark, request, job, sql, which):
 
 
 def test_json_missing_field_reads_as_null(spark, scratch_dir):
+    # made-up people rows for the test
     df = spark.createDataFrame([(1, "Ana", None, 3), (2, None, 20, None)], "friend_id long, name string, age int, num_friends int")
     back = {r.friend_id: r for r in fm.json_roundtrip(df, scratch_dir + "/j").collect()}
     assert back[1].age is None and back[2].name is None and back[2].age == 20

@@ -44,6 +44,7 @@ def test_matches_sql(spark, request, job, sql, ordered, which):
 
 
 def test_split_rule_known_answers(spark):
+    # made-up lines for the test
     from tablework.functions.text import split_non_word, split_spaces
 
     df = spark.createDataFrame([(" a  b  ",), ("",), ("  ",), ("\tx y\t",), ("¡Hola, señor!",)], "line string")
@@ -107,6 +108,7 @@ def test_spend_is_exact_and_order_free(spark):
 
 
 def test_udaf_gives_nan_for_group_without_values(spark):
+    # made-up people rows for the test
     df = spark.createDataFrame([(1, 20, None), (2, 20, None), (3, 30, 4), (4, None, 6)], "friend_id long, age int, num_friends int")
     got = {r.age: r.avg_friends for r in people.udaf_average_friends(spark, df).collect()}
     assert got[30] == 4.0 and got[None] == 6.0 and got[20] != got[20]

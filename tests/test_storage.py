@@ -47,6 +47,7 @@ def test_bucketed_ratings_join_without_shuffle_of_its_rows(spark, sf0001, scratc
 def test_sequence_file_keeps_wide_keys_and_unicode(spark, scratch_dir):
     from tablework.sources.files import read_long_text_sequence_file, write_long_text_sequence_file
 
+    # made-up titles for the test, one with a replacement character as in damaged text
     rows = [(2**40, "Ça va �"), (1, ""), (-3, "x" * 500)]
     df = spark.createDataFrame(rows, "movie_id long, title string")
     write_long_text_sequence_file(df, "movie_id", "title", scratch_dir + "/s")
@@ -59,6 +60,7 @@ def _ratings(spark, rows):
 
 
 def test_load_is_idempotent_and_quarantines(spark, scratch_dir):
+    # made-up catalogue and rating rows for the test
     mv = spark.createDataFrame([(1, "a", [])], "movie_id long, title string, genres array<string>")
     raw = _ratings(spark, [(1, 1, 4.0, 10), (1, 1, 4.0, 10), (2, 1, None, 11), (3, 1, 3.5, 12), (4, 9, 5.0, 13), (5, 1, 5.0, 14)])
     target = scratch_dir + "/load"
