@@ -1,4 +1,5 @@
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,8 +74,13 @@ def test_kfold_writes_disjoint_sorted_tables(spark, sf0001, scratch_dir):
     for test_path, train_path in paths:
         test, train = spark.read.parquet(test_path), spark.read.parquet(train_path)
         assert test.count() + train.count() == n
-        keys = [(r.user_id, r.movie_id) for r in test.collect()]
-        assert keys == sorted(keys)
+        for path in (test_path, train_path):
+            # a sorted table: its part files, taken in name order, hold the rows in (user, movie) order
+            keys = []
+            for name in sorted(f for f in os.listdir(path) if f.endswith(".parquet")):
+                part = spark.read.parquet(os.path.join(path, name))
+                keys += [(r.user_id, r.movie_id) for r in part.collect()]
+            assert keys == sorted(keys)
 
 
 def test_holdout_cap(spark, sf0001):
