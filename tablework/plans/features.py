@@ -431,14 +431,14 @@ SELECT tf.review_id, tf.term, tf.tf * ln((n.n + 1.0) / (d.df + 1.0)) AS weight
 FROM tf JOIN d USING (term) CROSS JOIN n
 """
 
-_B = "CASE WHEN {c} IS NULL THEN NULL WHEN isnan({c}) THEN 0.0 WHEN {c} > 2.0 THEN 1.0 ELSE 0.0 END"
+_B = "CASE WHEN {c} IS NULL THEN NULL WHEN isnan({c}) THEN 0.0::DOUBLE WHEN {c} > 2.0 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END"
 
 BINARIZE_SQL = "SELECT sample_id, " + ", ".join(
     _B.format(c=f"m{i}") + f" AS b{i}" for i in range(1, 5)
 ) + " FROM samples"
 
 POLYNOMIAL_EXPAND_SQL = """
-SELECT sample_id, [m1, m1 * m1, m1 * m1 * m1, m2, m1 * m2, m1 * m1 * m2, m2 * m2, m1 * m2 * m2, m2 * m2 * m2] AS terms
+SELECT sample_id, [m1, m1 * m1, (m1 * m1) * m1, m2, m2 * m1, (m2 * m1) * m1, m2 * m2, (m2 * m2) * m1, (m2 * m2) * m2] AS terms
 FROM samples WHERE m1 IS NOT NULL AND m2 IS NOT NULL
 """
 
@@ -458,7 +458,7 @@ SELECT s.sample_id, i.category_index, s.category AS category_restored FROM sampl
 
 ONE_HOT_SQL = _INDEX + """
 SELECT s.sample_id,
-       list_transform(range(0, CAST(i.k - 1 AS BIGINT)), lambda j: CASE WHEN j = i.category_index THEN 1.0 ELSE 0.0 END) AS vector
+       list_transform(range(0, CAST(i.k - 1 AS BIGINT)), lambda j: CASE WHEN j = i.category_index THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS vector
 FROM samples s JOIN i USING (category)
 """
 
@@ -496,8 +496,8 @@ FROM k CROSS JOIN s
 """
 
 BUCKETIZE_SQL = """
-SELECT point_id, CASE WHEN x IS NULL THEN NULL WHEN x < -0.5 THEN 0.0 WHEN x < 0 THEN 1.0
-                      WHEN x < 0.5 THEN 2.0 ELSE 3.0 END AS bucket FROM points
+SELECT point_id, CAST(CASE WHEN x IS NULL THEN NULL WHEN x < -0.5 THEN 0 WHEN x < 0 THEN 1
+                           WHEN x < 0.5 THEN 2 ELSE 3 END AS DOUBLE) AS bucket FROM points
 """
 
 ELEMENTWISE_PRODUCT_SQL = """

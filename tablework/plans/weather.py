@@ -122,12 +122,12 @@ def station_report_sink_job(spark: SparkSession, base_dir: str, folder: str | No
 _VALID = "qflag IS NULL AND value <> -9999"
 
 MIN_TEMPERATURE_SQL = f"""
-SELECT station, round(min(value) * 0.1 * 1.8 + 32, 2) AS min_temp_f FROM readings
+SELECT station, round(min(value) * 0.1::DOUBLE * 1.8::DOUBLE + 32.0::DOUBLE, 2) AS min_temp_f FROM readings
 WHERE element = 'TMIN' AND {_VALID} GROUP BY station
 """
 
 MAX_TEMPERATURE_SQL = f"""
-SELECT station, round(max(value) * 0.1 * 1.8 + 32, 2) AS max_temp_f FROM readings
+SELECT station, round(max(value) * 0.1::DOUBLE * 1.8::DOUBLE + 32.0::DOUBLE, 2) AS max_temp_f FROM readings
 WHERE element = 'TMAX' AND {_VALID} GROUP BY station
 """
 
