@@ -482,8 +482,8 @@ STANDARD_SCALE_SQL = f"""
 WITH k AS (SELECT * FROM samples WHERE {_COMPLETE}),
      s AS (SELECT {", ".join(f"avg({c}) AS a{c}, stddev_samp({c}) AS s{c}" for c in MEASURES)} FROM k)
 SELECT sample_id,
-  [{", ".join(f"CASE WHEN s{c} = 0 THEN 0.0 ELSE {c} / s{c} END" for c in MEASURES)}] AS scaled,
-  [{", ".join(f"CASE WHEN s{c} = 0 THEN 0.0 ELSE ({c} - a{c}) / s{c} END" for c in MEASURES)}] AS centred
+  [{", ".join(f"CASE WHEN s{c} = 0 THEN 0.0 ELSE {c} * (1.0 / s{c}) END" for c in MEASURES)}] AS scaled,
+  [{", ".join(f"CASE WHEN s{c} = 0 THEN 0.0 ELSE ({c} - a{c}) * (1.0 / s{c}) END" for c in MEASURES)}] AS centred
 FROM k CROSS JOIN s
 """
 
@@ -491,7 +491,7 @@ MIN_MAX_SCALE_SQL = f"""
 WITH k AS (SELECT * FROM samples WHERE {_COMPLETE}),
      s AS (SELECT {", ".join(f"min({c}) AS lo{c}, max({c}) AS hi{c}" for c in MEASURES)} FROM k)
 SELECT sample_id,
-  [{", ".join(f"CASE WHEN hi{c} = lo{c} THEN 0.0 ELSE ({c} - lo{c}) / (hi{c} - lo{c}) * 2.0 - 1.0 END" for c in MEASURES)}] AS scaled
+  [{", ".join(f"CASE WHEN hi{c} = lo{c} THEN 0.0 ELSE ({c} - lo{c}) * (2.0 / (hi{c} - lo{c})) - 1.0 END" for c in MEASURES)}] AS scaled
 FROM k CROSS JOIN s
 """
 
