@@ -22,7 +22,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -91,10 +90,3 @@ def grouped_mean_sql(
     return spark.sql(
         f"SELECT {key_list}, {function_name}(_sum, _count) AS `{out}` FROM {view} GROUP BY {key_list}"
     )
-
-
-def sum_count_partials_builtin(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The (sum, count) buffers with built-in aggregates, for checking the pandas path."""
-    return df.groupBy(*keys).agg(
-        F.sum(F.col(value).cast("double")).alias("_sum"), F.count(value).alias("_count")
-    )

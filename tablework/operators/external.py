@@ -17,7 +17,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 
@@ -87,9 +86,6 @@ def pipe_lines(df: DataFrame, column: str, command: str | list[str] | None = Non
     return spark.createDataFrame(piped.map(lambda s: (s,)), StructType([StructField("line", StringType())]))
 
 
-WORD = re.compile(r"\w+", re.UNICODE)
-
-
 def map_partitions_with_setup(
     df: DataFrame,
     setup: Callable[[], object],
@@ -132,8 +128,3 @@ def words_per_line(lines: DataFrame, with_partition_id: bool = True) -> DataFram
 
     schema = StructType([StructField("line_id", LongType()), StructField("words", LongType())])
     return map_partitions_with_setup(lines.select("line_id", "line"), setup, count, schema, with_partition_id)
-
-
-def with_partition_number(df: DataFrame, column: str = "partition_id") -> DataFrame:
-    """Tag rows with the number of the partition that holds them."""
-    return df.withColumn(column, F.spark_partition_id())

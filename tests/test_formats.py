@@ -22,3 +22,30 @@ def test_json_missing_field_reads_as_null(spark, scratch_dir):
     df = spark.createDataFrame([(1, "Ana", None, 3), (2, None, 20, None)], "friend_id long, name string, age int, num_friends int")
     back = {r.friend_id: r for r in fm.json_roundtrip(df, scratch_dir + "/j").collect()}
     assert back[1].age is None and back[2].name is None and back[2].age == 20
+
+
+def test_delimited_and_text_readers(spark, scratch_dir):
+    import os
+
+    from tablework.sources.files import read_delimited, read_text
+
+    # made-up rows for the test: a tab-separated ratings file and a comma-separated people file
+    tsv = os.path.join(scratch_dir, "u.data")
+    with open(tsv, "w") as f:
+        f.write("196\t242\t3\t881250949\n186\t302\t3\t891717742\n")
+    ratings = read_delimited(spark, tsv, "user_id long, movie_id long, rating double, ts long", sep="\t")
+    assert [tuple(r) for r in ratings.collect()] == [(196, 242, 3.0, 881250949), (186, 302, 3.0, 891717742)]
+    csv = os.path.join(scratch_dir, "people.csv")
+    with open(csv, "w") as f:
+        f.write('0,Will "Bill",33,385\n1,Jean-Luc,26,2\n')
+    people = read_delimited(spark, csv, "id int, name string, age int, num_friends int")
+    assert [r.name for r in people.collect()] == ['Will "Bill"', "Jean-Luc"]
+    bad = os.path.join(scratch_dir, "bad.csv")
+    with open(bad, "w") as f:
+        f.write("0,Will,thirty,385\n")
+    with pytest.raises(Exception):
+        read_delimited(spark, bad, "id int, name string, age int, num_friends int").collect()
+    lines = os.path.join(scratch_dir, "book.txt")
+    with open(lines, "w") as f:
+        f.write("one two\n\n  three\n")
+    assert [r.line for r in read_text(spark, lines).collect()] == ["one two", "", "  three"]
