@@ -37,10 +37,19 @@ def positions(
     group = list(group)
     keys = [F.col(g) for g in group] + list(order)
     laid = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    if not group:
+        # Sorted inside each range partition, a row's place in the partition is
+        # the low part of its monotonically increasing id: no further shuffle.
+        laid = laid.sortWithinPartitions(*order).withColumn(
+            "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)
+        )
     laid = checkpointed(laid)
-    local = laid.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order)) - 1
-    )
+    if group:
+        local = laid.withColumn(
+            "_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order)) - 1
+        )
+    else:
+        local = laid
     counts = laid.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))

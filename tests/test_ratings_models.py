@@ -161,3 +161,11 @@ def test_als_holdout(spark, sf0001):
     out = rec.holdout_rmse(spark.read.parquet(f"{sf0001}/ratings.parquet")).collect()
     assert [r.fold for r in out] == [1, 2, 3, 4, 5]
     assert all(r.n > 0 and math.isfinite(r.rmse) for r in out)
+
+
+def test_global_positions_are_dense_and_ordered(spark):
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("v")).repartition(9)
+    out = positions(df, [F.col("v")], out="p", partitions=7)
+    got = [(r.v, r.p) for r in out.orderBy("p").collect()]
+    assert [p for _, p in got] == list(range(5000))
+    assert [v for v, _ in got] == sorted(v for v, _ in got)
