@@ -122,3 +122,41 @@ def test_station_sink_counts_deliveries(spark, sf0001, scratch_dir):
     n = weather.station_report_sink(readings, sink)
     assert n == weather.max_temperature_by_station(readings).count()
     assert sink.read(spark, "station string, max_temp_f double").count() == n
+
+
+def _jvm_split(text: str, sep: str) -> list[str]:
+    """The JVM rule, written out: trailing empty tokens go, an empty text gives ['']."""
+    if text == "":
+        return [""]
+    parts = text.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_split_spaces_matches_jvm_rule_on_random_lines(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    import re
+
+    from tablework.functions.text import split_non_word, split_spaces
+
+    samples = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.text(alphabet=" ab\t.é", max_size=12))
+    def collect(line):
+        samples.append(line)
+
+    collect()
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(samples)], "i int, line string")
+    rows = df.select("i", split_spaces("line").alias("t"), split_non_word("line").alias("w")).collect()
+    spaces = {r.i: r.t for r in rows}
+    words = {r.i: r.w for r in rows}
+    assert all(spaces[i] == _jvm_split(s, " ") for i, s in enumerate(samples))
+    for i, s in enumerate(samples):
+        expected = [""] if s == "" else re.split("[^A-Za-z0-9_]+", s)
+        while s and expected and expected[-1] == "":
+            expected.pop()
+        assert words[i] == expected, (s, words[i], expected)
