@@ -2,8 +2,8 @@
 averages, SQL over a registered view, filters, projections and a custom
 aggregate callable from SQL.
 
-Friend-count averages are ``sum div count`` integer divisions, as the
-original reports truncate them.  Grouping by name or age is a partial
+Friend-count averages are ``sum div count`` integer divisions: the reports
+truncate them by definition.  Grouping by name or age is a partial
 aggregate, so the one first name held by a tenth of all rows is combined
 on the map side.
 """
