@@ -42,3 +42,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, name: str, uid: str = "uid") -> DataFrame:
+    """The rows of ``docs`` packed as ``row``, stored with an id that is theirs for good.
+
+    Ids tell repeated rows apart, and rows whose own ids are NULL.
+    """
+    return stored(docs.select(row_of(docs), F.monotonically_increasing_id().alias(uid)), name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm import fingerprints, licenses, quality
+from tablework.llm import fingerprints, licenses, line_dedup, quality, simhash
 from tablework.sources.tables import read_table
 
 
@@ -32,3 +32,17 @@ def document_licenses_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences whose notices stand in every document, and the notice sentences that show it."""
     docs = read_table(spark, base_dir, "documents")
     return licenses.scan_licenses(docs, carry=["doc_id"]).select("row.doc_id", "sentence_ids", "licenses")
+
+
+def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest doc_id of its group of near duplicates."""
+    docs = read_table(spark, base_dir, "documents").withColumn("uid", F.monotonically_increasing_id())
+    return simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def line_deduplication_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line counts and the remaining text's hash after shared lines are left to their first document."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select(
+        "row.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"))
