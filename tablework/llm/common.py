@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tablework.session import work_path
 
@@ -50,3 +51,8 @@ def numbered(docs: DataFrame, name: str, uid: str = "uid") -> DataFrame:
     Ids tell repeated rows apart, and rows whose own ids are NULL.
     """
     return stored(docs.select(row_of(docs), F.monotonically_increasing_id().alias(uid)), name)
+
+
+def extended(schema: StructType, name: str, kind: DataType) -> StructType:
+    """A copy of ``schema`` with one more column."""
+    return StructType(list(schema.fields)).add(name, kind)

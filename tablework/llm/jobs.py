@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm import fingerprints, licenses, line_dedup, quality, simhash
+from tablework.llm import bpe, fingerprints, licenses, line_dedup, mixing, quality, simhash
 from tablework.sources.tables import read_table
 
 
@@ -46,3 +48,27 @@ def line_deduplication_job(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"))
+
+
+def source_mixture_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a mixture by source weights takes from every document, repeats counted."""
+    docs = read_table(spark, base_dir, "documents").withColumn("uid", F.monotonically_increasing_id())
+    return mixing.mixed_copies(docs, weights=(5, 2, 1), most=3.0).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a vocabulary file in ``folder``, by default that of the environment variable TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_bpe_roundtrip_job(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode every document, decode the ids again, and return digests of both."""
+    with open(vocabulary or tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        saved = file.read()
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, saved), saved)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
