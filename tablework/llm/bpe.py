@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,31 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 _NONE = np.iinfo(np.int64).max
 
 
+@dataclass
+class Runs:
+    """Many short arrays, end to end in one."""
+
+    flat: np.ndarray
+    sizes: np.ndarray
+
+    def __post_init__(self):
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def take(self, which: np.ndarray) -> Runs:
+        """The arrays ``which``, in that order and as often as asked."""
+        sizes = self.sizes[which]
+        before = np.cumsum(sizes) - sizes
+        return Runs(self.flat[np.repeat(self.starts[which] - before, sizes) + np.arange(sizes.sum())], sizes)
+
+    def joined(self, counts: np.ndarray) -> Runs:
+        """Join each next ``counts`` arrays into one."""
+        ends = np.append(0, np.cumsum(self.sizes))[np.append(0, np.cumsum(counts))]
+        return Runs(self.flat, np.diff(ends))
+
+    def __add__(self, other: Runs) -> Runs:
+        return Runs(np.concatenate([self.flat, other.flat]), np.concatenate([self.sizes, other.sizes]))
+
+
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in the vocabulary file, and its byte.
 
@@ -40,11 +66,11 @@ def byte_letters() -> dict[str, int]:
 class Vocabulary:
     """What encoding and decoding need of a tokenizer file."""
 
-    pieces: list[bytes]
+    pieces: Runs
     byte_ids: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
-    pair_results: np.ndarray
+    results: np.ndarray
     special: dict[str, int]
 
     @classmethod
@@ -65,73 +91,109 @@ class Vocabulary:
         keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
         results = np.array([ids[a + b] for a, b in pairs], np.int64)
-        return cls(pieces, byte_ids, keys[order], order.astype(np.int64), results[order], special)
+        spelled = Runs(np.frombuffer(b"".join(pieces), np.uint8), np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        # a key above all others, so that every search ends at some key
+        return cls(spelled, byte_ids, np.append(keys[order], _NONE), np.append(order, _NONE), results, special)
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of symbols, the highest number for unknown ones."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pair_keys, pair)
+        return np.where(self.pair_keys[at] == pair, self.pair_ranks[at], _NONE)
 
 
-def merge_words(words: list[bytes], vocabulary: Vocabulary) -> list[np.ndarray]:
-    """Token ids of each word, merged in rounds over all words at once."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
+def merge_words(words: list[bytes], vocabulary: Vocabulary) -> Runs:
+    """Token ids of each (non-empty) word, merged in rounds over all words at once."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
     symbols = vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-    owner = np.repeat(np.arange(len(words)), lengths)
-    out: list[np.ndarray] = [symbols[:0]] * len(words)
-    keys = vocabulary.pair_keys
+    owner = np.repeat(np.arange(len(words)), sizes)
+    last = np.append(owner[1:] != owner[:-1], True)[:len(owner)]
+    # rank of the pair that starts at each symbol; none across words
+    rank = np.where(last, _NONE, vocabulary.ranks(symbols, np.append(symbols[1:], 0)[:len(symbols)]))
+    done: list[tuple[np.ndarray, np.ndarray]] = []
     while len(symbols):
-        # rank of the pair that starts at each symbol; none across words
-        pair = symbols[:-1] << 32 | symbols[1:]
-        at = np.minimum(np.searchsorted(keys, pair), max(len(keys) - 1, 0))
-        known = (owner[:-1] == owner[1:]) & (keys[at] == pair) if len(keys) else np.zeros(len(pair), bool)
-        rank = np.append(np.where(known, vocabulary.pair_ranks[at] if len(keys) else 0, _NONE), _NONE)
-        starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+        starts = np.flatnonzero(np.append(True, last[:-1]))
         sizes = np.diff(np.append(starts, len(owner)))
-        lowest = np.minimum.reduceat(rank, starts)
-        done = lowest == _NONE
-        for word, start, size in zip(owner[starts[done]].tolist(), starts[done].tolist(), sizes[done].tolist()):
-            out[word] = symbols[start:start + size]
-        merge = (rank == np.repeat(lowest, sizes)) & (rank != _NONE)
+        lowest = np.repeat(np.minimum.reduceat(rank, starts), sizes)
+        over = lowest == _NONE
+        done.append((owner[over], symbols[over]))
+        merge = (rank == lowest) & ~over
         # of overlapping pairs in a run such as "aaa", every second one counts from the left
-        run_start = np.flatnonzero(merge & ~np.append(False, merge[:-1]))
-        if len(run_start):
+        after = merge & np.append(False, merge[:-1])
+        if after.any():
             place = np.arange(len(merge))
-            first = np.zeros(len(merge), np.int64)
-            first[run_start] = run_start
-            merge &= (place - np.maximum.accumulate(first)) % 2 == 0
+            run = np.maximum.accumulate(np.where(merge & ~after, place, 0))
+            merge &= (place - run) % 2 == 0
         left = np.flatnonzero(merge)
-        symbols = symbols.copy()
-        symbols[left] = vocabulary.pair_results[at[left]]
-        stay = np.repeat(~done, sizes)
+        symbols[left] = vocabulary.results[rank[left]]
+        last[left] = last[left + 1]
+        stay = ~over
         stay[left + 1] = False
-        symbols, owner = symbols[stay], owner[stay]
-    return out
+        place = np.cumsum(stay) - 1
+        symbols, owner, last, rank = symbols[stay], owner[stay], last[stay], rank[stay]
+        # only pairs with a new symbol have a new rank
+        new = np.zeros(len(symbols) + 1, bool)
+        new[place[left]] = new[place[left] - 1] = True
+        new = np.flatnonzero(new[:-1])
+        open_ = new[~last[new]]
+        rank[new] = _NONE
+        rank[open_] = vocabulary.ranks(symbols[open_], symbols[open_ + 1])
+    if not done:
+        return Runs(symbols, sizes)
+    owner, symbols = (np.concatenate(x) for x in zip(*done))
+    order = np.argsort(owner, kind="stable")
+    return Runs(symbols[order], np.bincount(owner, minlength=len(words)))
 
 
 class Encoder:
-    """Encodes texts; remembers the words of recent batches, up to a fixed number."""
+    """Encodes texts; remembers the tokens of words seen before, up to a fixed number of words."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered: int = 400_000):
+    def __init__(self, vocabulary: Vocabulary, remembered: int = 600_000):
         self.vocabulary, self.remembered = vocabulary, remembered
-        self.known: dict[str, np.ndarray] = {t: np.array([n], np.int64) for t, n in vocabulary.special.items()}
         special = "|".join(regex.escape(t) for t in sorted(vocabulary.special, key=len, reverse=True))
-        # a piece never runs into a special token
         self.cut = regex.compile(f"({special})") if special else None
         self.piece = regex.compile(PIECES)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = {t: n for n, t in enumerate(self.vocabulary.special)}
+        self.tokens = Runs(np.array(list(self.vocabulary.special.values()), np.int64), np.ones(len(self.known), np.int64))
 
-    def split(self, text: str) -> list[str]:
+    def words(self, text: str) -> list[str]:
+        """Parts of ``text`` that have the same tokens alone as together.
+
+        A space after another sign opens a new part.  White space of several
+        signs belongs together, so a text with double spaces is cut into the
+        final pieces at once; so is one with special tokens.
+        """
         special = self.vocabulary.special
-        if self.cut is None or not any(t in text for t in special):
+        if any(t in text for t in special):
+            return [w for part in self.cut.split(text) for w in ([part] if part in special else self.piece.findall(part))]
+        if "  " in text or text.endswith(" "):
             return self.piece.findall(text)
-        parts = self.cut.split(text)
-        return [p for part in parts for p in ([part] if part in special else self.piece.findall(part))]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        first, *others = text.split(" ")
+        return [first, *map(" ".__add__, others)] if first else [*map(" ".__add__, others)]
+
+    def learn(self, new: list[str]) -> None:
+        """Encode words not met before: cut them into pieces and merge each distinct piece once."""
+        cut = [self.piece.findall(w) for w in new]
+        places: dict[str, int] = {}
+        which = [places.setdefault(p, len(places)) for pieces in cut for p in pieces]
+        merged = merge_words([p.encode() for p in places], self.vocabulary)
+        counts = np.fromiter(map(len, cut), np.int64, len(cut))
+        self.tokens += merged.take(np.array(which, np.int64)).joined(counts)
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+
+    def encode(self, texts: list[str]) -> Runs:
         """Token ids of every text."""
-        pieces = [self.split(t) for t in texts]
+        words = [self.words(t) for t in texts]
         if len(self.known) > self.remembered:
-            self.known = {t: np.array([n], np.int64) for t, n in self.vocabulary.special.items()}
-        new = list(set().union(*pieces).difference(self.known))
-        self.known.update(zip(new, merge_words([w.encode() for w in new], self.vocabulary)))
-        find = self.known.__getitem__
-        empty = np.zeros(0, np.int64)
-        return [np.concatenate([empty, *map(find, p)]) for p in pieces]
+            self.forget()
+        if new := list(set().union(*words).difference(self.known)):
+            self.learn(new)
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+        return self.tokens.take(which).joined(counts)
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
@@ -145,18 +207,19 @@ def _in_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 8 << 20) ->
 def encode_texts(docs: DataFrame, vocabulary_json: str) -> DataFrame:
     """All columns of ``docs`` but ``text``, with its token ids as ``ids``; a NULL text has none.
 
+    An ``ids`` column that ``docs`` has is replaced.
+
     Ids equal those of the ``tokenizers`` library for the same file without
     added special tokens; special tokens written in a text are recognised.
     """
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c not in ("text", "ids")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary.parse(vocabulary_json))
         for batch in _in_slices(batches):
             found = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
-            ends = np.cumsum([0, *map(len, found)])
-            flat = np.concatenate([np.zeros(0, np.int64), *found]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+            ends = np.append(found.starts, len(found.flat))
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.flat.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], ids], [*others, "ids"])
 
     schema = extended(docs.select(others).schema, "ids", ArrayType(IntegerType()))
@@ -168,13 +231,18 @@ def decode_ids(docs: DataFrame, vocabulary_json: str) -> DataFrame:
 
     Bytes that aren't UTF-8 become U+FFFD.
     """
+    docs = docs.drop("decoded")
     names = docs.columns
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = Vocabulary.parse(vocabulary_json).pieces.__getitem__
+        pieces = Vocabulary.parse(vocabulary_json).pieces
         for batch in _in_slices(batches):
-            texts = [None if ids is None else b"".join(map(piece, ids.tolist())).decode("utf-8", "replace")
-                     for ids in (x.values and x.values.to_numpy() for x in batch.column("ids"))]
+            ids = batch.column("ids")
+            counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            spelled = pieces.take(ids.flatten().to_numpy()).joined(counts)
+            whole, starts = spelled.flat.tobytes(), spelled.starts.tolist()
+            texts = [whole[at:at + n].decode("utf-8", "replace") if there else None
+                     for at, n, there in zip(starts, spelled.sizes.tolist(), ids.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "decoded"])
 
     return docs.mapInArrow(decode, extended(docs.schema, "decoded", StringType()))

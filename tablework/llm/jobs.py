@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm import bpe, fingerprints, licenses, line_dedup, mixing, quality, simhash
+from tablework.llm import bpe, fingerprints, licenses, line_dedup, mixing, pii, quality, simhash
 from tablework.sources.tables import read_table
 
 
@@ -72,3 +72,18 @@ def byte_bpe_roundtrip_job(spark: SparkSession, base_dir: str, vocabulary: str |
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def personal_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document.
+
+    The counts and ``base_sha256`` cover what is written plainly; ``spans``
+    and ``n_disguised`` also have what was disguised.
+    """
+    found = pii.find_personal_data(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(kind) for kind in pii.KINDS], F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"), (F.size("spans") - F.size(plain)).cast("long").alias("n_disguised"))
