@@ -196,7 +196,7 @@ class Encoder:
         return self.tokens.take(which).joined(counts)
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice of several rows holds at most ``most_bytes``."""
     for batch in batches:
         rows = max(1, int(batch.num_rows * min(1.0, most_bytes / max(batch.nbytes, 1))))
@@ -216,7 +216,7 @@ def encode_texts(docs: DataFrame, vocabulary_json: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary.parse(vocabulary_json))
-        for batch in _in_slices(batches):
+        for batch in in_slices(batches):
             found = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
             ends = np.append(found.starts, len(found.flat))
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.flat.astype(np.int32)))
@@ -236,7 +236,7 @@ def decode_ids(docs: DataFrame, vocabulary_json: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Vocabulary.parse(vocabulary_json).pieces
-        for batch in _in_slices(batches):
+        for batch in in_slices(batches):
             ids = batch.column("ids")
             counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
             spelled = pieces.take(ids.flatten().to_numpy()).joined(counts)

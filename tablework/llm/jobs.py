@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm import bpe, fingerprints, licenses, line_dedup, mixing, pii, quality, simhash
+from tablework.llm import (
+    bpe,
+    fingerprints,
+    licenses,
+    line_dedup,
+    mixing,
+    pii,
+    quality,
+    simhash,
+    token_files,
+    warc,
+)
+from tablework.session import work_path
 from tablework.sources.tables import read_table
 
 
@@ -87,3 +99,20 @@ def personal_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind) for kind in pii.KINDS], F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"), (F.size("spans") - F.size(plain)).cast("long").alias("n_disguised"))
+
+
+def page_archives_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back, and describe every page's record."""
+    path = work_path(spark, "archives")
+    warc.write_archives(read_table(spark, base_dir, "pages"), path)
+    return warc.page_records(warc.read_archives(spark, path))
+
+
+def token_files_job(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to coded files, read these back, and describe every document."""
+    with open(tokenizer or tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        saved = file.read()
+    path = work_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, base_dir, "documents"), path, saved, end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
