@@ -92,7 +92,8 @@ def near_links(values: DataFrame, max_bits: int) -> DataFrame:
     """Pairs ``a``, ``b`` of the distinct ``fingerprint`` values that differ in 1 to ``max_bits`` bits."""
     settled, visiting = _anchored(values, 1).alias("s"), _anchored(values, 1 + max_bits // 2).alias("v")
     a, b = F.col("s.fingerprint"), F.col("v.fingerprint")
-    return settled.join(visiting, (F.col("s.anchor") == F.col("v.anchor")) & (a < b)
+    # the planner sees the size before the rows multiply and would broadcast too much
+    return settled.join(visiting.hint("merge"), (F.col("s.anchor") == F.col("v.anchor")) & (a < b)
                         & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)).select(a.alias("a"), b.alias("b"))
 
 
