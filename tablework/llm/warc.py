@@ -93,7 +93,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     body = F.col("value").cast("binary")
     head = F.substring_index("value", _GAP, 1)
     pieces = stored(spark.read.option("lineSep", MAGIC).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_path").alias("path"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("seq"), F.octet_length("value").cast("long").alias("size"),
         F.octet_length(head).cast("long").alias("head_size"),
         _field(head, "Content-Length").cast("long").alias("length"), body.alias("body")), "warc-pieces")
@@ -118,13 +118,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     alone = is_true & (F.coalesce("whole", F.lit(False)) | F.coalesce(F.lead(is_true).over(in_file), F.lit(True)))
     others = stored(marked.select("seq", "file", "at", owner.alias("owner"), alone.alias("alone")).where("NOT alone").select(
         "seq", "file", "at", F.when(F.col("at") < F.col("owner.next"), F.col("owner.at")).alias("owner")), "warc-parts")
-    parts = pieces.select("seq", "body").join(others.where("owner IS NOT NULL"), "seq").groupBy("file", "owner").agg(
+    parts = pieces.select("seq", "path", "body").join(others.where("owner IS NOT NULL"), "seq").groupBy("path", "owner").agg(
         F.array_sort(F.collect_list(F.struct("at", F.col("body").cast("string").alias("text")))).alias("parts"))
-    joined = parts.select("file", F.array_join(F.transform("parts", lambda x: x["text"]), MAGIC).cast("binary").alias("body"))
-    records = pieces.join(others, "seq", "left_anti").select("file", "body").unionByName(joined)
+    joined = parts.select("path", F.array_join(F.transform("parts", lambda x: x["text"]), MAGIC).cast("binary").alias("body"))
+    records = pieces.join(others, "seq", "left_anti").select("path", "body").unionByName(joined)
     head = F.substring_index(F.col("body").cast("string"), _GAP, 1)
     length = _field(F.col("head"), "Content-Length").cast("int")
-    return records.withColumn("head", head).select("file", "head", F.substring(
+    return records.withColumn("head", head).select(F.col("path").alias("file"), "head", F.substring(
         F.col("body"), F.octet_length("head") + len(_GAP) + 1, length).alias("block"))
 
 
