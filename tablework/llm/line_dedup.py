@@ -136,8 +136,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         suspect, "doc_id long, text_hash long, line int, digest binary"), "suspected-lines")
     # unnamed documents come after all others and count as one
     holder = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-    repeats = suspects.groupBy("digest").agg(F.min(holder).alias("first"), F.max(holder).alias("last")).where(
-        "first < last").select("digest", "first")
+    # stored, so that a line which very many documents share can be joined by several tasks
+    repeats = stored(suspects.groupBy("digest").agg(F.min(holder).alias("first"), F.max(holder).alias("last")).where(
+        "first < last").select("digest", "first"), "confirmed-lines")
     return suspects.join(repeats, "digest").where(holder > F.col("first")).groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_set("line")).alias("lines"))
 
