@@ -32,14 +32,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
     rows = numbered(docs, "near-duplicates")
     groups = simhash.near_duplicate_groups(rows.select("uid", "row.doc_id", "row.text"), shingle_words=3, max_bits=2)
     others = stored(groups.where("NOT first").select("uid"), "near-duplicate-copies")
-    return rows.join(others, "uid", "left_anti").select("row.*")
+    return rows.join(others.hint("merge"), "uid", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as the mixture of sources takes them: not at all, once or repeatedly."""
     rows = numbered(docs, "mixture")
     copies = mixing.mixed_copies(rows.select("uid", "row.doc_id", "row.source", "row.text"), weights=(5, 2, 1), most=3.0)
-    taken = rows.join(copies.where("copies > 0").select("uid", "copies"), "uid")
+    taken = rows.join(copies.where("copies > 0").select("uid", "copies").hint("merge"), "uid")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 

@@ -152,7 +152,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     NULL and empty texts are one empty line; a NULL text stays NULL if nothing
     is done to it.  Rows that repeat a doc_id count as one document.
     """
-    drops = stored(repeated_lines(docs, min_chars), "repeated-lines").alias("r")
+    # the list grows with the corpus, so it is joined by a shuffle whatever its size today
+    drops = stored(repeated_lines(docs, min_chars), "repeated-lines").hint("merge").alias("r")
     named = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(docs["text"]).alias("text_hash"))
     d = named.alias("d").join(drops, F.col("d.row.doc_id").cast("long").eqNullSafe(F.col("r.doc_id"))
                               & (F.col("d.text_hash") == F.col("r.text_hash")), "left")
