@@ -45,9 +45,11 @@ _SPELLED = re.compile(
     rf"\b(?:plus[\x20,-]+)?{_DIGIT}(?:[\x20,-]+(?:(?:dot|point)[\x20,-]+)?{_DIGIT}){{3,}}\b", re.I)
 _SPELLED_WORD = re.compile(rf"{_DIGIT}|plus|dot|point", re.I)
 _DOT = r"(?:\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+)"
-#: "[at]" anywhere between words; a bare "at" only before a name that a disguised dot follows.
+#: Ends of host names that tell a bare "at" of an address from one in a sentence.
+ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at|us|ca|au|jp|cn|in|br|ru"
+#: "[at]" anywhere between words; a bare "at" only before a host name with a disguised dot.
 _SIGN = re.compile(
-    rf"(?<=[A-Za-z0-9])(?:(?P<at>\s*[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*|\s+at\s+(?=[A-Za-z0-9-]+{_DOT}))|{_DOT})(?=[A-Za-z0-9])",
+    rf"(?<=[A-Za-z0-9])(?:(?P<at>\s*[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*|\s+at\s+(?=(?:[A-Za-z0-9-]+(?:{_DOT}|\.))+(?:{ENDINGS})\b))|{_DOT})(?=[A-Za-z0-9])",
     re.I)
 _SIGN_HINT = re.compile(r"dot|[(\[{<]\s*(?:at|@|\.)", re.I)
 
