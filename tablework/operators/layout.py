@@ -24,11 +24,13 @@ def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str)
 
     Reading the table back tells the planner that rows are hash-partitioned
     by ``key`` into ``buckets`` files, so joins and aggregations on ``key``
-    read it without a shuffle of its rows.
+    read it without a shuffle of its rows.  Rows are dealt by bucket before the
+    write, so each bucket is one file.
     """
     spark: SparkSession = df.sparkSession
     (
-        df.write.mode("overwrite")
+        df.repartition(buckets, key)
+        .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)

@@ -40,6 +40,12 @@ def word_count_normalized(lines: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_count_by_book(lines: DataFrame) -> DataFrame:
+    """The counts of ``word_count_normalized`` for each book."""
+    words = lines.select("book_id", F.explode(F.transform(split_non_word("line"), F.lower)).alias("word"))
+    return words.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def word_count_sorted(lines: DataFrame) -> DataFrame:
     return word_count_normalized(lines).orderBy(F.asc("n"), F.asc("word"))
 
@@ -103,6 +109,10 @@ def word_count_normalized_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count_normalized(read_table(spark, base_dir, "book_lines"))
 
 
+def word_count_by_book_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return word_count_by_book(read_table(spark, base_dir, "book_lines"))
+
+
 def word_count_sorted_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count_sorted(read_table(spark, base_dir, "book_lines"))
 

@@ -24,7 +24,6 @@ from pyspark.ml.feature import (
     Normalizer,
     OneHotEncoder,
     PCA,
-    PolynomialExpansion,
     QuantileDiscretizer,
     SQLTransformer,
     StandardScaler,
@@ -163,11 +162,15 @@ def _assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> Data
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep").transform(df)
 
 
-def polynomial_expand(samples: DataFrame, degree: int = 3) -> DataFrame:
+def polynomial_expand(samples: DataFrame) -> DataFrame:
+    """All products of m1 and m2 up to degree 3; NaN in either makes every product with it NaN.
+
+    Native products, as ``PolynomialExpansion`` skips zeros and so turns NaN * 0 into 0.
+    """
     kept = samples.where(F.col("m1").isNotNull() & F.col("m2").isNotNull())
-    vec = _assemble(kept, ["m1", "m2"])
-    out = PolynomialExpansion(degree=degree, inputCol="features", outputCol="poly").transform(vec)
-    return out.select("sample_id", as_array("poly").alias("terms"))
+    x, y = F.col("m1"), F.col("m2")
+    terms = [x, x * x, x * x * x, y, y * x, y * x * x, y * y, y * y * x, y * y * y]
+    return kept.select("sample_id", F.array(*terms).alias("terms"))
 
 
 def string_index(samples: DataFrame) -> tuple[DataFrame, object]:

@@ -19,11 +19,14 @@ def json_roundtrip(people: DataFrame, folder: str) -> DataFrame:
     """Write people as JSON lines and read them back with an inferred schema.
 
     The JSON writer leaves NULL fields out of a record; on reading, a field
-    missing from a record is NULL again.  Inferred integer types are 64-bit.
+    missing from a record is NULL again, also when no record has it.  Inferred
+    integer types are 64-bit.
     """
     people.write.mode("overwrite").json(folder)
     back = read_json_lines(people.sparkSession, folder)
-    return back.select(*[F.col(c) for c in people.columns if c in back.columns])
+    wide = {"int": "bigint", "float": "double"}
+    return back.select(*[
+        F.col(c) if c in back.columns else F.lit(None).cast(wide.get(kind, kind)).alias(c) for c, kind in people.dtypes])
 
 
 def libsvm_roundtrip(samples: DataFrame, folder: str) -> DataFrame:

@@ -42,6 +42,17 @@ def _features(df: DataFrame, cols: Sequence[str] = MEASURES) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(df)
 
 
+def without_summary(spark: SparkSession, model):
+    """The fitted model as it is after saving and loading.
+
+    A fresh model carries its training summary and with that the session, which
+    can't be sent to executors once the session observes metrics.
+    """
+    path = work_path(spark, "model")
+    model.write().save(path)
+    return type(model).load(path)
+
+
 def prob_of_one(col: str = "probability"):
     return vector_to_array(F.col(col))[1]
 
@@ -80,7 +91,7 @@ def _score_text(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def text_classifier(reviews: DataFrame) -> DataFrame:
     train, test = _text_split(reviews)
-    return _score_text(text_pipeline().fit(train), test)
+    return _score_text(without_summary(reviews.sparkSession, text_pipeline().fit(train)), test)
 
 
 def text_model_roundtrip(reviews: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -147,7 +158,7 @@ def logistic_with_overrides(samples: DataFrame, overrides: dict | None = None) -
     model = lr.fit(rows, params)
     threshold = model.getThreshold()
     p = prob_of_one()
-    scored = model.transform(rows).select(
+    scored = without_summary(samples.sparkSession, model).transform(rows).select(
         "sample_id", p.alias("probability"), F.when(p > F.lit(threshold), 1.0).otherwise(0.0).alias("prediction")
     )
     used = {"maxIter": model.getMaxIter(), "regParam": model.getRegParam(), "threshold": threshold}
@@ -189,6 +200,7 @@ def logistic_training_history(samples: DataFrame) -> DataFrame:
 def scored_training_rows(samples: DataFrame) -> DataFrame:
     """``(sample_id, score, label)``: elastic-net probabilities of outcome 1 on its training rows."""
     model, rows = elastic_net_model(samples)
+    model = without_summary(samples.sparkSession, model)
     return model.transform(rows).select("sample_id", prob_of_one().alias("score"), F.col("label"))
 
 
@@ -293,7 +305,8 @@ def linear_svc(samples: DataFrame) -> DataFrame:
 def one_vs_rest(samples: DataFrame) -> DataFrame:
     rows = _features(complete_measures(samples))
     train, test = hash_split(rows, "sample_id", 0.8, SEED)
-    model = OneVsRest(classifier=LogisticRegression(maxIter=25, tol=1e-8)).fit(train)
+    model = without_summary(
+        samples.sparkSession, OneVsRest(classifier=LogisticRegression(maxIter=25, tol=1e-8)).fit(train))
     return model.transform(test).select("sample_id", "label", "prediction")
 
 
@@ -353,8 +366,9 @@ def linear_regression_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return linear_regression_fit(read_table(spark, base_dir, "points"))
 
 
-def logistic_regression_param_override_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    overrides = {"maxIter": 30, "regParam": 0.1, "threshold": 0.55}
+def logistic_regression_param_override_job(
+    spark: SparkSession, base_dir: str, overrides: dict | None = None,
+) -> DataFrame:
     return logistic_with_overrides(read_table(spark, base_dir, "samples"), overrides)[0]
 
 

@@ -131,6 +131,61 @@ def rating_summary(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_reports(ratings: DataFrame, folder: str) -> DataFrame:
+    """Rows and mean rating per movie, per user and in all, from one kept copy of the ratings.
+
+    The kept copy lives in memory only while the reports are written to
+    ``folder``; they are read back from there.
+    """
+    kept = ratings.select("movie_id", "user_id", "rating").persist()
+    figures = (F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
+    try:
+        for report, key in (("movie", "movie_id"), ("user", "user_id"), ("all", None)):
+            grouped = kept.groupBy(F.col(key).alias("id")).agg(*figures) if key else kept.agg(*figures).withColumn(
+                "id", F.lit(None).cast("long"))
+            grouped.select(F.lit(report).alias("report"), "id", "n", "mean_rating").write.mode("append").parquet(folder)
+    finally:
+        kept.unpersist()
+    return ratings.sparkSession.read.parquet(folder)
+
+
+def movie_scorecard(movies: DataFrame, ratings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every catalogue movie with its title and the figures of its ratings and reviews."""
+    rated = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    reviewed = reviews.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count_if(F.col("label") == 1.0).alias("positive"))
+    listed = movies.groupBy("movie_id").agg(F.max("title").alias("title"))
+    scored = reviewed.join(rated.join(listed, "movie_id", "right"), "movie_id", "right")
+    return scored.select(
+        "movie_id", "title", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"), "mean_rating",
+        F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"), (F.col("positive") / F.col("n_reviews")).alias("positive_share"))
+
+
+def genre_trend_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ratings, rated movies and mean rating of every genre in every calendar year (UTC).
+
+    Ratings are summed per movie and year before they meet the genres.
+    """
+    year = F.year(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("rated_at") / 86400).cast("int")))
+    yearly = ratings.groupBy("movie_id", year.alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.count("rating").alias("rated"))
+    genres = movies.select("movie_id", F.explode("genres").alias("genre")).where("genre IS NOT NULL").distinct()
+    return yearly.join(genres, "movie_id").where("year IS NOT NULL").groupBy("genre", "year").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_movies"), (F.sum("total") / F.sum("rated")).alias("mean_rating"))
+
+
+def rating_reports_job(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    return rating_reports(read_table(spark, base_dir, "ratings"), folder or work_path(spark, "rating-reports"))
+
+
+def movie_scorecard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return movie_scorecard(*[read_table(spark, base_dir, t) for t in ("movies", "ratings", "reviews")])
+
+
+def genre_trend_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return genre_trend_by_year(read_table(spark, base_dir, "ratings"), read_table(spark, base_dir, "movies"))
+
+
 def distinct_rating_rows(ratings: DataFrame) -> DataFrame:
     """Exact repeated rows removed; NULL ratings compare equal."""
     return ratings.select("user_id", "movie_id", "rating", "rated_at").distinct()
@@ -398,3 +453,25 @@ SELECT r.user_id, count(*) AS visits,
 FROM ratings r LEFT JOIN g USING (movie_id) LEFT JOIN f ON f.user_id = r.user_id
 GROUP BY r.user_id
 """
+
+RATING_REPORTS_SQL = """
+SELECT 'movie' AS report, movie_id AS id, count(*) AS n, avg(rating) AS mean_rating FROM ratings GROUP BY movie_id
+UNION ALL SELECT 'user', user_id, count(*), avg(rating) FROM ratings GROUP BY user_id
+UNION ALL SELECT 'all', NULL, count(*), avg(rating) FROM ratings
+"""
+
+MOVIE_SCORECARD_SQL = """
+WITH m AS (SELECT movie_id, max(title) AS title FROM movies GROUP BY movie_id),
+     r AS (SELECT movie_id, count(*) AS n, avg(rating) AS mean FROM ratings GROUP BY movie_id),
+     v AS (SELECT movie_id, count(*) AS n, count(*) FILTER (label = 1.0) AS p FROM reviews GROUP BY movie_id)
+SELECT m.movie_id, title, coalesce(r.n, 0) AS n_ratings, mean AS mean_rating, coalesce(v.n, 0) AS n_reviews,
+       CAST(p AS DOUBLE) / v.n AS positive_share
+FROM m LEFT JOIN r ON m.movie_id = r.movie_id LEFT JOIN v ON m.movie_id = v.movie_id
+"""
+
+GENRE_TREND_BY_YEAR_SQL = """
+WITH g AS (SELECT DISTINCT movie_id, unnest(genres) AS genre FROM movies)
+SELECT genre, CAST(year(make_timestamp(rated_at * 1000000)) AS INTEGER) AS year, count(*) AS n,
+       count(DISTINCT r.movie_id) AS n_movies, avg(rating) AS mean_rating
+FROM ratings r JOIN g ON r.movie_id = g.movie_id WHERE genre IS NOT NULL AND rated_at IS NOT NULL GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablework.operators.custom_agg import grouped_mean_sql
 from tablework.sources.tables import read_table
@@ -63,6 +64,16 @@ def udaf_average_friends(spark: SparkSession, people: DataFrame) -> DataFrame:
     return grouped_mean_sql(spark, people, ["age"], "num_friends", "avg_friends", "avg_friends_udaf")
 
 
+def typed_records(people: DataFrame, record: str = "name string, age bigint") -> DataFrame:
+    """People bound by column name to a declared record; a field without a column fails."""
+    declared = StructType.fromDDL(record)
+    return people.select(*declared.names).to(declared)
+
+
+def people_typed_records_job(spark: SparkSession, base_dir: str, record: str = "name string, age bigint") -> DataFrame:
+    return typed_records(read_table(spark, base_dir, "friends"), record)
+
+
 def friends_by_age_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return friends_by_age(read_table(spark, base_dir, "friends"))
 
@@ -121,3 +132,7 @@ UDAF_AVERAGE_FRIENDS_SQL = """
 SELECT age, CASE WHEN count(num_friends) = 0 THEN 'NaN'::DOUBLE ELSE avg(num_friends) END AS avg_friends
 FROM friends GROUP BY age
 """
+
+PEOPLE_TYPED_RECORDS_SQL = """
+SELECT name, CAST(age AS BIGINT) AS age FROM friends
+"""

@@ -64,7 +64,7 @@ def contingency_table(samples: DataFrame, feature: str = "category", label: str
         grid.join(label_totals, label)
         .join(observed, [feature, label], "left")
         .withColumn("observed", F.coalesce("observed", F.lit(0)).cast("long"))
-        .withColumn("expected", F.col("_vt") * F.col("_lt") / n)
+        .withColumn("expected", F.col("_vt").cast("double") * F.col("_lt") / n)
     )
     contribution = (F.col("observed") - F.col("expected")) ** 2 / F.col("expected")
     return cells.select(feature, label, "observed", "expected", contribution.alias("contribution"))

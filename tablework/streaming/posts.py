@@ -2,12 +2,9 @@
 sliding event-time windows, with checkpoints so a restart resumes exactly.
 
 De-duplication.  A redelivered post is an identical copy, so it carries the
-same ``ingested_at`` as the first delivery.  The stream is watermarked on
-``ingested_at`` (arrival order) and deduplicated on ``(post_id,
-ingested_at)``: state for a post is kept until the arrival watermark passes
-it, and a copy older than the watermark is dropped as late, which is right
-because its original was already seen.  Lateness of ``created_at`` plays no
-part, so posts however late are kept.
+same ``ingested_at`` as the first delivery, and the stream is deduplicated on
+``(post_id, ingested_at)``.  No watermark ends this: a post may first arrive
+hours after others and still counts, once.
 
 Window counts.  Every post counts however late, so windows over
 ``created_at`` never close for good.  Each micro-batch therefore
@@ -37,9 +34,6 @@ from tablework.session import work_path
 from tablework.sources.schemas import POSTS
 from tablework.sources.tables import table_path
 
-DEFAULT_DELAY = "1 hour"
-
-
 def single_file_glob(path: str) -> str:
     """A glob that matches exactly one stored file (file streams watch directories or globs)."""
     if path.endswith("/") or "[" in path or "*" in path:
@@ -55,9 +49,14 @@ def read_posts_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(single_file_glob(path))
 
 
-def unique_posts(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop redelivered copies of posts (see the module notes)."""
-    return stream.withWatermark("ingested_at", delay).dropDuplicates(["post_id", "ingested_at"])
+def unique_posts(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies of posts, and no post for being late.
+
+    Without a watermark the state keeps two numbers for every post seen; for a
+    long stream let ``spark.sql.streaming.stateStore.providerClass`` name the
+    RocksDB provider, which holds them on disk.
+    """
+    return stream.dropDuplicates(["post_id", "ingested_at"])
 
 
 def ingest_posts(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):

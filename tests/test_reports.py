@@ -160,3 +160,36 @@ def test_split_spaces_matches_jvm_rule_on_random_lines(spark):
         while s and expected and expected[-1] == "":
             expected.pop()
         assert words[i] == expected, (s, words[i], expected)
+
+
+def test_cogroup_keeps_keys_with_only_nulls(spark):
+    from tablework.operators.relational import cogroup
+
+    left = spark.createDataFrame([(1, None), (2, 5.0)], "k long, v double")
+    right = spark.createDataFrame([(3, "x")], "k long, w string")
+    found = {tuple(map(str, r)) for r in cogroup(left, right, "k", "v", "w", "vs", "ws").collect()}
+    assert found == {("1", "[]", "[]"), ("2", "[5.0]", "[]"), ("3", "[]", "['x']")}
+
+
+def test_polynomial_products_with_nan(spark):
+    import math
+
+    from tablework.plans.features import polynomial_expand
+
+    rows = spark.createDataFrame([(1, float("nan"), 0.0)], "sample_id long, m1 double, m2 double")
+    terms = polynomial_expand(rows).first().terms
+    assert [math.isnan(t) for t in terms] == [True, True, True, False, True, True, False, True, False]
+
+
+def test_json_column_without_values_stays(spark, scratch_dir):
+    from tablework.plans.formats import json_roundtrip
+
+    people = spark.createDataFrame([(1, "a", None)], "friend_id long, name string, age int")
+    assert [tuple(r) for r in json_roundtrip(people, scratch_dir + "/people").collect()] == [(1, "a", None)]
+
+
+def test_expected_counts_beyond_long_products(spark):
+    from tablework.plans.stats import contingency_table
+
+    rows = spark.range(4).selectExpr("'a' AS category", "double(id % 2) AS label")
+    assert [r.expected for r in contingency_table(rows).collect()] == [2.0, 2.0]

@@ -73,3 +73,13 @@ def test_window_law_tumbling_counts_each_tag_once(spark, sf0001, scratch_dir):
     assert total == tags
 
 
+
+
+def test_a_post_first_delivered_hours_late_is_kept_once(spark, scratch_dir):
+    source, table, ck = (os.path.join(scratch_dir, x) for x in ("source", "table", "ck"))
+    row = "{} AS post_id, 1L AS author_id, timestamp'2026-06-01 {}:00:00' AS created_at, " \
+          "timestamp'2026-06-01 {}:00:00' AS ingested_at, 'en' AS lang, '#made_up' AS text"
+    for post, hour in ((1, 10), (2, "07"), (2, "07")):  # the last is delivered twice
+        spark.range(1).selectExpr(*row.format(f"{post}L", hour, hour).split(", ")).coalesce(1).write.mode("append").parquet(source)
+        ps.ingest_posts(ps.read_posts_stream(spark, source + "/"), table, ck).awaitTermination()
+    assert sorted(r.post_id for r in spark.read.parquet(table).collect()) == [1, 2]
