@@ -148,7 +148,7 @@ def merge_words(words: list[bytes], vocabulary: Vocabulary) -> Runs:
 class Encoder:
     """Encodes texts; remembers the tokens of words seen before, up to a fixed number of words."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered: int = 600_000):
+    def __init__(self, vocabulary: Vocabulary, remembered: int = 200_000):
         self.vocabulary, self.remembered = vocabulary, remembered
         special = "|".join(regex.escape(t) for t in sorted(vocabulary.special, key=len, reverse=True))
         self.cut = regex.compile(f"({special})") if special else None
@@ -196,7 +196,7 @@ class Encoder:
         return self.tokens.take(which).joined(counts)
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice of several rows holds at most ``most_bytes``."""
     for batch in batches:
         rows = max(1, int(batch.num_rows * min(1.0, most_bytes / max(batch.nbytes, 1))))
