@@ -7,67 +7,33 @@ to the driver.
 
 from __future__ import annotations
 
-import json
-import os
 import re
 import shlex
 import sys
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 
-class FolderSink:
-    """A sink that records the rows it receives as JSON-lines files in a folder.
+def deliver_rows(df: DataFrame, action: Callable[[dict], None], record: str) -> DataFrame:
+    """Hand every row of ``df`` to ``action`` on the executors; returns the rows delivered.
 
-    Each task writes its partition to a temporary file and renames it to a
-    name fixed by the partition number, so a retried task replaces its own
-    earlier attempt instead of adding to it.  The folder must be reachable from
-    every executor with ordinary file access (a local or mounted shared path).
+    Delivered rows are recorded as Parquet in the new folder ``record``, which
+    may be on any storage that Spark reaches.  Spark commits a task's record
+    only when the task succeeds, so each row is recorded once.  A retried task
+    hands its rows over again, so ``action`` should replace what it already has.
     """
+    def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                action(row)
+            yield batch
 
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self, partition_id: int, rows: Iterable[dict]) -> int:
-        os.makedirs(self.folder, exist_ok=True)
-        final = os.path.join(self.folder, f"part-{partition_id:05d}.jsonl")
-        tmp = os.path.join(self.folder, f".part-{partition_id:05d}-{uuid.uuid4().hex}.tmp")
-        n = 0
-        with open(tmp, "w", encoding="utf-8") as out:
-            for row in rows:
-                out.write(json.dumps(row, ensure_ascii=False))
-                out.write("\n")
-                n += 1
-        os.replace(tmp, final)
-        return n
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The rows recorded so far, read back as a table."""
-        return spark.read.schema(schema).json(os.path.join(self.folder, "part-*.jsonl"))
-
-
-def deliver_to_sink(df: DataFrame, sink: Callable[[int, Iterable[dict]], int]) -> int:
-    """Hand every row of ``df`` once to ``sink(partition_id, rows)`` on the executors.
-
-    Returns the number of rows delivered, read from a side count kept on the
-    same pass (a Spark accumulator, updated once per successful task).
-    """
-    spark = df.sparkSession
-    delivered = spark.sparkContext.accumulator(0)
-
-    def run(rows: Iterator) -> None:
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        n = sink(pid, (r.asDict() for r in rows))
-        delivered.add(n)
-
-    df.foreachPartition(run)
-    return delivered.value
+    df.mapInArrow(hand_over, df.schema).write.parquet(record)
+    return df.sparkSession.read.schema(df.schema).parquet(record)
 
 
 def pipe_lines(df: DataFrame, column: str, command: str | list[str] | None = None) -> DataFrame:

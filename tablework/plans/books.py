@@ -90,13 +90,13 @@ def word_count_excluding(lines: DataFrame, blocked: Iterable[str] | DataFrame |
     return word_count_normalized(lines).join(block_df.distinct(), "word", "left_anti")
 
 
-def word_count_with_blank_lines(lines: DataFrame) -> tuple[DataFrame, Observation]:
+def word_count_with_blank_lines(lines: DataFrame, blank: Observation | None = None) -> tuple[DataFrame, Observation]:
     """Raw word counts and, observed on the same pass, the number of empty lines.
 
     The observation is filled by the first action on the returned DataFrame
     and keeps that value, so later actions do not count again.
     """
-    blank = Observation("blank_lines")
+    blank = blank or Observation("blank_lines")
     observed = lines.observe(blank, F.count_if(F.col("line") == F.lit("")).alias("blank_lines"))
     return word_count_raw(observed), blank
 
@@ -133,9 +133,11 @@ def word_count_excluding_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count_excluding(read_table(spark, base_dir, "book_lines"))
 
 
-def word_count_with_blank_line_counter_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    counts, _ = word_count_with_blank_lines(read_table(spark, base_dir, "book_lines"))
-    return counts
+def word_count_with_blank_line_counter_job(
+    spark: SparkSession, base_dir: str, blank: Observation | None = None,
+) -> DataFrame:
+    """Raw word counts; pass an ``Observation`` to read its ``blank_lines`` after the first action."""
+    return word_count_with_blank_lines(read_table(spark, base_dir, "book_lines"), blank)[0]
 
 
 def pipe_book_lines_job(spark: SparkSession, base_dir: str, command=None) -> DataFrame:

@@ -126,14 +126,14 @@ def tf_idf(tokens: DataFrame) -> DataFrame:
     return tf.join(df, "term").select("review_id", "term", (F.col("tf") * idf).alias("weight"))
 
 
-def word2vec(tokens: DataFrame, size: int = 3, seed: int = 42, partitions: int | None = None) -> DataFrame:
+def word2vec(tokens: DataFrame, size: int = 3, seed: int = 42, task_reviews: int = 20_000) -> DataFrame:
     """Skip-gram word vectors; a review's vector is the mean of its words' vectors.
 
-    Training is spread over ``partitions`` tasks (default: the input's
-    partition count, at most 64) instead of Word2Vec's single default task.
+    Each training task takes about ``task_reviews`` reviews.  Reviews are dealt
+    and ordered by their ids, so the vectors don't depend on how files are laid out.
     """
-    if partitions is None:
-        partitions = max(1, min(64, tokens.rdd.getNumPartitions()))
+    partitions = 1 + tokens.count() // task_reviews
+    tokens = tokens.repartition(partitions, "review_id").sortWithinPartitions("review_id", "tokens")
     model = Word2Vec(
         vectorSize=size, minCount=0, seed=seed, inputCol="tokens", outputCol="vec", numPartitions=partitions
     ).fit(tokens)

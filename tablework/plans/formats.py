@@ -1,5 +1,5 @@
 """Round trips through other file formats and SQL over views shared across
-sessions: JSON lines with an inferred schema, libsvm label-plus-vector text,
+sessions: delimited text, JSON lines with an inferred schema, libsvm label-plus-vector text,
 and a global temporary view."""
 
 from __future__ import annotations
@@ -11,10 +11,40 @@ from pyspark.sql import functions as F
 
 from tablework.plans.stats import MEASURES, complete_measures
 from tablework.session import work_path
-from tablework.sources.files import read_json_lines, read_libsvm
+from tablework.sources.files import read_delimited, read_json_lines, read_libsvm
 from tablework.sources.tables import read_table
 
 
+def _escapes(sep: str) -> list[tuple[str, str]]:
+    """Characters that can't stand in a field of delimited text, and what is written for them."""
+    return [("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r"), ("\0", "\\0"), (sep, "\\s")]
+
+
+def write_people_text(people: DataFrame, folder: str, sep: str = ",") -> None:
+    """Write one headerless line per person: ``friend_id``, ``name``, ``age``, ``num_friends``.
+
+    A backslash starts a two-letter code for characters that would break the
+    line; ``\\N`` is NULL and ``\\e`` an empty name.  Every record is one line, so
+    large files can be read in splits.
+    """
+    name = F.col("name")
+    for plain, code in _escapes(sep):
+        name = F.replace(name, F.lit(plain), F.lit(code))
+    fields = [F.col("friend_id"), F.when(name == "", "\\e").otherwise(name), F.col("age"), F.col("num_friends")]
+    line = F.concat_ws(sep, *[F.coalesce(f.cast("string"), F.lit("\\N")) for f in fields])
+    people.select(line.alias("value")).write.text(folder)
+
+
+def read_people_text(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
+    """Read what ``write_people_text`` wrote; malformed records fail the job."""
+    schema = "friend_id bigint, name string, age int, num_friends int"
+    rows = read_delimited(spark, folder, schema, sep, null="\\N")
+    name = F.replace("name", F.lit("\\e"), F.lit(""))
+    for plain, code in reversed(_escapes(sep)):  # the backslash itself comes last
+        name = F.replace(name, F.lit(code), F.lit(plain))
+    return rows.withColumn("name", name)
+
+
 def json_roundtrip(people: DataFrame, folder: str) -> DataFrame:
     """Write people as JSON lines and read them back with an inferred schema.
 
@@ -52,6 +82,15 @@ def teenagers_global_view(spark: SparkSession, people: DataFrame, view: str = "p
     )
 
 
+def people_text_roundtrip_job(
+    spark: SparkSession, base_dir: str, folder: str | None = None, sep: str = ",",
+) -> DataFrame:
+    """Write people as delimited text and read them back as they were."""
+    folder = folder or work_path(spark, "people-text")
+    write_people_text(read_table(spark, base_dir, "friends"), folder, sep)
+    return read_people_text(spark, folder, sep)
+
+
 def people_json_roundtrip_job(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     return json_roundtrip(read_table(spark, base_dir, "friends"), folder or work_path(spark, "people-json"))
 
@@ -77,3 +116,5 @@ WHERE m1 IS NOT NULL AND NOT isnan(m1) AND m2 IS NOT NULL AND NOT isnan(m2)
 TEENAGERS_GLOBAL_VIEW_SQL = """
 SELECT friend_id, name, age, num_friends FROM friends WHERE age >= 13 AND age <= 19
 """
+
+PEOPLE_TEXT_ROUNDTRIP_SQL = "SELECT friend_id, name, age, num_friends FROM friends"

@@ -67,6 +67,35 @@ def total_degrees(links: DataFrame) -> DataFrame:
     return out_side.unionByName(in_side).groupBy("hero_id").agg(F.sum("d").alias("degree"))
 
 
+def hero_clustering(links: DataFrame) -> DataFrame:
+    """How many pairs of each hero's neighbours are neighbours of each other.
+
+    Every pair of neighbours points to the one with more neighbours.  So no
+    hero, however popular, points to more than the square root of twice the
+    number of pairs, and a triangle is found once: at the pair that both point
+    to a third.
+    """
+    edges = hero_edges(links).where("src <> dst")
+    pairs = checkpointed(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    degrees = checkpointed(
+        pairs.select(F.explode(F.array("a", "b")).alias("hero_id")).groupBy("hero_id").agg(F.count(F.lit(1)).alias("n")))
+    ranked = pairs
+    for end in ("a", "b"):
+        ranked = ranked.join(degrees.select(F.col("hero_id").alias(end), F.struct("n", "hero_id").alias(f"rank_{end}")), end)
+    pointed = checkpointed(ranked.select(
+        F.least("rank_a", "rank_b")["hero_id"].alias("low"), F.greatest("rank_a", "rank_b")["hero_id"].alias("high")))
+    ahead = pointed.groupBy("low").agg(F.collect_list("high").alias("ahead"))
+    corners = pointed.join(ahead, "low").join(
+        ahead.select(F.col("low").alias("high"), F.col("ahead").alias("further")), "high",
+    ).select("low", "high", F.explode(F.array_intersect("ahead", "further")).alias("third"))
+    triangles = corners.select(F.explode(F.array("low", "high", "third")).alias("hero_id")).groupBy("hero_id").agg(
+        F.count(F.lit(1)).alias("triangles"))
+    found = F.coalesce("triangles", F.lit(0)).cast("long")
+    return degrees.join(triangles, "hero_id", "left").select(
+        "hero_id", F.col("n").alias("neighbours"), found.alias("triangles"),
+        F.when(F.col("n") > 1, found / (F.col("n").cast("double") * (F.col("n") - 1) / 2)).alias("clustering"))
+
+
 def top_connected_heroes(links: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
     named = total_degrees(links).join(hero_names(names), "hero_id", "inner")
     return top_k(named, [F.desc("degree"), F.asc("hero_id")], k).select("rank", "hero_id", "name", "degree")
@@ -196,6 +225,10 @@ def most_popular_hero_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return most_popular_heroes(read_table(spark, base_dir, "hero_links"), read_table(spark, base_dir, "hero_names"))
 
 
+def hero_clustering_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hero_clustering(read_table(spark, base_dir, "hero_links"))
+
+
 def top_connected_heroes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_connected_heroes(read_table(spark, base_dir, "hero_links"), read_table(spark, base_dir, "hero_names"))
 
@@ -268,3 +301,14 @@ WITH RECURSIVE
     WHERE pr.i < 101 GROUP BY w.dst)
 SELECT v AS hero_id, rank FROM pr WHERE i = 101
 """
+
+HERO_CLUSTERING_SQL = """
+WITH e AS (SELECT hero_id AS s, unnest(co_heroes) AS d FROM hero_links),
+     p AS (SELECT DISTINCT least(s, d) AS a, greatest(s, d) AS b FROM e WHERE s <> d),
+     n AS (SELECT a AS x, b AS y FROM p UNION ALL SELECT b, a FROM p),
+     c AS (SELECT x, count(*) AS k FROM n GROUP BY x),
+     t AS (SELECT n.x, count(*) AS k FROM n JOIN n AS m ON n.x = m.x AND n.y < m.y JOIN p ON p.a = n.y AND p.b = m.y GROUP BY n.x)
+SELECT c.x AS hero_id, c.k AS neighbours, coalesce(t.k, 0) AS triangles,
+       CASE WHEN c.k > 1 THEN coalesce(t.k, 0) / (c.k::DOUBLE * (c.k - 1) / 2) END AS clustering
+FROM c LEFT JOIN t ON c.x = t.x
+"""

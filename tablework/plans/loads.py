@@ -56,21 +56,40 @@ def classify_ratings(raw: DataFrame, movies: DataFrame) -> DataFrame:
     return flagged.select(*RATING_COLUMNS, rating_problem(F.col("_known").isNotNull()).alias("reason"))
 
 
-def load_ratings(raw: DataFrame, movies: DataFrame, target: str, load_id: str) -> tuple[DataFrame, DataFrame]:
-    """Load one batch of raw ratings into ``target``; returns (loaded, quarantine) tables."""
+def content_id(rows: DataFrame) -> str:
+    """An id that equal sets of rating rows share, whatever their order."""
+    # hashing skips NULLs, so where they stand is hashed as well
+    digest = F.xxhash64(*RATING_COLUMNS, *[F.col(c).isNull() for c in RATING_COLUMNS])
+    n, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(digest.cast("decimal(38,0)")), F.lit(0))).first()
+    return f"{n}_{int(total) % (1 << 64):016x}"
+
+
+def _unseen(rows: DataFrame, table: DataFrame | None, load_id: str) -> DataFrame:
+    """``rows`` without those that other loads have put into ``table``."""
+    if table is None:
+        return rows
+    earlier = table.where(F.col("load_id") != F.lit(load_id)).select(*rows.columns)
+    return rows.join(earlier, [rows[c].eqNullSafe(earlier[c]) for c in rows.columns], "left_anti")
+
+
+def load_ratings(
+    raw: DataFrame, movies: DataFrame, target: str, load_id: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Load one batch of raw ratings into ``target``; returns (loaded, quarantine) tables.
+
+    Without a ``load_id`` the batch is known by its content, so the same rows
+    load nothing again and a table that has grown loads what is new.
+    """
     spark = raw.sparkSession
+    load_id = load_id or content_id(raw)
     loaded_path, quarantine_path, log_path = f"{target}/loaded", f"{target}/quarantine", f"{target}/load_log"
     log = _read_or_none(spark, log_path, "load_id string, loaded bigint, quarantined bigint")
     if log is None or log.where(F.col("load_id") == F.lit(load_id)).isEmpty():
         classified = checkpointed(classify_ratings(raw, movies))
         good = classified.where(F.col("reason").isNull()).select(*RATING_COLUMNS).distinct()
-        earlier = _read_or_none(spark, loaded_path)
-        if earlier is not None:
-            earlier = earlier.where(F.col("load_id") != F.lit(load_id)).select(*RATING_COLUMNS)
-            cond = [good[c].eqNullSafe(earlier[c]) for c in RATING_COLUMNS]
-            good = good.join(earlier, cond, "left_anti")
-        good = checkpointed(good)
+        good = checkpointed(_unseen(good, _read_or_none(spark, loaded_path), load_id))
         bad = classified.where(F.col("reason").isNotNull())
+        bad = checkpointed(_unseen(bad, _read_or_none(spark, quarantine_path), load_id))
         good.write.mode("overwrite").parquet(f"{loaded_path}/load_id={load_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/load_id={load_id}")
         entry = spark.createDataFrame([(load_id, good.count(), bad.count())], "load_id string, loaded bigint, quarantined bigint")
@@ -130,7 +149,7 @@ def upsert_latest(batch: DataFrame, target: str, batch_id: str, buckets: int = 6
 
 
 def clean_ratings_load_job(spark: SparkSession, base_dir: str, target: str | None = None,
-                           load_id: str = "full") -> DataFrame:
+                           load_id: str | None = None) -> DataFrame:
     raw = spark.read.schema(RATINGS).parquet(f"{base_dir.rstrip('/')}/ratings.parquet")
     loaded, _ = load_ratings(raw, read_table(spark, base_dir, "movies"), target or work_path(spark, "ratings-load"), load_id)
     return loaded

@@ -313,7 +313,8 @@ def one_vs_rest(samples: DataFrame) -> DataFrame:
 def naive_bayes(samples: DataFrame) -> tuple[DataFrame, int]:
     """Multinomial naive Bayes on rows without NULL, NaN or negative measurements.
 
-    Returns the scored test rows and the number of rows dropped as invalid.
+    Returns the scored test rows and the number of rows dropped as invalid,
+    which is also ``dropped_rows`` in the metadata of column ``prediction``.
     """
     valid = complete_measures(samples)
     for c in MEASURES:
@@ -321,7 +322,8 @@ def naive_bayes(samples: DataFrame) -> tuple[DataFrame, int]:
     dropped = samples.count() - valid.count()
     train, test = hash_split(_features(valid), "sample_id", 0.7, SEED)
     model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train)
-    return model.transform(test).select("sample_id", "label", "prediction"), dropped
+    scored = model.transform(test).select("sample_id", "label", "prediction")
+    return scored.withMetadata("prediction", {"dropped_rows": dropped}), dropped
 
 
 def classification_metrics(scored: DataFrame, label: str = "label", prediction: str = "predicted_label") -> DataFrame:

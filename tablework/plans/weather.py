@@ -8,10 +8,13 @@ A reading is valid when its quality flag is NULL and its value is not the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablework.operators.external import deliver_to_sink, FolderSink
+from tablework.operators.external import deliver_rows
 from tablework.operators.relational import argmax_by_key
 from tablework.session import work_path
 from tablework.sources.tables import read_table
@@ -87,9 +90,37 @@ def missing_readings(readings: DataFrame, year: int = 2025) -> DataFrame:
     return grid.join(present, ["station", "day", "element"], "left_anti")
 
 
-def station_report_sink(readings: DataFrame, sink) -> int:
-    """Hand each station's maximum temperature once to ``sink`` from the executors."""
-    return deliver_to_sink(max_temperature_by_station(readings), sink)
+def longest_dry_spells(readings: DataFrame) -> DataFrame:
+    """Each station's longest run of calendar days without precipitation, the latest of equal ones.
+
+    A day is dry if all its valid readings are 0; a day without any ends the run.
+    """
+    rain = readings.where((F.col("element") == F.lit("PRCP")) & is_valid()).groupBy("station", "day").agg(
+        F.min("value").alias("least"), F.max("value").alias("most"))
+    dry = rain.where("least = 0 AND most = 0").select("station", F.to_date("day", "yyyyMMdd").alias("day"))
+    # days in a row are all equally far from their row numbers
+    number = F.row_number().over(Window.partitionBy("station").orderBy("day"))
+    runs = dry.withColumn("run", F.date_sub("day", number)).groupBy("station", "run").agg(
+        F.count(F.lit(1)).cast("int").alias("days"), F.max("day").alias("last"), F.min("day").alias("first"))
+    best = runs.groupBy("station").agg(F.max(F.struct("days", "last", "first")).alias("best"))
+    return best.select(
+        "station", F.date_format("best.first", "yyyyMMdd").alias("first_day"),
+        F.date_format("best.last", "yyyyMMdd").alias("last_day"), "best.days")
+
+
+def log_row(row: dict) -> None:
+    """Write one row to the log of the executor that holds it."""
+    logging.getLogger(__name__).info("%s", row)
+
+
+def station_report_sink(readings: DataFrame, action: Callable[[dict], None], record: str) -> DataFrame:
+    """Hand each station's maximum temperature to ``action`` on the executors.
+
+    Returns the rows delivered, recorded in folder ``record``; their number is
+    ``delivered_rows`` in the metadata of column ``station``.
+    """
+    delivered = deliver_rows(max_temperature_by_station(readings), action, record)
+    return delivered.withMetadata("station", {"delivered_rows": delivered.count()})
 
 
 def min_temperature_by_station_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,11 +143,15 @@ def missing_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return missing_readings(read_table(spark, base_dir, "readings"))
 
 
-def station_report_sink_job(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Deliver the report to a recording sink and return what the sink recorded."""
-    sink = FolderSink(folder or work_path(spark, "station-report"))
-    station_report_sink(read_table(spark, base_dir, "readings"), sink)
-    return sink.read(spark, "station string, max_temp_f double")
+def longest_dry_spells_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return longest_dry_spells(read_table(spark, base_dir, "readings"))
+
+
+def station_report_sink_job(
+    spark: SparkSession, base_dir: str, action: Callable[[dict], None] = log_row, record: str | None = None,
+) -> DataFrame:
+    return station_report_sink(
+        read_table(spark, base_dir, "readings"), action, record or work_path(spark, "station-report"))
 
 
 _VALID = "qflag IS NULL AND value <> -9999"
@@ -156,4 +191,13 @@ WHERE NOT EXISTS (SELECT 1 FROM readings r WHERE r.station = s.station AND r.day
                   AND r.element = e.element AND r.{_VALID.replace(' AND ', ' AND r.')})
 """
 
+LONGEST_DRY_SPELLS_SQL = f"""
+WITH dry AS (SELECT station, CAST(strptime(day, '%Y%m%d') AS DATE) AS day FROM readings
+             WHERE element = 'PRCP' AND {_VALID} GROUP BY station, readings.day HAVING min(value) = 0 AND max(value) = 0),
+     numbered AS (SELECT station, day, day - CAST(row_number() OVER (PARTITION BY station ORDER BY day) AS INTEGER) AS run FROM dry),
+     runs AS (SELECT station, min(day) AS a, max(day) AS b, CAST(count(*) AS INTEGER) AS days FROM numbered GROUP BY station, run)
+SELECT station, strftime(a, '%Y%m%d') AS first_day, strftime(b, '%Y%m%d') AS last_day, days FROM runs
+QUALIFY row_number() OVER (PARTITION BY station ORDER BY days DESC, b DESC) = 1
+"""
+
 STATION_REPORT_SINK_SQL = MAX_TEMPERATURE_SQL

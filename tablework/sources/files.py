@@ -19,10 +19,14 @@ def read_text(spark: SparkSession, path: str, column: str = "line") -> DataFrame
     return spark.read.text(path).withColumnRenamed("value", column)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
-    """Headerless delimited text with positional, typed columns and no quoting.
-
-    Malformed rows fail the read (``FAILFAST``) rather than turning into NULLs.
+def read_delimited(
+    spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", null: str = "",
+) -> DataFrame:
+    """Headerless delimited text with positional, typed columns and no quoting; ``null`` stands for NULL.
+
+    Malformed rows fail the read (``FAILFAST``) rather than turning into NULLs:
+    a wrong number of fields always, a value of the wrong type in any query that
+    uses its column.
     """
     return (
         spark.read.schema(schema)
@@ -30,6 +34,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
         .option("header", "false")
         .option("quote", "")
         .option("mode", "FAILFAST")
+        .option("nullValue", null)
+        .option("columnPruning", "false")
         .csv(path)
     )
 

@@ -49,3 +49,30 @@ def test_delimited_and_text_readers(spark, scratch_dir):
     with open(lines, "w") as f:
         f.write("one two\n\n  three\n")
     assert [r.line for r in read_text(spark, lines).collect()] == ["one two", "", "  three"]
+
+
+@pytest.mark.parametrize("sep", [",", "\t"])
+def test_people_text_keeps_every_character(spark, scratch_dir, sep):
+    # made-up names for the test
+    names = ["", None, " a ", 'say "hi"', "a,b", "tab\there", "two\nlines", "cr\r\n", "\\", "\\N", "\\e", "\\bn", "C:\\new", "\0x", "#é", '"']
+    rows = [(n, name, None if n % 2 else n, n) for n, name in enumerate(names)] + [(None, None, None, None)] * 2
+    people = spark.createDataFrame(rows, "friend_id long, name string, age int, num_friends int")
+    folder = f"{scratch_dir}/people-{ord(sep)}"
+    fm.write_people_text(people, folder, sep)
+    back = fm.read_people_text(spark, folder, sep)
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, rows))
+    assert back.dtypes == people.dtypes
+
+
+@pytest.mark.parametrize("line,columns", [("1,a,2", "friend_id"), ("1,a,2,3,4", "friend_id"), ("1,a,two,3", "*")])
+def test_people_text_fails_on_a_malformed_record(spark, scratch_dir, line, columns):
+    folder = f"{scratch_dir}/bad-{abs(hash(line))}"
+    spark.createDataFrame([(line,)], "value string").write.text(folder)
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        fm.read_people_text(spark, folder).select(columns).collect()
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
+def test_people_text_roundtrip(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same_rows(fm.people_text_roundtrip_job(spark, base), base, fm.PEOPLE_TEXT_ROUNDTRIP_SQL)

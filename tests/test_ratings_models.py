@@ -30,7 +30,7 @@ def test_similarity_grid_salting_matches_unsalted(spark, sf001):
     plain = {(r.movie1, r.movie2): (r.score, r.strength) for r in sim.movie_similarities(ratings).collect()}
     # a tiny cell size puts every active user on a grid of several cells
     salted = {(r.movie1, r.movie2): (r.score, r.strength)
-              for r in sim.movie_similarities(ratings, cell_rows=7, max_hot_users=10**9).collect()}
+              for r in sim.movie_similarities(ratings, cell_rows=7).collect()}
     assert plain.keys() == salted.keys()
     for key, (score, strength) in plain.items():
         assert strength == salted[key][1]

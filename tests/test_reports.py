@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tablework.plans import books, people, spend, weather
+from tablework.plans import books, heroes, people, spend, weather
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -19,6 +19,8 @@ CASES = [
     (weather.wettest_day_by_station_job, weather.WETTEST_DAY_SQL, False),
     (weather.station_element_pivot_job, weather.STATION_ELEMENT_PIVOT_SQL, False),
     (weather.missing_readings_job, weather.MISSING_READINGS_SQL, False),
+    (weather.longest_dry_spells_job, weather.LONGEST_DRY_SPELLS_SQL, False),
+    (heroes.hero_clustering_job, heroes.HERO_CLUSTERING_SQL, False),
     (weather.station_report_sink_job, weather.STATION_REPORT_SINK_SQL, False),
     (spend.customer_spend_job, spend.CUSTOMER_SPEND_SQL, False),
     (spend.customer_spend_sorted_job, spend.CUSTOMER_SPEND_SORTED_SQL, True),
@@ -115,13 +117,28 @@ def test_udaf_gives_nan_for_group_without_values(spark):
 
 
 def test_station_sink_counts_deliveries(spark, sf0001, scratch_dir):
-    from tablework.operators.external import FolderSink
-
     readings = spark.read.parquet(f"{sf0001}/readings.parquet")
-    sink = FolderSink(os.path.join(scratch_dir, "sink"))
-    n = weather.station_report_sink(readings, sink)
-    assert n == weather.max_temperature_by_station(readings).count()
-    assert sink.read(spark, "station string, max_temp_f double").count() == n
+    received = spark.sparkContext.accumulator(0)
+    # a folder named by a URL, as shared storage is
+    out = weather.station_report_sink(readings, lambda row: received.add(1), f"file://{os.path.join(scratch_dir, 'sink')}")
+    n = weather.max_temperature_by_station(readings).count()
+    assert received.value == n == out.count() == out.schema["station"].metadata["delivered_rows"]
+
+
+def test_blank_lines_can_be_read_from_the_job(spark, sf0001):
+    from pyspark.sql import Observation
+
+    blank = Observation("blank")
+    books.word_count_with_blank_line_counter_job(spark, sf0001, blank).collect()
+    assert blank.get["blank_lines"] == spark.read.parquet(f"{sf0001}/book_lines.parquet").where("line = ''").count() > 0
+
+
+def test_dry_spell_crosses_months_and_the_latest_wins(spark):
+    # made-up readings for the test
+    days = ["20250130", "20250131", "20250201", "20250203", "20250204", "20250205", "20250207"]
+    rows = [("s", d, "PRCP", 0, None) for d in days] + [("s", "20250207", "PRCP", 3, None), ("wet", "20250101", "PRCP", 1, None)]
+    df = spark.createDataFrame(rows, "station string, day string, element string, value int, qflag string")
+    assert [tuple(r) for r in weather.longest_dry_spells(df).collect()] == [("s", "20250203", "20250205", 3)]
 
 
 def _jvm_split(text: str, sep: str) -> list[str]:

@@ -71,8 +71,18 @@ def test_load_is_idempotent_and_quarantines(spark, scratch_dir):
     assert reasons == ["bad_rating", "missing_rating", "unknown_movie"]
     loaded2, quarantine2 = loads.load_ratings(raw, mv, target, "b1")
     assert sorted(map(tuple, loaded2.collect())) == first and quarantine2.count() == 3
-    loaded3, _ = loads.load_ratings(raw, mv, target, "b2")
-    assert sorted(map(tuple, loaded3.collect())) == first
+    loaded3, quarantine3 = loads.load_ratings(raw, mv, target, "b2")
+    assert sorted(map(tuple, loaded3.collect())) == first and quarantine3.count() == 3
+
+
+def test_a_grown_table_loads_what_is_new(spark, scratch_dir):
+    # made-up catalogue and rating rows for the test
+    mv = spark.createDataFrame([(1, "a", [])], "movie_id long, title string, genres array<string>")
+    old, new = [(1, 1, 4.0, 10), (2, 1, None, 11)], [(3, 1, 5.0, 12), (4, 1, 9.0, 13)]
+    target = scratch_dir + "/grown"
+    for rows, n in ((old, 1), (old[::-1], 1), (old + new, 2), (old + new, 2)):
+        loaded, quarantine = loads.load_ratings(_ratings(spark, rows), mv, target)
+        assert loaded.count() == quarantine.count() == n
 
 
 def test_upsert_any_order_and_idempotent(spark, scratch_dir):
