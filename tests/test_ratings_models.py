@@ -69,7 +69,7 @@ def test_kfold_folds_are_contiguous_and_balanced(spark, sf0001):
 def test_kfold_writes_disjoint_sorted_tables(spark, sf0001, scratch_dir):
     ratings = spark.read.parquet(f"{sf0001}/ratings.parquet")
     assigned = splits.kfold_assign(ratings)
-    paths = splits.write_folds(assigned, scratch_dir)
+    _, paths = splits.write_folds(assigned, scratch_dir)
     n = ratings.count()
     for test_path, train_path in paths:
         test, train = spark.read.parquet(test_path), spark.read.parquet(train_path)
