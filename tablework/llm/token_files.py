@@ -18,91 +18,102 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablework.llm.bpe import Runs, in_slices
+from tablework.llm.bpe import Runs, byte_letters, in_slices
 from tablework.llm.common import stored
 
+#: How the word vocabulary's tokenizer cuts a text in lower case.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+BEYOND_LATIN = regex.compile(r"[^\u0000-\u024F]")
 LANE = 512
 #: Ids after which a record is closed; a longer document has a record of its own.
 RECORD_IDS = 1 << 21
 _NO_ID = -(1 << 63)
 _HEAD = struct.Struct("<4sIIQQI")
-_TOP, _BOTTOM, _WORD = np.uint64(1 << 48), np.uint64(1 << 40), np.uint64(16)
+_TOP, _BOTTOM, _WORD, _NONE = np.uint64(1 << 48), np.uint64(1 << 40), np.uint64(16), np.uint64(0)
 
 
 class Model:
-    """Predictions for all lanes of a block; the same steps rebuild it when decoding."""
+    """Predictions for all lanes of a block; the same steps rebuild it when decoding.
+
+    An id's part of the whole depends on who foresaw it.  The guess after two ids
+    has the first part, the guess after one id a part of what is left, and the
+    frequencies divide the rest.  All tables are whole numbers, so every machine
+    gets the same ones.
+    """
 
     PAIRS = 1 << 18
-    REFRESH = 4
+    REFRESH = 16
 
     def __init__(self, vocabulary: int, lanes: int):
-        self.counts = np.ones(vocabulary, np.int64)
+        self.counts = np.zeros(vocabulary, np.int64)
+        self.bits = max(20, vocabulary.bit_length() + 4)  # the frequencies add up to two to this power at most
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        # for order 1 and 2: predicted id, its confidence, and hits and tries by confidence
-        self.guess = [np.full(vocabulary, -1, np.int64), np.full(self.PAIRS, -1, np.int64)]
-        self.trust = [np.zeros(vocabulary, np.int64), np.zeros(self.PAIRS, np.int64)]
-        self.right, self.tried = np.ones((2, 16), np.int64), np.full((2, 16), 4, np.int64)
+        # for order 1 and 2, what each context was followed by: 16 times that id, plus how well that held
+        self.guesses = np.zeros(vocabulary, np.int64), np.zeros(self.PAIRS, np.int64)
+        self.misses_hits = np.tile(np.repeat([3, 1], 16), (2, 1))
         self.steps = 0
         self.refresh()
 
     def refresh(self) -> None:
-        self.upto = np.append(0, np.cumsum(self.counts))
-
-    def predict(self, lanes: int) -> None:
-        """Set the slots of the two guesses and the whole width for the first ``lanes`` lanes."""
-        last, before = self.last[:lanes], self.before[:lanes]
-        self.place = [last, (last * 40503 ^ before * 2654435761) & (self.PAIRS - 1)]
-        self.said = [g[p] for g, p in zip(self.guess, self.place)]
-        self.level = [t[p] for t, p in zip(self.trust, self.place)]
-        odds = np.minimum(self.right * 64 // (self.tried - self.right + 1), 1024)  # hits for each miss, in 64ths
-        one, two = (np.where(said >= 0, odds[k][level], 0) for k, (said, level) in enumerate(zip(self.said, self.level)))
-        same = self.said[0] == self.said[1]
-        total = self.upto[-1]
-        slot_one = np.where(same, 0, total * one >> 6)
-        self.slot_two = (total + slot_one) * np.where(same, np.maximum(one, two), two) >> 6
-        self.slots = self.slot_two + slot_one
-        self.total = (self.slots + total).astype(np.uint64)
+        vocabulary = len(self.counts)
+        widths = 1 + self.counts * ((1 << self.bits) - vocabulary) // max(1, self.counts.sum())
+        self.upto, self.widths, self.owners = (np.cumsum(widths) - widths).astype(np.uint64), widths.astype(np.uint64), None
+        misses, hits = self.misses_hits[:, :16], self.misses_hits[:, 16:]
+        self.shares = np.clip((hits << 16) // (hits + misses), 64, 64000).astype(np.uint64)
+
+    def predict(self, width: np.ndarray) -> None:
+        """Divide the first lanes' ``width`` into the parts of both guesses and one slot of the rest."""
+        last, before = self.last[:len(width)], self.before[:len(width)]
+        self.places = last, (last * 40503 ^ before * 2654435761) & (self.PAIRS - 1)
+        self.held = [guesses[place] for guesses, place in zip(self.guesses, self.places)]
+        self.levels = [held & 15 for held in self.held]
+        self.said = one, two = [held >> 4 for held in self.held]
+        share_one, share_two = (shares[level] for shares, level in zip(self.shares, self.levels))
+        same = one == two
+        self.two = (width >> _WORD) * np.where(same, np.maximum(share_one, share_two), share_two)
+        left = width - self.two
+        self.both = self.two + (left >> _WORD) * np.where(same, _NONE, share_one)
+        self.slot = (width - self.both) >> np.uint64(self.bits)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of the part of the whole that stands for each id."""
-        two, one = (ids == self.said[1]) & (self.slot_two > 0), (ids == self.said[0]) & (self.slots > self.slot_two)
-        start = np.where(two, 0, np.where(one, self.slot_two, self.slots + self.upto[ids]))
-        width = np.where(two, self.slot_two, np.where(one, self.slots - self.slot_two, self.upto[ids + 1] - self.upto[ids]))
-        return start.astype(np.uint64), width.astype(np.uint64)
+        """Start and width of the part that stands for each id."""
+        self.right = one, two = [said == ids for said in self.said]
+        start = np.where(two, _NONE, np.where(one, self.two, self.both + self.slot * self.upto[ids]))
+        return start, np.where(two, self.two, np.where(one, self.both - self.two, self.slot * self.widths[ids]))
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The id whose part holds each value."""
-        rest = np.searchsorted(self.upto, value - self.slots, "right") - 1
-        return np.where(value < self.slot_two, self.said[1], np.where(value < self.slots, self.said[0], rest))
+        if self.owners is None:
+            self.owners = np.repeat(np.arange(len(self.counts)), self.widths.astype(np.int64))
+        # damaged data may point anywhere
+        at = np.minimum((value - self.both) // self.slot, np.uint64(len(self.owners) - 1)).astype(np.int64)
+        return np.where(value < self.two, self.said[1], np.where(value < self.both, self.said[0], self.owners[at]))
 
     def learn(self, ids: np.ndarray) -> None:
-        lanes = len(ids)
-        for k in range(2):
-            hit, level = self.said[k] == ids, self.level[k]
-            tries = self.said[k] >= 0
-            self.tried[k] += np.bincount(level[tries], minlength=16)
-            self.right[k] += np.bincount(level[hit], minlength=16)
-            if self.tried[k].max() > 1 << 24:
-                self.tried[k], self.right[k] = self.tried[k] // 2 + 1, self.right[k] // 2
-            self.guess[k][self.place[k]] = np.where(hit | (level > 0), self.said[k], ids)
-            self.trust[k][self.place[k]] = np.where(hit, np.minimum(level + 1, 15), level >> 1)
+        """Take in the ids of this step, after ``interval``."""
+        for k, (held, level, right) in enumerate(zip(self.held, self.levels, self.right)):
+            self.misses_hits[k] += np.bincount(level + 16 * right, minlength=32)
+            weaker = np.where(level > 0, held - level + (level >> 1), ids << 4)
+            self.guesses[k][self.places[k]] = np.where(right, held + (level < 15), weaker)
         np.add.at(self.counts, ids, 1)
-        self.before[:lanes], self.last[:lanes] = self.last[:lanes], ids
+        self.before[:len(ids)], self.last[:len(ids)] = self.last[:len(ids)], ids
         self.steps += 1
-        if self.steps % self.REFRESH == 0:
+        if self.steps < self.REFRESH or self.steps % self.REFRESH == 0:
             self.refresh()
 
 
 def _open(low: np.ndarray, width: np.ndarray) -> Iterator[np.ndarray]:
     """Lanes whose top 16 bits are settled, again and again, each time to be shifted out."""
-    lanes = np.arange(len(low))
+    lanes = np.flatnonzero(((low ^ (low + width)) < _TOP) | (width < _BOTTOM))
     while len(lanes):
         a, w = low[lanes], width[lanes]
         settled = (a ^ (a + w)) < _TOP
@@ -123,24 +134,23 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
     model, lane_of, words = Model(vocabulary, lanes), [], []
     short = n - (lanes - 1) * LANE  # length of the last lane
-    table = np.append(ids, np.zeros(lanes * LANE - n, np.int64)).reshape(lanes, LANE)
+    table = np.append(ids, np.zeros(lanes * LANE - n, np.int64)).reshape(lanes, LANE).T.copy()
     for step in range(min(n, LANE)):
         now = lanes if step < short else lanes - 1
-        model.predict(now)
-        start, size = model.interval(table[:now, step])
-        unit = width[:now] // model.total
-        low[:now] += unit * start
-        width[:now] = unit * size
+        model.predict(width[:now])
+        start, width[:now] = model.interval(table[step, :now])
+        low[:now] += start
         for out in _open(low[:now], width[:now]):
             lane_of.append(out)
             words.append((low[out] >> np.uint64(48)).astype(np.uint16))
-        model.learn(table[:now, step])
+        model.learn(table[step, :now])
     for _ in range(4 if n else 0):
         lane_of.append(np.arange(lanes))
         words.append((low >> np.uint64(48)).astype(np.uint16))
         low <<= _WORD
     owner, stream = (np.concatenate(x) if x else np.zeros(0, np.uint16) for x in (lane_of, words))
-    stream = stream[np.argsort(owner, kind="stable")].astype("<u2").tobytes()
+    # numpy sorts short numbers by radix
+    stream = stream[np.argsort(owner.astype(np.min_scalar_type(lanes)), kind="stable")].astype("<u2").tobytes()
     sizes = np.bincount(owner.astype(np.int64), minlength=lanes).astype("<u4").tobytes()
     return _HEAD.pack(b"ids1", vocabulary, lanes, n, len(stream), zlib.crc32(ids.astype("<u4"))) + sizes + stream
 
@@ -160,29 +170,29 @@ def decode_block(data: bytes) -> np.ndarray:
         code = code << _WORD | stream[place]
         place += 1
     model, short = Model(vocabulary, lanes), n - (lanes - 1) * LANE
-    table = np.zeros((lanes, LANE), np.int64)
+    table = np.zeros((LANE, lanes), np.int64)
     for step in range(min(n, LANE)):
         now = lanes if step < short else lanes - 1
-        model.predict(now)
-        unit = width[:now] // model.total
-        value = np.minimum((code[:now] - low[:now]) // unit, model.total - np.uint64(1)).astype(np.int64)
-        ids = np.clip(model.find(value), 0, vocabulary - 1)  # damaged data may point anywhere
-        start, size = model.interval(ids)
-        low[:now] += unit * start
-        width[:now] = unit * size
+        model.predict(width[:now])
+        table[step, :now] = ids = model.find(code[:now] - low[:now])
+        start, width[:now] = model.interval(ids)
+        low[:now] += start
         for out in _open(low[:now], width[:now]):
             code[out] = code[out] << _WORD | stream[np.minimum(place[out], len(stream) - 1)]
             place[out] += 1
-        table[:now, step] = ids
         model.learn(ids)
-    ids = table.ravel()[:n].astype("<u4")
+    ids = table.T.ravel()[:n].astype("<u4")
     if zlib.crc32(ids) != check:
         raise ValueError("a block of token ids is damaged")
     return ids
 
 
 class WordTokens:
-    """Token ids by the ``tokenizers`` library, which is asked once for each distinct word."""
+    """Token ids by the ``tokenizers`` library, which is asked once for each distinct piece of text.
+
+    The vocabulary file must have the parts of the one that ``PIECES`` belongs to:
+    lower case, these pieces, and tokens that don't span two of them.
+    """
 
     def __init__(self, saved: str, remembered: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
@@ -193,25 +203,50 @@ class WordTokens:
         self.tokenizer.no_padding()
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.tokens = Runs(np.zeros(0, np.int64), np.zeros(0, np.int64))
 
+    def pieces(self, text: str) -> list[str]:
+        """What the tokenizer cuts ``text`` into before it looks for tokens."""
+        if any(x in text for x in self.special):
+            return [text]
+        if text.isascii() or not BEYOND_LATIN.search(text):
+            return PIECES.findall(text.lower())
+        # other scripts have letters that combine, or whose lower case depends on their place
+        text = self.tokenizer.normalizer.normalize_str(text)
+        return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def ask(self, piece: str) -> list[int]:
+        if any(x in piece for x in self.special):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        spelled = piece if piece.isascii() and piece.isalnum() else "".join(map(self.letters.__getitem__, piece.encode()))
+        return [token.id for token in self.tokenizer.model.tokenize(spelled)]
+
     def encode(self, texts: list[str]) -> Runs:
-        """Ids of every text.  No token spans a space, so words between spaces are encoded apart."""
-        # a special token may have spaces in or around it
-        words = [[t] if any(x in t for x in self.special) else t.split(" ") for t in texts]
+        """Ids of every text."""
+        pieces = [self.pieces(t) for t in texts]
         if len(self.known) > self.remembered:
-            self.known, self.tokens = {}, Runs(np.zeros(0, np.int64), np.zeros(0, np.int64))
-        if new := list(set().union(*words).difference(self.known)):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.forget()
+        if new := list(set().union(*pieces).difference(self.known)):
+            found = list(map(self.ask, new))
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             self.tokens += Runs(np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), sizes)
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+        counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64, counts.sum())
         return self.tokens.take(which).joined(counts)
 
 
+@lru_cache(maxsize=1)
+def word_tokens(saved: str) -> WordTokens:
+    """The tokenizer of this process, which keeps what it knows from task to task."""
+    return WordTokens(saved)
+
+
 def _record(doc_ids: list[np.ndarray], sizes: list[np.ndarray], ids: list[np.ndarray], vocabulary: int) -> bytes:
     docs = zlib.compress(np.stack([np.concatenate(doc_ids), np.concatenate(sizes)]).astype("<i8").tobytes())
     data = struct.pack("<I", len(docs)) + docs + encode_block(np.concatenate(ids), vocabulary)
@@ -225,7 +260,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     last.  The files' names sort in the order of their documents.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokens(tokenizer_json)
+        encoder = word_tokens(tokenizer_json)
         held: tuple[list, list, list] = ([], [], [])
         count = 0
         for batch in in_slices(batches):
