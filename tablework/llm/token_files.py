@@ -15,15 +15,16 @@ the coded block of their tokens.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +32,9 @@ from tablework.llm.bpe import Runs, byte_letters, in_slices
 from tablework.llm.common import stored
 
 #: How the word vocabulary's tokenizer cuts a text in lower case.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-BEYOND_LATIN = regex.compile(r"[^\u0000-\u024F]")
+PIECES = re.compile(r"[^\W\d_²³¹¼½¾]+|'(?:[stmd]|re|ve|ll)|[\d²³¹¼½¾]|(?:[^\w\t-\r \x85\xA0]|_)+")
+#: ``PIECES`` holds for letters up to here.
+BEYOND_LATIN = re.compile(r"[^\u0000-\u024F]")
 LANE = 512
 #: Ids after which a record is closed; a longer document has a record of its own.
 RECORD_IDS = 1 << 21
@@ -93,7 +95,7 @@ class Model:
     def find(self, value: np.ndarray) -> np.ndarray:
         """The id whose part holds each value."""
         if self.owners is None:
-            self.owners = np.repeat(np.arange(len(self.counts)), self.widths.astype(np.int64))
+            self.owners = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.widths.astype(np.int64))
         # damaged data may point anywhere
         at = np.minimum((value - self.both) // self.slot, np.uint64(len(self.owners) - 1)).astype(np.int64)
         return np.where(value < self.two, self.said[1], np.where(value < self.both, self.said[0], self.owners[at]))
@@ -102,7 +104,7 @@ class Model:
         """Take in the ids of this step, after ``interval``."""
         for k, (held, level, right) in enumerate(zip(self.held, self.levels, self.right)):
             self.misses_hits[k] += np.bincount(level + 16 * right, minlength=32)
-            weaker = np.where(level > 0, held - level + (level >> 1), ids << 4)
+            weaker = np.where(level > 0, held - (level + 1 >> 1), ids << 4)
             self.guesses[k][self.places[k]] = np.where(right, held + (level < 15), weaker)
         np.add.at(self.counts, ids, 1)
         self.before[:len(ids)], self.last[:len(ids)] = self.last[:len(ids)], ids
@@ -207,7 +209,7 @@ class WordTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: defaultdict[str, int] = defaultdict(count().__next__)  # numbers the pieces as they come
         self.tokens = Runs(np.zeros(0, np.int64), np.zeros(0, np.int64))
 
     def pieces(self, text: str) -> list[str]:
@@ -221,23 +223,23 @@ class WordTokens:
         return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def ask(self, piece: str) -> list[int]:
-        if any(x in piece for x in self.special):
-            return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        spelled = piece if piece.isascii() and piece.isalnum() else "".join(map(self.letters.__getitem__, piece.encode()))
-        return [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        if not (piece.isascii() and piece.isalnum()):
+            if any(x in piece for x in self.special):
+                return self.tokenizer.encode(piece, add_special_tokens=False).ids
+            piece = "".join(map(self.letters.__getitem__, piece.encode()))
+        return [token.id for token in self.tokenizer.model.tokenize(piece)]
 
     def encode(self, texts: list[str]) -> Runs:
         """Ids of every text."""
-        pieces = [self.pieces(t) for t in texts]
         if len(self.known) > self.remembered:
             self.forget()
-        if new := list(set().union(*pieces).difference(self.known)):
-            found = list(map(self.ask, new))
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.tokens += Runs(np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), sizes)
+        before, pieces = len(self.known), [self.pieces(t) for t in texts]
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
         which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64, counts.sum())
+        new = list(islice(reversed(self.known), len(self.known) - before))
+        found = list(map(self.ask, reversed(new)))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.tokens += Runs(np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), sizes)
         return self.tokens.take(which).joined(counts)
 
 
