@@ -1,7 +1,9 @@
 import os
+import random
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from tablework.llm import bpe, token_files
@@ -28,6 +30,35 @@ def test_byte_bpe_equals_the_library_and_decodes(spark):
         assert r.decoded == (text or "")
 
 
+def test_word_tokens_equal_the_library():
+    saved = _read("word_bpe_49k.json")
+    library, pick = Tokenizer.from_str(saved), random.Random(3)
+    latin = [chr(c) for c in range(0x250)]
+    odd = latin + list("ΣσςΟ日本🙂ᄀ가\u0301\u0308\u2003\u212b") + ["<|endoftext|>", "'s", "'LL"]
+    texts = ["".join(latin), *(f"a{c}b {c}" for c in latin), "ΟΔΟΣ ΟΔΟΣ"]
+    texts += ["".join(pick.choices(odd if n % 2 else latin, k=pick.randint(0, 60))) for n in range(1000)]
+    encoder = token_files.WordTokens(saved, remembered=500)
+    for at in range(0, len(texts), 100):
+        found = encoder.encode(texts[at:at + 100])
+        for text, start, size in zip(texts[at:at + 100], found.starts, found.sizes, strict=True):
+            assert found.flat[start:start + size].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 60_000])
+@pytest.mark.parametrize("vocabulary", [1, 50, 49_408])
+def test_blocks_give_back_their_ids(n, vocabulary):
+    draw = np.random.default_rng(n)
+    for ids in (draw.integers(0, vocabulary, n), np.zeros(n, np.int64), draw.zipf(1.2, n) % vocabulary):
+        assert (token_files.decode_block(token_files.encode_block(ids, vocabulary)) == ids).all()
+
+
+def test_a_damaged_block_is_noticed():
+    data = bytearray(token_files.encode_block(np.arange(5000) % 77, 100))
+    data[-9] ^= 5
+    with pytest.raises(ValueError, match="damaged"):
+        token_files.decode_block(bytes(data))
+
+
 def test_token_files_hold_all_documents_in_order(spark, scratch_dir):
     saved, path = _read("word_bpe_49k.json"), os.path.join(scratch_dir, "ids")
     docs = spark.createDataFrame([(50 - n, t) for n, t in enumerate(TEXTS)] + [(None, "unnamed")], "doc_id long, text string")
