@@ -65,10 +65,15 @@ def content_id(rows: DataFrame) -> str:
 
 
 def _unseen(rows: DataFrame, table: DataFrame | None, load_id: str) -> DataFrame:
-    """``rows`` without those that other loads have put into ``table``."""
+    """``rows`` without those that other loads have put into ``table``.
+
+    Only the part of ``table`` from the time span of ``rows`` is read and shuffled.
+    """
     if table is None:
         return rows
-    earlier = table.where(F.col("load_id") != F.lit(load_id)).select(*rows.columns)
+    span = rows.agg(F.min("rated_at"), F.max("rated_at")).first()
+    near = F.col("rated_at").isNull() | F.col("rated_at").between(*span)
+    earlier = table.where((F.col("load_id") != F.lit(load_id)) & near).select(*rows.columns)
     return rows.join(earlier, [rows[c].eqNullSafe(earlier[c]) for c in rows.columns], "left_anti")
 
 

@@ -11,6 +11,7 @@ distinct scores.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from tablework.operators.running import running_sums
 from tablework.operators.sampling import hash_split
 from tablework.plans.stats import MEASURES, complete_measures
-from tablework.session import work_path
+from tablework.session import checkpointed, work_path
 from tablework.sources.tables import read_table
 
 SEED = 42
@@ -60,7 +61,7 @@ def prob_of_one(col: str = "probability"):
 # ------------------------------------------------------------------- text
 
 
-def text_pipeline() -> Pipeline:
+def text_pipeline(regularisation: float = 0.01) -> Pipeline:
     """Tokenize, hash terms into 262,144 buckets, then logistic regression.
 
     The regression penalises the raw term counts (no per-feature
@@ -72,7 +73,7 @@ def text_pipeline() -> Pipeline:
         stages=[
             Tokenizer(inputCol="text", outputCol="tokens"),
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=262_144),
-            LogisticRegression(maxIter=10, regParam=0.01, standardization=False),
+            LogisticRegression(maxIter=10, regParam=regularisation, standardization=False),
         ]
     )
 
@@ -102,13 +103,43 @@ def text_model_roundtrip(reviews: DataFrame, folder: str) -> tuple[DataFrame, Da
     train, test = _text_split(reviews)
     pipeline = text_pipeline()
     model = pipeline.fit(train)
-    pipeline.write().overwrite().save(f"{folder}/pipeline")
-    model.write().overwrite().save(f"{folder}/model")
+    pipeline.write().save(f"{folder}/pipeline")
+    model.write().save(f"{folder}/model")
     Pipeline.load(f"{folder}/pipeline")
     reloaded = PipelineModel.load(f"{folder}/model")
     return _score_text(reloaded, test).drop("label"), _score_text(model, test).drop("label")
 
 
+def choose_regularisation(
+    reviews: DataFrame, folder: str, candidates: Sequence[float] = (0.01, 0.1, 0.3), folds: int = 5,
+) -> DataFrame:
+    """Cross-validate the text classifier's regularisation and save the best model in ``folder``.
+
+    Every review with text is predicted once per candidate, by a model that was
+    trained on the other folds.  Of equally accurate candidates the larger is
+    chosen; its model is then trained on all reviews with text.
+    """
+    spark = reviews.sparkSession
+    kept = reviews.where(F.col("text").isNotNull()).select(
+        "text", "label", F.pmod(F.coalesce("review_id", F.lit(0)), F.lit(folds)).alias("fold"))
+    # splitting and hashing learn nothing from the data, so all models share their result
+    *steps, _ = text_pipeline().getStages()
+    rows = checkpointed(PipelineModel(steps).transform(kept).select("label", "fold", "features"))
+    scored = []
+    for value in candidates:
+        learner = text_pipeline(value).getStages()[-1]
+        for fold in range(folds):
+            model = without_summary(spark, learner.fit(rows.where(F.col("fold") != fold)))
+            right = F.when(prob_of_one() > 0.5, 1.0).otherwise(0.0) == F.col("label")
+            scored.append(model.transform(rows.where(F.col("fold") == fold)).select(
+                F.lit(float(value)).alias("regularisation"), right.cast("double").alias("right")))
+    found = reduce(DataFrame.unionByName, scored).groupBy("regularisation").agg(F.count("right"), F.avg("right")).collect()
+    best = max(found, key=lambda r: (r[2], r[0]))
+    text_pipeline(best[0]).fit(kept).write().save(folder)
+    return spark.createDataFrame(
+        [(*r, r == best) for r in sorted(found)], "regularisation double, n bigint, accuracy double, chosen boolean")
+
+
 # ------------------------------------------------------------- regression
 
 
@@ -364,6 +395,10 @@ def text_model_roundtrip_job(spark: SparkSession, base_dir: str, folder: str | N
     return text_model_roundtrip(read_table(spark, base_dir, "reviews"), folder or work_path(spark, "text-model"))[0]
 
 
+def text_model_selection_job(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    return choose_regularisation(read_table(spark, base_dir, "reviews"), folder or work_path(spark, "chosen-text-model"))
+
+
 def linear_regression_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return linear_regression_fit(read_table(spark, base_dir, "points"))
 

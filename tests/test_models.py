@@ -44,6 +44,17 @@ def test_text_model_roundtrip(spark, sf0001, scratch_dir):
     assert all(abs(a[k].probability - b[k].probability) < 1e-12 and a[k].prediction == b[k].prediction for k in a)
 
 
+def test_choose_regularisation(spark, sf0001, scratch_dir):
+    reviews = spark.read.parquet(f"{sf0001}/reviews.parquet")
+    rows = md.choose_regularisation(reviews, scratch_dir + "/chosen", candidates=(0.01, 0.3)).collect()
+    n = reviews.where("text IS NOT NULL").count()
+    assert [(r.regularisation, r.n) for r in rows] == [(0.01, n), (0.3, n)]
+    best = max(rows, key=lambda r: (r.accuracy, r.regularisation))
+    assert [r.chosen for r in rows] == [r == best for r in rows]
+    assert best.accuracy >= _majority(reviews.where("text IS NOT NULL"), "label") - 1.5 / n**0.5
+    assert md.PipelineModel.load(scratch_dir + "/chosen").stages[-1].getRegParam() == best.regularisation
+
+
 def test_linear_regression(spark, sf001):
     points = spark.read.parquet(f"{sf001}/points.parquet")
     out = {r.split: r for r in md.linear_regression_fit(points).collect()}
