@@ -124,7 +124,10 @@ class Rewritten:
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
-    """Kind, start, end and whether it was disguised, of all personal data in ``text``, by kind and start."""
+    """Kind, start, end and whether it was disguised, of all personal data in ``text``, by kind and start.
+
+    Part of a disguised identifier can be one in plain sight: then both are reported.
+    """
     base = plain_spans(text)
     found = [(kind, *span, False) for kind in KINDS for span in base[kind]]
     rewritten = Rewritten(text)
@@ -133,7 +136,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
             for start, end in spans:
                 a, b = rewritten.source(start, end)
                 hidden = text[a:b] != rewritten.text[start:end]
-                if hidden and not any(a < y and x < b for x, y in base[kind]):
+                if hidden and not any(x <= a and b <= y for x, y in base[kind]):
                     found.append((kind, a, b, True))
         found.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
     return found

@@ -158,6 +158,8 @@ def test_rounding_keeps_sums_and_expectations():
     ("x jane [at] example (dot) org.", "jane [at] example (dot) org"),
     ("plus four nine one five one two three four five six seven eight", "plus four nine one five one two three four five six seven eight"),
     ("jаne@exаmple.com", "jаne@exаmple.com"),
+    ("jаne@example.com", "jаne@example.com"), ("jane@example.cоm", "jane@example.cоm"),
+    ("jane dot doe@example.com", "jane dot doe@example.com"), ("jane@example.com, а", None),
     ("look at the dot there", None), ("", None),
 ])
 def test_disguises_are_found_at_their_source_place(text, found):
