@@ -47,11 +47,16 @@ _SPELLED_WORD = re.compile(rf"{_DIGIT}|plus|dot|point", re.I)
 _DOT = r"(?:\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+)"
 #: Ends of host names that tell a bare "at" of an address from one in a sentence.
 ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at|us|ca|au|jp|cn|in|br|ru"
-#: "[at]" anywhere between words; a bare "at" only before a host name with a disguised dot.
+#: Words before a bare "at" that say where something is: "more at example.com" is no address.
+PLACED = "look looks looked looking more available found hosted us me them online site website page".split()
+#: "[at]" anywhere between words; a bare "at" only before a host name.
 _SIGN = re.compile(
-    rf"(?<=[A-Za-z0-9])(?:(?P<at>\s*[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*|\s+at\s+(?=(?:[A-Za-z0-9-]+(?:{_DOT}|\.))+(?:{ENDINGS})\b))|{_DOT})(?=[A-Za-z0-9])",
+    rf"(?<=[A-Za-z0-9])(?:(?P<at>\s*[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*|"
+    + "".join(rf"(?<!(?<![A-Za-z0-9._%+-]){word})" for word in PLACED)
+    + rf"\s+at\s+(?!www\.)(?=(?:[A-Za-z0-9-]+(?:{_DOT}|\.))+(?:{ENDINGS})\b))|{_DOT})(?=[A-Za-z0-9])",
     re.I)
-_SIGN_HINT = re.compile(r"dot|[(\[{<]\s*(?:at|@|\.)", re.I)
+#: Every text with a ``_SIGN`` has one of these, which are faster to look for.
+_SIGN_HINT = re.compile(r"dot|[(\[{<]\s*(?:at|@|\.)|\sat\s+[a-z0-9-]+\.", re.I)
 
 Span = tuple[int, int]
 

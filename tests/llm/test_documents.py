@@ -160,6 +160,7 @@ def test_rounding_keeps_sums_and_expectations():
     ("jаne@exаmple.com", "jаne@exаmple.com"),
     ("jаne@example.com", "jаne@example.com"), ("jane@example.cоm", "jane@example.cоm"),
     ("jane dot doe@example.com", "jane dot doe@example.com"), ("jane@example.com, а", None),
+    ("write to jane at example.com", "jane at example.com"), ("an anecdote: read more at example.com", None),
     ("look at the dot there", None), ("", None),
 ])
 def test_disguises_are_found_at_their_source_place(text, found):
