@@ -40,20 +40,25 @@ _PLAIN = str.maketrans(LOOKALIKES)
 
 DIGITS = {w: str(n) for n, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _DIGIT = "(?:" + "|".join(DIGITS) + ")"
-#: At least four spelled digits in a row, perhaps after "plus" and with "dot" between them.
-_SPELLED = re.compile(
-    rf"\b(?:plus[\x20,-]+)?{_DIGIT}(?:[\x20,-]+(?:(?:dot|point)[\x20,-]+)?{_DIGIT}){{3,}}\b", re.I)
-_SPELLED_WORD = re.compile(rf"{_DIGIT}|plus|dot|point", re.I)
+_NUMBER = rf"(?:{_DIGIT}|[0-9]++)"
+_NEXT = rf"(?:[\x20,.()-]+(?:(?:dot|point)[\x20,-]+)?{_NUMBER})"
+#: Digits in a row, spelled or written, perhaps after "plus" and with "dot" between them.
+_SPELLED = re.compile(rf"\b(?:plus[\x20,-]+{_NUMBER}{_NEXT}*|{_NUMBER}{_NEXT}+)\b", re.I)
+_SPELLED_HINT = re.compile(rf"\b(?:{_DIGIT}|plus|point|dot)\b", re.I)
+_SPELLED_PART = re.compile(rf"(?P<word>{_DIGIT}|plus|(?P<dot>dot|point))|[0-9]+", re.I)
 _DOT = r"(?:\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+)"
-#: Ends of host names that tell a bare "at" of an address from one in a sentence.
-ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at|us|ca|au|jp|cn|in|br|ru"
+_LABEL = "[A-Za-z0-9-]++"
+#: Ends of host names in plain sight that tell a bare "at" of an address from one in a sentence.
+ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at|us|ca|au|jp|cn|in|br|ru|dev|ai|app|pl|se"
 #: Words before a bare "at" that say where something is: "more at example.com" is no address.
 PLACED = "look looks looked looking more available found hosted us me them online site website page".split()
-#: "[at]" anywhere between words; a bare "at" only before a host name.
+#: "[at]" anywhere between words; a bare "at" only before a host name, which has a disguised dot or a known ending.
 _SIGN = re.compile(
     rf"(?<=[A-Za-z0-9])(?:(?P<at>\s*[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*|"
     + "".join(rf"(?<!(?<![A-Za-z0-9._%+-]){word})" for word in PLACED)
-    + rf"\s+at\s+(?!www\.)(?=(?:[A-Za-z0-9-]+(?:{_DOT}|\.))+(?:{ENDINGS})\b))|{_DOT})(?=[A-Za-z0-9])",
+    + rf"\s+at\s+(?!www\.|(?:the|an?|this|that|each|every)\s)"
+    rf"(?=(?:{_LABEL}(?:{_DOT}|\.))*?{_LABEL}(?:{_DOT}[A-Za-z]{{2,}}|\.(?:{ENDINGS}))\b)"
+    rf"(?=(?P<host>{_LABEL}(?:(?:{_DOT}|\.){_LABEL})++)(?![\w%+@])))|{_DOT})(?=[A-Za-z0-9])",
     re.I)
 #: Every text with a ``_SIGN`` has one of these, which are faster to look for.
 _SIGN_HINT = re.compile(r"dot|[(\[{<]\s*(?:at|@|\.)|\sat\s+[a-z0-9-]+\.", re.I)
@@ -93,22 +98,48 @@ def plain_spans(text: str) -> dict[str, list[Span]]:
     }
 
 
+def _numbers(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits that write spelled digits as digits, and close the gaps between those of one number."""
+    for run in _SPELLED.finditer(text):
+        parts = list(_SPELLED_PART.finditer(text, *run.span()))
+        if not any(p["word"] for p in parts):
+            continue
+        dotted = any(p["dot"] for p in parts)
+        for part, after in zip(parts, [*parts[1:], None]):
+            if part["word"]:
+                word = part[0].lower()
+                yield *part.span(), {"plus": "+", "dot": ".", "point": "."}.get(word) or DIGITS[word]
+            if after and (part["word"] or after["word"]) and not text[part.end():after.start()].strip(" ,-"):
+                # a written number keeps its distance, unless dots join the parts
+                joined = dotted or (part["word"] and after["word"]) or part[0].lower() == "plus"
+                yield part.end(), after.start(), "" if joined else " "
+
+
+def _signs(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits that write "at" and "dot" as signs, last first."""
+    taken = -1
+    for m in reversed(list(_SIGN.finditer(text))):
+        # what looks like the host of a bare "at" is a name if the next sign is an "at", too
+        if m["host"] and (m.end("host") == taken or text[m.end("host"):m.end("host") + 1] == "@"):
+            continue
+        if m["at"]:
+            taken = m.start()
+        yield m.start(), m.end(), "@" if m["at"] else "."
+
+
 class Rewritten:
     """A text without disguises, which knows the source place of each of its signs."""
 
     def __init__(self, text: str):
         plain = text if text.isascii() or not _LOOKALIKE.search(text) else text.translate(_PLAIN)
-        edits = [(w.start(), w.end(), {"plus": "+", "dot": ".", "point": "."}.get(w[0].lower()) or DIGITS[w[0].lower()])
-                 for m in _SPELLED.finditer(plain) for w in _SPELLED_WORD.finditer(plain, *m.span())]
-        glue = [(a[1], b[0], "") for a, b in zip(edits, edits[1:]) if not plain[a[1]:b[0]].strip(" ,-")]
+        edits = list(_numbers(plain)) if _SPELLED_HINT.search(plain) else []
         if _SIGN_HINT.search(plain):
-            taken = {start for start, _, _ in edits + glue}
-            edits += [(m.start(), m.end(), "@" if m["at"] else ".") for m in _SIGN.finditer(plain)
-                      if not any(start in taken for start in range(m.start(), m.end()))]
+            taken = {start for start, _, _ in edits}
+            edits += [(start, end, sign) for start, end, sign in _signs(plain) if taken.isdisjoint(range(start, end))]
         self.changed = plain is not text or bool(edits)
         # parts of the new text: where each begins, and the source span it stands for
         self.starts, self.sources, parts, at, size = [], [], [], 0, 0
-        for start, end, new in [*sorted(edits + glue), (len(plain), len(plain), "")]:
+        for start, end, new in [*sorted(edits), (len(plain), len(plain), "")]:
             for source, piece in (((at, start), plain[at:start]), ((start, end), new)):
                 if piece:
                     self.starts.append(size)

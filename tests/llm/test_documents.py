@@ -161,6 +161,10 @@ def test_rounding_keeps_sums_and_expectations():
     ("jаne@example.com", "jаne@example.com"), ("jane@example.cоm", "jane@example.cоm"),
     ("jane dot doe@example.com", "jane dot doe@example.com"), ("jane@example.com, а", None),
     ("write to jane at example.com", "jane at example.com"), ("an anecdote: read more at example.com", None),
+    ("call +1 415 five five five 0123 now", "+1 415 five five five 0123"), ("10 dot 0 dot zero dot 1", "10 dot 0 dot zero dot 1"),
+    ("10.0.0.1 one of two", None), ("jane at example dot dev", "jane at example dot dev"),
+    ("me at jane dot doe at example dot pl", "jane dot doe at example dot pl"),
+    ("write at jane dot doe@example.com", "jane dot doe@example.com"),
     ("look at the dot there", None), ("", None),
 ])
 def test_disguises_are_found_at_their_source_place(text, found):
