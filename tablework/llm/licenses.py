@@ -8,6 +8,8 @@ order.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +63,16 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-name"]),
 ]
 
-#: A sentence ends at a stop before white space, or at an empty line.
-SENTENCE_END = r"(?<=[.!?])[\x20\x09-\x0D]+|\n[\x20\x09\x0D]*\n"
+#: A sentence ends at a stop before white space, or at a line without letters or digits, such as a bare comment mark.
+SENTENCE_END = r"(?<=[.!?])[\x20\x09-\x0D]+|\n[^\p{L}\p{N}\n]*+\n"
+
+
+def sentence_cut(sentences: list[tuple[str, str]]) -> str:
+    """Pattern of the ends of sentences; a line that opens like a known sentence also ends what is before it."""
+    openings = {tuple(re.findall(r"[^\W_]+", wording.lower())[:3]) for _, wording in sentences}
+    gap = r"[^\p{L}\p{N}]++"
+    known = "|".join(gap.join(opening) for opening in sorted(openings) if opening)
+    return rf"(?i){SENTENCE_END}|\n(?=[^\p{{L}}\p{{N}}\n]*+(?:{known})(?![\p{{L}}\p{{N}}]))"
 
 
 def sentence_key(sentence: Column) -> Column:
@@ -85,7 +95,7 @@ def known_sentences(text: Column, sentences: list[tuple[str, str]]) -> Column:
             F.array(F.lit(None).cast("string")))
         return let(named(part), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(lines))
 
-    return F.array_compact(F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), names)))
+    return F.array_compact(F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), sentence_cut(sentences)), names)))
 
 
 def matched_rules(sentence_ids: Column, rules: list[tuple[str, list[str]]]) -> Column:

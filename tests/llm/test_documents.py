@@ -1,6 +1,7 @@
 """Operators over documents, against plain Python over small rows made up for the tests."""
 
 import random
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -89,6 +90,21 @@ def test_licences_need_their_sentences_in_order(spark):
     assert [r.licenses for r in own] == [[], [], ["AC"], [], [], []]
 
 
+@pytest.mark.parametrize("mark", [" *", "#", "//"])
+@pytest.mark.parametrize("between", [True, False])
+def test_licences_in_commented_headers(spark, mark, between):
+    wording = dict(reversed(licenses.SENTENCES))
+    notices = {"Apache-2.0": ["apache-grant"], "MIT": ["mit-grant", "", "mit-notice"], "GPL-3.0": ["gpl-grant", "", "gpl-no-warranty"]}
+    texts = []
+    for ids in notices.values():
+        lines = ["Copyright 2020 The Foo Authors", *[""] * between]  # made up
+        for name in ids:
+            lines += textwrap.wrap(wording[name], 60) if name else [""]
+        texts.append("\n".join(f"{mark} {line}".rstrip() for line in lines))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licenses for r in licenses.scan_licenses(docs).orderBy("row.doc_id").collect()] == [[name] for name in notices]
+
+
 def test_shared_lines_stay_in_the_first_document(docs, rows, none):
     holders = defaultdict(set)
     last = 1 << 62
