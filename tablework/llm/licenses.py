@@ -47,9 +47,45 @@ SENTENCES = [
     ("cc-by-nc-name", "Licensed under CC BY-NC 4.0."),
     ("cc-by-name", "Licensed under CC BY 4.0."),
     ("cc-by-sa-name", "Licensed under CC BY-SA 4.0."),
-]
+    ("bsd-endorse", "nor the names of its contributors may be used to endorse or promote products derived from this "
+                    "software without specific prior written permission."),
+    ("bsd-endorse", "nor the names of contributors may be used to endorse or promote products derived from this "
+                    "software without specific prior written permission."),
+    ("isc-grant", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                  "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                  "copies."),
+    ("isc-grant", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee "
+                  "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                  "copies."),
+    # the stop in "v. 2.0" ends the sentence
+    ("mpl-grant", "This Source Code Form is subject to the terms of the Mozilla Public License, v."),
+    ("unlicense-grant", "This is free and unencumbered software released into the public domain."),
+    ("cc0-grant", "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+                  "neighboring rights to this software to the public domain worldwide."),
+] + [
+    (name, f"This {work} is free software{sign} you can redistribute it and/or modify it under the terms of the GNU "
+           f"{kind}General Public License as published by the Free Software Foundation, either version {version} of the "
+           "License, or (at your option) any later version.")
+    for name, kind, version in (
+        ("gpl-grant", "", "3"), ("gpl2-grant", "", "2"), ("lgpl3-grant", "Lesser ", "3"), ("lgpl21-grant", "Lesser ", "2.1"),
+        ("agpl-grant", "Affero ", "3"))
+    for work, sign in (("program", ":"), ("library", ";"))
+] + [
+    ("gpl-no-warranty", "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+                        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."),
+] + [
+    (name, f"{opening} the {title}.")
+    for name, title in (
+        ("isc-name", "ISC License"), ("mpl-name", "Mozilla Public License 2.0"), ("mpl-name", "Mozilla Public License, version 2.0"),
+        ("gpl2-name", "GNU General Public License, version 2"), ("lgpl3-name", "GNU Lesser General Public License, version 3"),
+        ("lgpl21-name", "GNU Lesser General Public License, version 2.1"),
+        ("agpl-name", "GNU Affero General Public License, version 3"), ("unlicense-name", "Unlicense"),
+        ("bsd2-name", "BSD 2-Clause License"), ("bsd3-name", "BSD 3-Clause License"))
+    for opening in ("Licensed under", "Released under", "This work is licensed under", "This project is licensed under")
+] + [("cc0-name", "Licensed under CC0 1.0."), ("cc0-name", "Released under CC0 1.0.")]
 
 #: Licence and the sentence identifiers that its notice has, in this order; other text may stand between them.
+#: A notice that goes on as a longer rule says has that rule's licence only.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
     ("MIT", ["mit-name"]),
@@ -58,6 +94,25 @@ RULES = [
     ("GPL-3.0", ["gpl3-name"]),
     ("GPL-3.0", ["gpl-grant", "gpl-no-warranty"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-2-Clause", ["bsd2-name"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("BSD-3-Clause", ["bsd3-name"]),
+    ("GPL-2.0", ["gpl2-name"]),
+    ("GPL-2.0", ["gpl2-grant", "gpl-no-warranty"]),
+    ("LGPL-2.1", ["lgpl21-name"]),
+    ("LGPL-2.1", ["lgpl21-grant", "gpl-no-warranty"]),
+    ("LGPL-3.0", ["lgpl3-name"]),
+    ("LGPL-3.0", ["lgpl3-grant", "gpl-no-warranty"]),
+    ("AGPL-3.0", ["agpl-name"]),
+    ("AGPL-3.0", ["agpl-grant", "gpl-no-warranty"]),
+    ("ISC", ["isc-name"]),
+    ("ISC", ["isc-grant"]),
+    ("MPL-2.0", ["mpl-name"]),
+    ("MPL-2.0", ["mpl-grant"]),
+    ("Unlicense", ["unlicense-name"]),
+    ("Unlicense", ["unlicense-grant"]),
+    ("CC0-1.0", ["cc0-name"]),
+    ("CC0-1.0", ["cc0-grant"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-name"]),
     ("CC-BY-4.0", ["cc-by-name"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-name"]),
@@ -72,7 +127,9 @@ def sentence_cut(sentences: list[tuple[str, str]]) -> str:
     openings = {tuple(re.findall(r"[^\W_]+", wording.lower())[:3]) for _, wording in sentences}
     gap = r"[^\p{L}\p{N}]++"
     known = "|".join(gap.join(opening) for opening in sorted(openings) if opening)
-    return rf"(?i){SENTENCE_END}|\n(?=[^\p{{L}}\p{{N}}\n]*+(?:{known})(?![\p{{L}}\p{{N}}]))"
+    # the holder's name before these words differs from notice to notice
+    named = rf"(?<=[\p{{L}}\p{{N}}])[^\p{{L}}\p{{N}}]++(?=nor{gap}the{gap}names{gap}of)"
+    return rf"(?i){SENTENCE_END}|{named}|\n(?=[^\p{{L}}\p{{N}}\n]*+(?:{known})(?![\p{{L}}\p{{N}}]))"
 
 
 def sentence_key(sentence: Column) -> Column:
@@ -86,8 +143,8 @@ def known_sentences(text: Column, sentences: list[tuple[str, str]]) -> Column:
     A sentence that runs over several lines and isn't known as a whole is also
     tried line by line, so a notice after a line without a stop is found.
     """
-    catalogue = F.map_from_entries(F.array_distinct(F.array(*[
-        F.struct(sentence_key(F.lit(wording)), F.lit(name)) for name, wording in sentences])))
+    keys = {" ".join(re.findall(r"[^\W_]+", wording.lower())): name for name, wording in sentences}
+    catalogue = F.map_from_arrays(F.lit(list(keys)), F.lit(list(keys.values())))
     named = lambda part: F.try_element_at(catalogue, sentence_key(part))
 
     def names(part: Column) -> Column:
@@ -101,10 +158,16 @@ def known_sentences(text: Column, sentences: list[tuple[str, str]]) -> Column:
 def matched_rules(sentence_ids: Column, rules: list[tuple[str, list[str]]]) -> Column:
     """Sorted names of the rules whose identifiers all occur in ``sentence_ids`` in the rule's order."""
     def matches(needed: list[str]) -> Column:
-        wanted = F.array(*[F.lit(x) for x in needed])
-        return F.aggregate(
-            sentence_ids, F.lit(0), lambda found, x: F.when(F.get(wanted, found) == x, found + 1).otherwise(found),
-        ) == len(needed)
+        wanted, n = F.array(*[F.lit(x) for x in needed]), len(needed)
+        longer = [ids[n] for _, ids in rules if len(ids) > n and ids[:n] == needed]
+
+        def step(found: Column, x: Column) -> Column:
+            found_next = F.when(F.get(wanted, found) == x, found + 1)
+            if longer:  # the next notice's opening settles this one
+                found_next = found_next.when((found == n) & x.isin(longer), 0).when((found == n) & (x == needed[0]), n + 1)
+            return found_next.otherwise(found)
+
+        return F.aggregate(sentence_ids, F.lit(0), step) >= n
 
     found = F.array(*[F.when(matches(needed), F.lit(name)) for name, needed in rules])
     return F.when(F.size(sentence_ids) == 0, F.array().cast("array<string>")).otherwise(

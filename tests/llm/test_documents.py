@@ -105,6 +105,20 @@ def test_licences_in_commented_headers(spark, mark, between):
     assert [r.licenses for r in licenses.scan_licenses(docs).orderBy("row.doc_id").collect()] == [[name] for name in notices]
 
 
+def test_common_licences_and_the_longer_notice_first(spark):
+    wording = dict(licenses.SENTENCES)
+    two = "\n\n".join(wording[x] for x in ("bsd-grant", "bsd-source", "bsd-binary"))
+    three = two + "\n * Neither the name of Foo Inc. " + wording["bsd-endorse"]  # made up
+    cases = [(two, ["BSD-2-Clause"]), (three, ["BSD-3-Clause"]), (two + "\n\n" + three, ["BSD-2-Clause", "BSD-3-Clause"]),
+             (wording["isc-grant"], ["ISC"]), (wording["mpl-grant"] + " 2.0. If a copy", ["MPL-2.0"]),
+             ("Licensed under the GNU Affero General Public License, version 3.", ["AGPL-3.0"]),
+             (wording["gpl2-grant"] + "\n" + wording["gpl-no-warranty"], ["GPL-2.0"]),
+             (wording["lgpl21-grant"] + "\n" + wording["gpl-no-warranty"], ["LGPL-2.1"]),
+             (wording["unlicense-grant"], ["Unlicense"]), (wording["cc0-grant"], ["CC0-1.0"])]
+    docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(cases)], "doc_id long, text string")
+    assert [r.licenses for r in licenses.scan_licenses(docs).orderBy("row.doc_id").collect()] == [want for _, want in cases]
+
+
 def test_shared_lines_stay_in_the_first_document(docs, rows, none):
     holders = defaultdict(set)
     last = 1 << 62
