@@ -1,7 +1,7 @@
 """Merkle fingerprints of documents.
 
-A text is cut into sections (lines) and those into paragraphs (sentences), with
-no character lost.  Every paragraph, section and whole text gets a digest of
+A text is cut into sections (lines), those into paragraphs (sentences) and long
+paragraphs into passages of a few words, with no character lost.  Every paragraph, section and whole text gets a digest of
 what lies below it, so equal roots mean equal texts, and two trees are compared
 from the top: only sections whose digests differ can hold an edit.
 """
@@ -18,16 +18,42 @@ SECTION_CUT = r"(?<=\n)"
 PARAGRAPH_CUT = r"(?<=[.!?\n])(?![.!?\n])"
 
 
+#: Cuts before a word, after a sign of a script without spaces, and within words of over 32 letters.
+WORD_CUT = (r"(?<=[^\p{L}\p{M}\p{N}])(?=[\p{L}\p{N}])|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+            r"|(?<=[\p{L}\p{N}]{32})")
+
+
+def passages(paragraph: Column) -> Column:
+    """Parts of ``paragraph``, cut after each word whose hash is the least among the two words on either side.
+
+    A cut depends on these five words only, so an edit elsewhere leaves it in place.
+    """
+    def cut(units: Column) -> Column:
+        def least(h: Column) -> Column:
+            near = lambda x, i: (x <= F.get(h, i - 2)) & (x <= F.get(h, i - 1)) & (x <= F.get(h, i + 1)) & (x <= F.get(h, i + 2))
+            return F.array_compact(F.transform(h, lambda x, i: F.when(near(x, i), i + 1)))
+
+        def parts(ends: Column) -> Column:
+            start = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+            return F.transform(ends, lambda end, i: F.array_join(F.slice(units, start(i) + 1, end - start(i)), ""))
+
+        ends = let(F.transform(units, lambda u: F.xxhash64(u)), least)
+        return let(F.concat(ends, F.array(F.size(units))), parts)
+
+    return let(F.split(paragraph, WORD_CUT), lambda units: F.when(F.size(units) < 5, F.array(paragraph)).otherwise(cut(units)))
+
+
 def merkle_tree(text: Column) -> Column:
-    """Struct of ``root`` and ``sections``; each section has a ``digest`` and its paragraphs' short ``leaves``.
+    """Struct of ``root`` and ``sections``; each section has a ``digest`` and its passages' short ``leaves``.
 
-    NULL and empty text have the same tree: one section with one empty paragraph.
+    Blank passages count in the digests but have no leaf.  NULL and empty text have the same tree.
     """
     def section(part: Column) -> Column:
-        digests = F.transform(F.split(part, PARAGRAPH_CUT), lambda p: F.sha2(p, 256))
+        pieces = F.flatten(F.transform(F.split(part, PARAGRAPH_CUT), passages))
+        digests = F.transform(pieces, lambda p: F.struct(F.sha2(p, 256).alias("digest"), p.rlike(r"\S").alias("filled")))
         return let(digests, lambda d: F.struct(
-            F.sha2(F.array_join(d, ""), 256).alias("digest"),
-            F.transform(d, lambda x: F.substring(x, 1, 8)).alias("leaves"),
+            F.sha2(F.array_join(F.transform(d, lambda x: x["digest"]), ""), 256).alias("digest"),
+            F.transform(F.filter(d, lambda x: x["filled"]), lambda x: F.substring(x["digest"], 1, 8)).alias("leaves"),
         ))
 
     sections = F.transform(F.split(F.coalesce(text, F.lit("")), SECTION_CUT), section)
@@ -50,14 +76,14 @@ def _leaves(tree: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the larger tree's distinct paragraphs that both trees have; 1 for equal roots."""
+    """Share of the larger tree's distinct passages that both trees have; 1 for equal roots, 0 without any."""
     shared = let(_leaves(a), lambda x: let(_leaves(b), lambda y: (
-        F.size(F.array_intersect(x, y)) / F.greatest(F.size(x), F.size(y)))))
+        F.size(F.array_intersect(x, y)) / F.greatest(F.size(x), F.size(y), F.lit(1)))))
     return F.when(a["root"] == b["root"], F.lit(1.0)).otherwise(shared)
 
 
 def changed_sections(old: Column, new: Column) -> Column:
-    """Where the branches of ``new`` differ: section number and its paragraphs that ``old`` lacks.
+    """Where the branches of ``new`` differ: section number and its passages that ``old`` lacks.
 
     Sections whose digest occurs in ``old`` are unchanged and never opened.
     """
@@ -97,7 +123,9 @@ def with_next_document(docs: DataFrame, buckets: int | None = None) -> DataFrame
         (F.col("p.bucket") == F.col("f.bucket")) & F.col("p.doc_id").eqNullSafe(F.col("f.doc_id"))
         & (F.col("p.tie") == F.col("f.tie")))).select(
             F.col("f.before").alias("bucket"), "p.doc_id", "p.tie", "p.text", F.lit(True).alias("guest"))
-    ordered = placed.withColumn("guest", F.lit(False)).unionByName(heads).withColumn("tree", merkle_tree(F.col("text")))
+    # trees are made after the shuffle, which then moves texts only
+    ordered = placed.withColumn("guest", F.lit(False)).unionByName(heads).repartition("bucket").withColumn(
+        "tree", merkle_tree(F.col("text")))
     order = Window.partitionBy("bucket").orderBy("guest", F.col("doc_id").desc_nulls_last(), F.col("tie").desc())
     return ordered.withColumn("next", F.lead(F.struct("text", "tree")).over(order)).where("NOT guest").select(
         "doc_id", "text", "tree", "next")
