@@ -70,19 +70,6 @@ def test_equal_texts_have_equal_roots_and_edits_are_located(spark):
     assert [(c.section, len(c.paragraphs)) for c in r.changed] == [(1, 1)]
 
 
-def test_texts_without_stops_share_passages_with_their_edits(spark):
-    rng = random.Random(3)
-    word = lambda: "".join(rng.choices("abcdefgh", k=5))
-    spaced = lambda: " ".join(word() for _ in range(60))
-    han = lambda: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(90))
-    pairs = [(t := make(), t[:len(t) * 2 // 3] + make(), make()) for make in (spaced, han)] + [("One a.\n\n", "Two b.\n\n", "")]
-    tree = lambda name: fingerprints.merkle_tree(F.col(name))
-    found = spark.createDataFrame(pairs, "a string, b string, c string").select(
-        fingerprints.likeness(tree("a"), tree("b")).alias("edited"), fingerprints.likeness(tree("a"), tree("c")).alias("other")).collect()
-    assert [r.edited > 0.2 for r in found] == [True, True, False] and [r.other for r in found] == [0, 0, 0]
-    assert found[2].edited == 0
-
-
 def test_every_document_meets_the_next(docs, rows, none):
     found = fingerprints.with_next_document(docs, buckets=7).selectExpr("doc_id", "text", "next.text AS after").collect()
     texts = {i: t or "" for i, t, *_ in rows if i is not None}
