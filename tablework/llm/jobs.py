@@ -12,12 +12,14 @@ from tablework.llm import (
     fingerprints,
     licenses,
     line_dedup,
+    main_text,
     mixing,
     pii,
     quality,
     simhash,
     token_files,
     warc,
+    whitening,
 )
 from tablework.session import work_path
 from tablework.sources.tables import read_table
@@ -116,3 +118,15 @@ def token_files_job(spark: SparkSession, base_dir: str, tokenizer: str | None =
     token_files.write_token_files(read_table(spark, base_dir, "documents"), path, saved, end_id=2)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def page_main_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article's text of every page, without what surrounds it."""
+    found = main_text.extract_main_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_whitening_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first sixteen whitened coordinates of every embedding, and how exact they are."""
+    found = whitening.whiten(read_table(spark, base_dir, "embeddings"), components=16, carry=["vec_id"])
+    return found.select("row.vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
