@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.llm import (
+    alignment,
     bpe,
     fingerprints,
     licenses,
@@ -130,3 +131,14 @@ def embedding_whitening_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first sixteen whitened coordinates of every embedding, and how exact they are."""
     found = whitening.whiten(read_table(spark, base_dir, "embeddings"), components=16, carry=["vec_id"])
     return found.select("row.vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def tokenizer_alignment_job(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    with open(tokenizer_file("byte_bpe_50k.json", folder), encoding="utf-8") as file:
+        first = file.read()
+    with open(tokenizer_file("piece_bpe_32k.model", folder), "rb") as file:
+        second = file.read()
+    found = alignment.align_tokens(read_table(spark, base_dir, "documents"), first, second, carry=["doc_id"])
+    return found.select(F.col("row.doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best",
+                        "count_sum", "groups_sha256")
