@@ -66,19 +66,28 @@ def _field(head: Column, name: str) -> Column:
     return F.when(found != "", found)
 
 
+def _length(head: Column, most: Column | int) -> Column:
+    """The stated content length, at most ``most``; NULL unless it is a number from 0 on."""
+    stated = F.when(_field(head, "Content-Length").rlike("^[0-9]+[ \t]*$"), _field(head, "Content-Length"))
+    # more digits than a long has are certainly too many
+    return F.when(stated.isNotNull(), F.least(F.coalesce(stated.try_cast("long"), F.lit(most)), F.lit(most)))
+
+
 def reachable(links: DataFrame) -> DataFrame:
     """``file`` and ``at`` of the records on each file's chain from offset 0.
 
     ``links`` has ``file``, ``at`` and ``next`` (offsets) of all candidates.
     Every round doubles the length of the jumps and of the chain known so far.
+    The tables are as long as the archives have records, but compress so well
+    that the planner takes them for small; hence the hints.
     """
     now = stored(links.select("file", "at", F.col("next").alias("jump"), (F.col("at") == 0).alias("seen")), "warc-jumps")
     while now.where("seen AND jump IS NOT NULL").limit(1).count():
         a, b = now.alias("a"), now.alias("b")
         hit = now.where("seen").select("file", F.col("jump").alias("at"), F.lit(True).alias("hit")).alias("h")
         now = stored(
-            a.join(b, (F.col("a.file") == F.col("b.file")) & (F.col("a.jump") == F.col("b.at")), "left")
-            .join(hit, (F.col("a.file") == F.col("h.file")) & (F.col("a.at") == F.col("h.at")), "left")
+            a.join(b.hint("merge"), (F.col("a.file") == F.col("b.file")) & (F.col("a.jump") == F.col("b.at")), "left")
+            .join(hit.hint("merge"), (F.col("a.file") == F.col("h.file")) & (F.col("a.at") == F.col("h.at")), "left")
             .select("a.file", "a.at", F.col("b.jump").alias("jump"),
                     (F.col("a.seen") | F.coalesce("h.hit", F.lit(False))).alias("seen")), "warc-jumps")
     return now.where("seen").select("file", "at")
@@ -88,7 +97,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``file``, ``head`` (header lines) and binary ``block`` of every record below ``path``.
 
     Files are split at the magic and hence read in parallel.  A last record cut
-    short has what there is of its block.
+    short has what there is of its block.  Quoted headers in payloads may state
+    any length, or none that makes sense.
     """
     body = F.col("value").cast("binary")
     head = F.substring_index("value", _GAP, 1)
@@ -96,7 +106,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("path"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("seq"), F.octet_length("value").cast("long").alias("size"),
         F.octet_length(head).cast("long").alias("head_size"),
-        _field(head, "Content-Length").cast("long").alias("length"), body.alias("body")), "warc-pieces")
+        _length(head, F.col("_metadata.file_size")).alias("length"), body.alias("body")), "warc-pieces")
     # where each piece begins: its place in the split, after all earlier splits
     order = Window.partitionBy("file", "split").orderBy("seq")
     width = F.col("size") + len(MAGIC)
@@ -110,7 +120,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     placed = stored(placed.select("file", "seq", at.alias("at"), (at + len(MAGIC) + whole).alias("next"),
                                   (F.col("size") == whole).alias("whole")), "warc-places")
     true = reachable(placed.where("at >= 0 AND next IS NOT NULL").select("file", "at", "next"))
-    marked = placed.join(true.withColumn("true", F.lit(True)), ["file", "at"], "left")
+    marked = placed.join(true.withColumn("true", F.lit(True)).hint("merge"), ["file", "at"], "left")
     in_file = Window.partitionBy("file").orderBy("at")
     is_true = F.coalesce("true", F.lit(False))
     # pieces that aren't records belong to the record before them, as far as it reaches
@@ -123,7 +133,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     joined = parts.select("path", F.array_join(F.transform("parts", lambda x: x["text"]), MAGIC).cast("binary").alias("body"))
     records = pieces.join(others, "seq", "left_anti").select("path", "body").unionByName(joined)
     head = F.substring_index(F.col("body").cast("string"), _GAP, 1)
-    length = _field(F.col("head"), "Content-Length").cast("int")
+    length = _length(F.col("head"), (1 << 31) - 1).cast("int")
     return records.withColumn("head", head).select(F.col("path").alias("file"), "head", F.substring(
         F.col("body"), F.octet_length("head") + len(_GAP) + 1, length).alias("block"))
 
@@ -136,7 +146,7 @@ def page_records(records: DataFrame) -> DataFrame:
     held = _field(head, "WARC-Type") == "response"
     return records.select(
         page("WARC-Record-ID").alias("page_id"),
-        F.when(held, F.octet_length(payload)).otherwise(_field(reply, "Content-Length").cast("long")).cast("long").alias("payload_bytes"),
+        F.when(held, F.octet_length(payload)).otherwise(_length(reply, (1 << 63) - 1)).cast("long").alias("payload_bytes"),
         F.when(held, F.sha2(payload, 256)).otherwise(
             F.substring_index(_field(head, "WARC-Payload-Digest"), ":", -1)).alias("payload_digest"),
         _field(head, "WARC-Type").alias("record_type"), page("WARC-Refers-To").alias("refers_to"))

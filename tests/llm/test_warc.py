@@ -1,3 +1,5 @@
+import hashlib
+
 from tablework.llm import warc
 
 
@@ -17,11 +19,23 @@ def test_magic_in_payloads_revisits_and_odd_rows(spark, scratch_dir):
     assert len(found) == len(rows)
     for page_id, _, html in rows:
         assert found[page_id].payload_bytes == len((html or "").encode())
+        assert found[page_id].payload_digest == hashlib.sha256((html or "").encode()).hexdigest()
     assert (found[2].record_type, found[2].refers_to) == ("revisit", 1)
     assert found[2].payload_digest == found[1].payload_digest
     assert all(r.record_type == "response" and r.refers_to is None for n, r in found.items() if n != 2)
 
 
+def test_pages_that_quote_senseless_lengths(spark, scratch_dir):
+    # made-up payloads that look like records with lengths no reader can follow
+    lengths = ["lots", "1" * 20, "9223372036854775807", "-5", "", "3.5", "7 bytes", "99999999", "0"]
+    rows = [(n, "http://a", f"page {n} WARC/1.0\r\nContent-Length: {length}\r\n\r\nrest {'é' * n}") for n, length in enumerate(lengths)]
+    path = scratch_dir + "/archives"
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path)
+    found = {r.page_id: r for r in warc.page_records(warc.read_archives(spark, path)).collect()}
+    assert {n: (r.payload_bytes, r.payload_digest) for n, r in found.items()} == {
+        n: (len(html.encode()), hashlib.sha256(html.encode()).hexdigest()) for n, _, html in rows}
+
+
 def test_reading_in_small_splits_changes_nothing(spark, scratch_dir):
     path = scratch_dir + "/archives"
     pages = spark.range(300).selectExpr(
