@@ -48,6 +48,8 @@ _SPELLED_HINT = re.compile(rf"\b(?:{_DIGIT}|plus|point|dot)\b", re.I)
 _SPELLED_PART = re.compile(rf"(?P<word>{_DIGIT}|plus|(?P<dot>dot|point))|[0-9]+", re.I)
 _DOT = r"(?:\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+)"
 _LABEL = "[A-Za-z0-9-]++"
+#: Words after "dot" that begin a sentence's next part and end no host name.
+_NO_ENDING = "(?!(?:the|and|that|this|these|with|for|you|they|she|was|were|are|but|not|his|her|all|has|had|have|from|then|when|there)\\b)"
 #: Ends of host names in plain sight that tell a bare "at" of an address from one in a sentence.
 ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at|us|ca|au|jp|cn|in|br|ru|dev|ai|app|pl|se"
 #: Words before a bare "at" that say where something is: "more at example.com" is no address.
@@ -57,9 +59,14 @@ _SIGN = re.compile(
     rf"(?<=[A-Za-z0-9])(?:(?P<at>\s*[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*|"
     + "".join(rf"(?<!(?<![A-Za-z0-9._%+-]){word})" for word in PLACED)
     + rf"\s+at\s+(?!www\.|(?:the|an?|this|that|each|every)\s)"
-    rf"(?=(?:{_LABEL}(?:{_DOT}|\.))*?{_LABEL}(?:{_DOT}[A-Za-z]{{2,}}|\.(?:{ENDINGS}))\b)"
+    rf"(?=(?:{_LABEL}(?:{_DOT}|\.))*?{_LABEL}(?:{_DOT}{_NO_ENDING}[A-Za-z]{{2,}}|\.(?:{ENDINGS}))\b)"
     rf"(?=(?P<host>{_LABEL}(?:(?:{_DOT}|\.){_LABEL})++)(?![\w%+@])))|{_DOT})(?=[A-Za-z0-9])",
     re.I)
+#: What tells that the word before a bare "at" and a host in plain sight is a mailbox and not part of a sentence:
+#: a sign in it that words don't have, a disguised dot before it, or talk of mail shortly before.
+_MAILBOX = re.compile(
+    r"(?<![A-Za-z0-9._%+-])(?=[A-Za-z]*[0-9._%+-])[A-Za-z0-9._%+-]+$|\bdot\s+[A-Za-z0-9._%+-]+$"
+    r"|(?:mail|contact|write|reach|address|send)\b[^\n]{0,30}$", re.I)
 #: Every text with a ``_SIGN`` has one of these, which are faster to look for.
 _SIGN_HINT = re.compile(r"dot|[(\[{<]\s*(?:at|@|\.)|\sat\s+[a-z0-9-]+\.", re.I)
 
@@ -92,7 +99,7 @@ def plain_spans(text: str) -> dict[str, list[Span]]:
     digits = lambda m: "".join(c for c in m[0] if "0" <= c <= "9")
     return {
         "email": list(_emails(text)),
-        "ip": [m.span() for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))],
+        "ip": [m.span() for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or "0") < 256 for p in m[0].split("."))],
         "card": [m.span() for m in CARD.finditer(text) if 13 <= len(d := digits(m)) <= 19 and _luhn(d)],
         "phone": [m.span() for m in PHONE.finditer(text) if 9 <= len(digits(m)) <= 15] if "+" in text else [],
     }
@@ -122,6 +129,9 @@ def _signs(text: str) -> Iterator[tuple[int, int, str]]:
         # what looks like the host of a bare "at" is a name if the next sign is an "at", too
         if m["host"] and (m.end("host") == taken or text[m.end("host"):m.end("host") + 1] == "@"):
             continue
+        bare = m["host"] and not re.search(_DOT, m["host"], re.I)
+        if bare and not _MAILBOX.search(text, max(0, m.start() - 80), m.start()):
+            continue
         if m["at"]:
             taken = m.start()
         yield m.start(), m.end(), "@" if m["at"] else "."
@@ -172,7 +182,9 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
             for start, end in spans:
                 a, b = rewritten.source(start, end)
                 hidden = text[a:b] != rewritten.text[start:end]
-                if hidden and not any(x <= a and b <= y for x, y in base[kind]):
+                # plain spans don't overlap, so only the last one that begins by then can hold this one
+                before = bisect_right(base[kind], a, key=lambda span: span[0])
+                if hidden and not (before and b <= base[kind][before - 1][1]):
                     found.append((kind, a, b, True))
         found.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
     return found

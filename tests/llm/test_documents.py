@@ -1,7 +1,9 @@
 """Operators over documents, against plain Python over small rows made up for the tests."""
 
 import random
+import re
 import textwrap
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -196,11 +198,47 @@ def test_rounding_keeps_sums_and_expectations():
     ("me at jane dot doe at example dot pl", "jane dot doe at example dot pl"),
     ("write at jane dot doe@example.com", "jane dot doe@example.com"),
     ("look at the dot there", None), ("", None),
+    ("sign up at example.com", None), ("prices start at example.com", None), ("They work at example.com", None),
+    ("arrive at noon dot the train", None), ("mail jane at example.com", "jane at example.com"),
+    ("ask jane_d at example.com", "jane_d at example.com"), ("0" * 5000 + ".1.1.1", None),
 ])
 def test_disguises_are_found_at_their_source_place(text, found):
     assert [text[a:b] for _, a, b, hidden in pii.find_spans(text) if hidden] == ([found] if found else [])
 
 
+def test_plain_spans_are_those_of_the_patterns():
+    def digits(found, least, most):
+        return least <= sum(c.isdigit() for c in found) <= most
+
+    def luhn(found):
+        values = [int(c) for c in found if c.isdigit()][::-1]
+        return sum(values[::2] + [sum(divmod(2 * v, 10)) for v in values[1::2]]) % 10 == 0
+
+    wanted = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda f: True),
+        "ip": (r"[0-9]+(?:\.[0-9]+){3}", lambda f: all(int(p) < 256 for p in f.split("."))),
+        "card": (r"[0-9](?:[\x20-]?[0-9])+", lambda f: digits(f, 13, 19) and luhn(f)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda f: digits(f, 9, 15)),
+    }
+    rng = random.Random(2)
+    parts = ["@", ".", "a", "b-c", "1", "25", "255", "4111 1111 1111 1111", "+1", "-", " ", "(", "é", "\n", "000", "example.com", "a@b.c"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 25)))
+        expected = {k: [m.span() for m in re.finditer(p, text) if good(m[0])] for k, (p, good) in wanted.items()}
+        assert pii.plain_spans(text) == expected, text
+
+
+def test_time_grows_with_the_number_of_addresses():
+    def seconds(n):
+        text = "jane dot doe@example.com, jane@example.org; " * n
+        start = time.perf_counter()
+        assert len(pii.find_spans(text)) == 3 * n
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert min(seconds(16000) for _ in range(3)) < 8 * min(seconds(4000) for _ in range(3))
+
+
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 20000])
 def test_range_coder_round_trip_and_checksum(n):
     ids = (np.random.default_rng(n).zipf(1.3, n) % 49408).astype("<u4")
