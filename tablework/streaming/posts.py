@@ -1,31 +1,21 @@
 """Social-post streams: a de-duplicated landing table and hashtag counts over
 sliding event-time windows, with checkpoints so a restart resumes exactly.
 
-De-duplication.  A redelivered post is an identical copy, so it carries the
-same ``ingested_at`` as the first delivery, and the stream is deduplicated on
-``(post_id, ingested_at)``.  No watermark ends this: a post may first arrive
-hours after others and still counts, once.
-
-Window counts.  Every post counts however late, so windows over
-``created_at`` never close for good.  Each micro-batch therefore
-
-1. counts its tags per (whole second, tag) and stores those partial counts
-   under its batch id, partitioned by hour (an overwrite of that batch's
-   folder, so a replayed batch replaces its own output);
-2. recomputes, from all stored partial counts, only the windows that contain
-   one of the batch's seconds, and stores them as a new version under the
-   batch id.
-
-The current result is, per window, the version of the latest batch that
-touched it.  Counting per second first keeps the window expansion
-(``window / slide`` windows per row) to one row per second and tag instead of
-one per post.
+De-duplication.  Posts are told apart by ``post_id`` alone: whatever else a
+redelivery changes, such as its ``ingested_at``, it adds nothing.  No watermark
+ends this: a post may first arrive hours after others and still counts, once.
+
+Window counts.  Every post counts however late, so windows over ``created_at``
+never close for good.  Keyed state holds the counts (see ``windows``), and each
+micro-batch returns just the windows that its posts changed.  They are stored
+under the batch id, so a replayed batch replaces its own output; a window's
+current rows are those of the latest batch that changed it.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.functions.text import hashtags
@@ -33,6 +23,8 @@ from tablework.operators.relational import top_k_per_group
 from tablework.session import work_path
 from tablework.sources.schemas import POSTS
 from tablework.sources.tables import table_path
+from tablework.streaming.windows import sliding_counts, state_on_disk
+
 
 def single_file_glob(path: str) -> str:
     """A glob that matches exactly one stored file (file streams watch directories or globs)."""
@@ -52,11 +44,10 @@ def read_posts_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 def unique_posts(stream: DataFrame) -> DataFrame:
     """Drop redelivered copies of posts, and no post for being late.
 
-    Without a watermark the state keeps two numbers for every post seen; for a
-    long stream let ``spark.sql.streaming.stateStore.providerClass`` name the
-    RocksDB provider, which holds them on disk.
+    Without a watermark the state keeps the id of every post seen; for a long
+    stream start the query within ``windows.state_on_disk``.
     """
-    return stream.dropDuplicates(["post_id", "ingested_at"])
+    return stream.dropDuplicates(["post_id"])
 
 
 def ingest_posts(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
@@ -76,113 +67,52 @@ def ingest_posts(stream: DataFrame, table: str, checkpoint: str, trigger: dict |
 # ----------------------------------------------------------- window counts
 
 
-def second_tag_counts(posts: DataFrame) -> DataFrame:
-    """``(second, hashtag, n)``: tag occurrences per whole second of ``created_at``."""
-    tagged = posts.select(
-        F.floor(F.unix_micros("created_at") / F.lit(1_000_000)).cast("long").alias("second"),
-        F.explode(hashtags("text")).alias("hashtag"),
-    )
-    return tagged.groupBy("second", "hashtag").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _floor_to(col: Column, step: int) -> Column:
-    return F.floor(col / F.lit(step)).cast("long") * F.lit(step)
-
-
-def window_starts(second: Column, window: int, slide: int) -> Column:
-    """Starts ``t`` (multiples of ``slide``) of every window ``[t, t + window)`` holding ``second``."""
-    return F.sequence(_floor_to(second - F.lit(window), slide) + F.lit(slide), _floor_to(second, slide), F.lit(slide))
-
-
-def window_counts(counts: DataFrame, window: int = 300, slide: int = 1, only: DataFrame | None = None) -> DataFrame:
-    """``(window_start, window_end, hashtag, n)`` from per-second counts.
-
-    With ``only`` (a table of ``start`` seconds) just those windows are built.
-    """
-    if window % slide:
-        raise ValueError("slide must divide window")
-    expanded = counts.select(F.explode(window_starts(F.col("second"), window, slide)).alias("start"), "hashtag", "n")
-    if only is not None:
-        expanded = expanded.join(only, "start", "left_semi")
-    summed = expanded.groupBy("start", "hashtag").agg(F.sum("n").alias("n"))
-    return summed.select(
-        F.timestamp_seconds("start").alias("window_start"),
-        F.timestamp_seconds(F.col("start") + F.lit(window)).alias("window_end"),
-        "hashtag",
-        F.col("n").cast("long").alias("n"),
-    )
-
-
-def rank_windows(counts: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent tags of each window, ties by tag in binary order."""
-    ranked = top_k_per_group(counts, ["window_start"], [F.desc("n"), F.asc("hashtag")], k)
-    return ranked.select("window_start", "window_end", "rank", "hashtag", "n")
-
-
-_PARTIALS = "second long, hashtag string, n long, hour long"
+def tag_seconds(posts: DataFrame) -> DataFrame:
+    """``second`` and ``item`` of every hashtag that occurs in a post."""
+    return posts.select(F.floor(F.unix_micros("created_at") / F.lit(1_000_000)).alias("second"),
+                        F.explode(hashtags("text")).alias("item"))
 
 
-class WindowCountsWriter:
-    """``foreachBatch`` handler keeping per-second partial counts and versioned window results."""
+class WindowTable:
+    """Stored windows: what each micro-batch changed, and the rows that hold now."""
 
-    def __init__(self, folder: str, window: int = 300, slide: int = 1, top: int | None = None):
-        self.folder = folder.rstrip("/")
-        self.window, self.slide, self.top = window, slide, top
+    _ROWS = "start long, share int, item string, n long, batch_id long"
 
-    @property
-    def partials(self) -> str:
-        return f"{self.folder}/second_counts"
-
-    @property
-    def versions(self) -> str:
-        return f"{self.folder}/windows"
+    def __init__(self, folder: str, window: int = 300, top: int | None = None):
+        self.path, self.window, self.top = f"{folder.rstrip('/')}/windows", window, top
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        mine = f"{self.partials}/batch_id={batch_id}"
-        counts = second_tag_counts(batch).withColumn("hour", F.floor(F.col("second") / F.lit(3600)).cast("long"))
-        counts.write.mode("overwrite").partitionBy("hour").parquet(mine)
-        fresh = spark.read.schema(_PARTIALS).parquet(mine)
-        bounds = fresh.agg(F.min("second").alias("lo"), F.max("second").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        touched = fresh.select(F.explode(window_starts(F.col("second"), self.window, self.slide)).alias("start")).distinct()
-        lo, hi = bounds["lo"] - self.window, bounds["hi"] + self.window
-        # The hour range prunes partition folders; the second range prunes row groups.
-        stored = spark.read.schema(_PARTIALS + ", batch_id long").parquet(self.partials).where(
-            F.col("hour").between(lo // 3600, hi // 3600) & F.col("second").between(lo, hi)
-        )
-        result = window_counts(stored.select("second", "hashtag", "n"), self.window, self.slide, touched)
-        if self.top:
-            result = rank_windows(result, self.top)
-        result.write.mode("overwrite").parquet(f"{self.versions}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """Each window's rows from the latest batch that recomputed it."""
+        """Every window's hashtags with their counts; with ``top``, that many of the most frequent, ranked."""
         try:
-            stored = spark.read.parquet(self.versions)
-        except AnalysisException:
-            cols = "window_start timestamp, window_end timestamp, hashtag string, n bigint"
-            if self.top:
-                cols = "window_start timestamp, window_end timestamp, rank int, hashtag string, n bigint"
-            return spark.createDataFrame([], cols)
-        latest = F.max("batch_id").over(Window.partitionBy("window_start"))
-        kept = stored.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
-        return kept.drop("batch_id", "_latest")
+            stored = spark.read.schema(self._ROWS).parquet(self.path)
+        except AnalysisException:  # no batch was stored yet
+            stored = spark.createDataFrame([], self._ROWS)
+        latest = F.max("batch_id").over(Window.partitionBy("start", "share"))
+        counts = stored.withColumn("latest", latest).where("batch_id = latest").select(
+            F.timestamp_seconds("start").alias("window_start"),
+            F.timestamp_seconds(F.col("start") + self.window).alias("window_end"), F.col("item").alias("hashtag"), "n")
+        if not self.top:
+            return counts
+        ranked = top_k_per_group(counts, ["window_start"], [F.desc("n"), F.asc("hashtag")], self.top)
+        return ranked.select("window_start", "window_end", "rank", "hashtag", "n")
 
 
 def run_window_counts(stream: DataFrame, folder: str, checkpoint: str, window: int = 300, slide: int = 1,
                       top: int | None = None, trigger: dict | None = None):
-    """Start the windowed hashtag counting stream; returns (query, writer)."""
-    writer = WindowCountsWriter(folder, window, slide, top)
-    query = (
-        unique_posts(stream)
-        .writeStream.foreachBatch(writer)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    return query, writer
+    """Start the windowed hashtag counting stream; returns the query and the table it keeps."""
+    table = WindowTable(folder, window, top)
+    changed = sliding_counts(tag_seconds(unique_posts(stream)), window, slide, top)
+    with state_on_disk(stream.sparkSession):
+        query = (
+            changed.writeStream.foreachBatch(table)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
+    return query, table
 
 
 # -------------------------------------------------------------------- jobs
@@ -199,17 +129,17 @@ def hashtag_window_counts_stream_job(spark: SparkSession, base_dir: str, folder:
                                      window: int = 300, slide: int = 1) -> DataFrame:
     folder = folder or work_path(spark, "hashtag-windows")
     stream = read_posts_stream(spark, table_path(base_dir, "posts"))
-    query, writer = run_window_counts(stream, f"{folder}/out", f"{folder}/checkpoint", window, slide)
+    query, table = run_window_counts(stream, f"{folder}/out", f"{folder}/checkpoint", window, slide)
     query.awaitTermination()
-    return writer.current(spark)
+    return table.current(spark)
 
 
 def trending_hashtags_stream_job(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or work_path(spark, "trending-hashtags")
     stream = read_posts_stream(spark, table_path(base_dir, "posts"))
-    query, writer = run_window_counts(stream, f"{folder}/out", f"{folder}/checkpoint", 300, 1, top=10)
+    query, table = run_window_counts(stream, f"{folder}/out", f"{folder}/checkpoint", 300, 1, top=10)
     query.awaitTermination()
-    return writer.current(spark)
+    return table.current(spark)
 
 
 _TAGS = """

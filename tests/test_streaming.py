@@ -79,7 +79,36 @@ def test_a_post_first_delivered_hours_late_is_kept_once(spark, scratch_dir):
     source, table, ck = (os.path.join(scratch_dir, x) for x in ("source", "table", "ck"))
     row = "{} AS post_id, 1L AS author_id, timestamp'2026-06-01 {}:00:00' AS created_at, " \
           "timestamp'2026-06-01 {}:00:00' AS ingested_at, 'en' AS lang, '#made_up' AS text"
-    for post, hour in ((1, 10), (2, "07"), (2, "07")):  # the last is delivered twice
-        spark.range(1).selectExpr(*row.format(f"{post}L", hour, hour).split(", ")).coalesce(1).write.mode("append").parquet(source)
+    # the second post is delivered three times, once with a later ingested_at
+    for post, hour, ingested in ((1, 10, 10), (2, "07", "07"), (2, "07", "07"), (2, "07", 11)):
+        spark.range(1).selectExpr(*row.format(f"{post}L", hour, ingested).split(", ")).coalesce(1).write.mode("append").parquet(source)
         ps.ingest_posts(ps.read_posts_stream(spark, source + "/"), table, ck).awaitTermination()
+        query, windows = ps.run_window_counts(ps.read_posts_stream(spark, source + "/"), scratch_dir, ck + "-windows", 2, 1)
+        query.awaitTermination()
     assert sorted(r.post_id for r in spark.read.parquet(table).collect()) == [1, 2]
+    assert [r.n for r in windows.current(spark).orderBy("window_start").collect()] == [1, 1, 1, 1]
+
+
+def test_late_posts_correct_stored_windows(spark, scratch_dir):
+    import random
+
+    # made-up tags at random seconds, delivered in random order over several batches
+    rng = random.Random(3)
+    rows = [(n, rng.randint(0, 50), rng.choice(["#a", "#b #b", "#c #a", "none", "#é"])) for n in range(120)]
+    for window, slide, top in ((6, 2, None), (10, 1, 2)):
+        folder = f"{scratch_dir}/{window}"
+        for part in range(2):
+            posts = spark.createDataFrame(rows[part::2], "post_id long, second int, text string").selectExpr(
+                "post_id", "1L AS author_id", "timestamp_millis(second * 1000L + 900) AS created_at",
+                "timestamp_seconds(99) AS ingested_at", "'en' AS lang", "text")
+            posts.coalesce(1).write.mode("append").parquet(f"{folder}/source")
+            query, table = ps.run_window_counts(
+                ps.read_posts_stream(spark, f"{folder}/source/"), f"{folder}/out", f"{folder}/ck", window, slide, top)
+            query.awaitTermination()
+        want = {}
+        for start in range(-window // slide * slide, 51, slide):
+            tags = [t for _, second, text in rows if start <= second < start + window for t in text.split() if t[0] == "#"]
+            ranked = sorted((-tags.count(t), t) for t in set(tags))
+            want |= {(start, t): -n for n, t in ranked[:top]}
+        found = table.current(spark).selectExpr("unix_seconds(window_start) AS start", "hashtag", "n").collect()
+        assert {(r.start, r.hashtag): r.n for r in found} == want and len(found) == len(want)
