@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Java's \W is ASCII-only: anything but ASCII letters, digits and underscore.
 NON_WORD_RUN = "[^A-Za-z0-9_]+"
+# Tried only where a run begins, and whole: a long run inside a text costs one look at each character.
+TRAILING_RUN = "(?<![^A-Za-z0-9_])[^A-Za-z0-9_]++$"
 
 
 def _col(c) -> Column:
@@ -38,7 +40,7 @@ def split_spaces(text) -> Column:
 def split_non_word(text) -> Column:
     """Split at runs of non-word characters with the JVM trailing-token rule."""
     text = _col(text)
-    stripped = F.regexp_replace(text, NON_WORD_RUN + "$", "")
+    stripped = F.regexp_replace(text, TRAILING_RUN, "")
     return (
         F.when(text == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
@@ -46,21 +48,6 @@ def split_non_word(text) -> Column:
     )
 
 
-def split_whitespace_lower(text) -> Column:
-    """Lower-case and split at every single white-space character.
-
-    Leading and inner empty tokens stay, trailing ones go; an empty text gives
-    one empty token.  This is the rule of ``pyspark.ml.feature.Tokenizer``.
-    """
-    lowered = F.lower(_col(text))
-    stripped = F.regexp_replace(lowered, "\\s+$", "")
-    return (
-        F.when(lowered == F.lit(""), F.array(F.lit("")))
-        .when(stripped == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, "\\s", -1))
-    )
-
-
 def hashtags(text) -> Column:
     """Space-split tokens that start with ``#``; case and punctuation kept.
 

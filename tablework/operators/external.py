@@ -1,7 +1,7 @@
-"""Hand rows to things outside Spark: per-row sinks, external commands and
-per-partition user functions with one-time setup.
+"""Hand rows to things outside Spark: external commands and per-partition user
+functions with one-time setup.
 
-All three run on the executors, one task per partition; nothing is collected
+Both run on the executors, one task per partition; nothing is collected
 to the driver.
 """
 
@@ -13,29 +13,10 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 
-def deliver_rows(df: DataFrame, action: Callable[[dict], None], record: str) -> DataFrame:
-    """Hand every row of ``df`` to ``action`` on the executors; returns the rows delivered.
-
-    Delivered rows are recorded as Parquet in the new folder ``record``, which
-    may be on any storage that Spark reaches.  Spark commits a task's record
-    only when the task succeeds, so each row is recorded once.  A retried task
-    hands its rows over again, so ``action`` should replace what it already has.
-    """
-    def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                action(row)
-            yield batch
-
-    df.mapInArrow(hand_over, df.schema).write.parquet(record)
-    return df.sparkSession.read.schema(df.schema).parquet(record)
-
-
 def pipe_lines(df: DataFrame, column: str, command: str | list[str] | None = None) -> DataFrame:
     """Stream each partition's ``column`` values through an external command.
 

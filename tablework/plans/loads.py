@@ -24,6 +24,9 @@ from tablework.session import checkpointed, work_path
 from tablework.sources.schemas import RATINGS
 from tablework.sources.tables import read_table
 
+# Declared, so that a load id in a folder's name is never read back as a number or a date.
+_LOADED = "user_id bigint, movie_id bigint, rating double, rated_at bigint, load_id string"
+_QUARANTINED = _LOADED.replace(", load_id", ", reason string, load_id")
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 VALID_RATINGS = [1.0, 2.0, 3.0, 4.0, 5.0]
 
@@ -92,15 +95,15 @@ def load_ratings(
     if log is None or log.where(F.col("load_id") == F.lit(load_id)).isEmpty():
         classified = checkpointed(classify_ratings(raw, movies))
         good = classified.where(F.col("reason").isNull()).select(*RATING_COLUMNS).distinct()
-        good = checkpointed(_unseen(good, _read_or_none(spark, loaded_path), load_id))
+        good = checkpointed(_unseen(good, _read_or_none(spark, loaded_path, _LOADED), load_id))
         bad = classified.where(F.col("reason").isNotNull())
-        bad = checkpointed(_unseen(bad, _read_or_none(spark, quarantine_path), load_id))
+        bad = checkpointed(_unseen(bad, _read_or_none(spark, quarantine_path, _QUARANTINED), load_id))
         good.write.mode("overwrite").parquet(f"{loaded_path}/load_id={load_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/load_id={load_id}")
         entry = spark.createDataFrame([(load_id, good.count(), bad.count())], "load_id string, loaded bigint, quarantined bigint")
         entry.write.mode("append").parquet(log_path)
-    loaded = spark.read.parquet(loaded_path).select(*RATING_COLUMNS)
-    quarantine = spark.read.parquet(quarantine_path)
+    loaded = spark.read.schema(_LOADED).parquet(loaded_path).select(*RATING_COLUMNS)
+    quarantine = spark.read.schema(_QUARANTINED).parquet(quarantine_path)
     return loaded, quarantine
 
 

@@ -50,7 +50,7 @@ def without_summary(spark: SparkSession, model):
     can't be sent to executors once the session observes metrics.
     """
     path = work_path(spark, "model")
-    model.write().save(path)
+    model.write().overwrite().save(path)
     return type(model).load(path)
 
 
@@ -103,8 +103,8 @@ def text_model_roundtrip(reviews: DataFrame, folder: str) -> tuple[DataFrame, Da
     train, test = _text_split(reviews)
     pipeline = text_pipeline()
     model = pipeline.fit(train)
-    pipeline.write().save(f"{folder}/pipeline")
-    model.write().save(f"{folder}/model")
+    pipeline.write().overwrite().save(f"{folder}/pipeline")
+    model.write().overwrite().save(f"{folder}/model")
     Pipeline.load(f"{folder}/pipeline")
     reloaded = PipelineModel.load(f"{folder}/model")
     return _score_text(reloaded, test).drop("label"), _score_text(model, test).drop("label")
@@ -135,7 +135,7 @@ def choose_regularisation(
                 F.lit(float(value)).alias("regularisation"), right.cast("double").alias("right")))
     found = reduce(DataFrame.unionByName, scored).groupBy("regularisation").agg(F.count("right"), F.avg("right")).collect()
     best = max(found, key=lambda r: (r[2], r[0]))
-    text_pipeline(best[0]).fit(kept).write().save(folder)
+    text_pipeline(best[0]).fit(kept).write().overwrite().save(folder)
     return spark.createDataFrame(
         [(*r, r == best) for r in sorted(found)], "regularisation double, n bigint, accuracy double, chosen boolean")
 

@@ -8,15 +8,12 @@ A reading is valid when its quality flag is NULL and its value is not the
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablework.operators.external import deliver_rows
 from tablework.operators.relational import argmax_by_key
-from tablework.session import work_path
+from tablework.operators.sinks import JsonFolder, Receiver, deliver
+from tablework.session import checkpointed, work_path
 from tablework.sources.tables import read_table
 
 MISSING_VALUE = -9999
@@ -108,19 +105,11 @@ def longest_dry_spells(readings: DataFrame) -> DataFrame:
         F.date_format("best.last", "yyyyMMdd").alias("last_day"), "best.days")
 
 
-def log_row(row: dict) -> None:
-    """Write one row to the log of the executor that holds it."""
-    logging.getLogger(__name__).info("%s", row)
-
-
-def station_report_sink(readings: DataFrame, action: Callable[[dict], None], record: str) -> DataFrame:
-    """Hand each station's maximum temperature to ``action`` on the executors.
-
-    Returns the rows delivered, recorded in folder ``record``; their number is
-    ``delivered_rows`` in the metadata of column ``station``.
-    """
-    delivered = deliver_rows(max_temperature_by_station(readings), action, record)
-    return delivered.withMetadata("station", {"delivered_rows": delivered.count()})
+def station_report_sink(readings: DataFrame, receiver: Receiver) -> int:
+    """Hand each station's maximum temperature to ``receiver`` from the workers; returns the number of stations."""
+    report = checkpointed(max_temperature_by_station(readings))
+    deliver(report, receiver)
+    return report.count()
 
 
 def min_temperature_by_station_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,11 +136,14 @@ def longest_dry_spells_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return longest_dry_spells(read_table(spark, base_dir, "readings"))
 
 
-def station_report_sink_job(
-    spark: SparkSession, base_dir: str, action: Callable[[dict], None] = log_row, record: str | None = None,
-) -> DataFrame:
-    return station_report_sink(
-        read_table(spark, base_dir, "readings"), action, record or work_path(spark, "station-report"))
+def station_report_sink_job(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Deliver the report to a folder and return what the folder shows.
+
+    The number of rows delivered is ``delivered_rows`` in the metadata of column ``station``.
+    """
+    receiver = JsonFolder(folder or work_path(spark, "station-report"))
+    delivered = station_report_sink(read_table(spark, base_dir, "readings"), receiver)
+    return receiver.read(spark, "station string, max_temp_f double").withMetadata("station", {"delivered_rows": delivered})
 
 
 _VALID = "qflag IS NULL AND value <> -9999"

@@ -21,6 +21,9 @@ CASES = [
     (m.rated_not_reviewed_job, m.RATED_NOT_REVIEWED_SQL, False),
     (m.movie_ratings_and_reviews_job, m.MOVIE_RATINGS_AND_REVIEWS_SQL, False),
     (m.sql_on_files_job, m.SQL_ON_FILES_SQL, False),
+    (m.movie_scorecard_job, m.MOVIE_SCORECARD_SQL, False),
+    (m.genre_trend_by_year_job, m.GENRE_TREND_BY_YEAR_SQL, False),
+    (m.rating_reports_job, m.RATING_REPORTS_SQL, False),
     (m.write_table_modes_job, m.WRITE_TABLE_MODES_SQL, False),
 ]
 

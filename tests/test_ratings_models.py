@@ -169,3 +169,17 @@ def test_global_positions_are_dense_and_ordered(spark):
     got = [(r.v, r.p) for r in out.orderBy("p").collect()]
     assert [p for _, p in got] == list(range(5000))
     assert [v for v, _ in got] == sorted(v for v, _ in got)
+
+
+def test_ties_for_the_last_place_go_to_lower_movie_ids(spark):
+    from tablework.plans import recommend
+
+    # made-up ratings: movies 1 to 30 have the same raters and values, so their predictions are equal
+    rows = [(user, movie, 4.0, 1) for user in range(1, 6) for movie in range(30, 0, -1)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
+    found = recommend.recommend_for_all_users(ratings, k=3, rank=2, max_iter=2).collect()
+    scores = {(r.user_id, r.rank): r.predicted for r in found}
+    assert len(found) == 15
+    for r in found:
+        if scores[r.user_id, 1] == scores[r.user_id, 3]:
+            assert r.movie_id == r.rank

@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from tests.oracle import assert_same_rows
 CASES = [
     (people.friends_by_age_job, people.FRIENDS_BY_AGE_SQL, True),
     (people.friends_by_first_name_job, people.FRIENDS_BY_FIRST_NAME_SQL, True),
+    (people.people_typed_records_job, people.PEOPLE_TYPED_RECORDS_SQL, False),
     (people.teenagers_sql_job, people.TEENAGERS_SQL, False),
     (people.people_under_21_job, people.PEOPLE_UNDER_21_SQL, False),
     (people.people_count_by_age_job, people.PEOPLE_COUNT_BY_AGE_SQL, False),
@@ -117,12 +120,46 @@ def test_udaf_gives_nan_for_group_without_values(spark):
 
 
 def test_station_sink_counts_deliveries(spark, sf0001, scratch_dir):
-    readings = spark.read.parquet(f"{sf0001}/readings.parquet")
-    received = spark.sparkContext.accumulator(0)
     # a folder named by a URL, as shared storage is
-    out = weather.station_report_sink(readings, lambda row: received.add(1), f"file://{os.path.join(scratch_dir, 'sink')}")
-    n = weather.max_temperature_by_station(readings).count()
-    assert received.value == n == out.count() == out.schema["station"].metadata["delivered_rows"]
+    out = weather.station_report_sink_job(spark, sf0001, f"file://{os.path.join(scratch_dir, 'sink')}")
+    assert out.count() == out.schema["station"].metadata["delivered_rows"] > 0
+    assert_same_rows(out, sf0001, weather.STATION_REPORT_SINK_SQL)
+
+
+FAILING = """
+import os, sys
+from pyspark.sql import SparkSession
+from tablework.operators import sinks
+
+class Breaking(sinks.JsonFolder):
+    # every task's first delivery breaks off at its third row; with ALWAYS set, every one does
+    def open(self):
+        delivery, send, rows = super().open(), sinks._JsonFile.send, []
+        from pyspark import TaskContext
+        first = TaskContext.get().attemptNumber() == 0
+        def breaking(row):
+            rows.append(row)
+            if len(rows) == 3 and (first or os.environ.get("ALWAYS")):
+                raise OSError("made to fail")
+            send(delivery, row)
+        delivery.send = breaking
+        return delivery
+
+spark = SparkSession.builder.master("local[2,3]").config("spark.ui.enabled", "false").getOrCreate()
+folder = Breaking(sys.argv[1])
+try:
+    sinks.deliver(spark.range(50, numPartitions=4), folder)
+except Exception:
+    print("failed")
+print(sorted(r.id for r in folder.read(spark, "id long").collect()))
+"""
+
+
+@pytest.mark.parametrize("always", [False, True])
+def test_failed_tasks_deliver_nothing_twice(scratch_dir, always):
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)} | ({"ALWAYS": "1"} if always else {})
+    done = subprocess.run([sys.executable, "-c", FAILING, scratch_dir + "/sink"], env=env, capture_output=True, text=True, timeout=120)
+    assert done.stdout.splitlines() == (["failed", "[]"] if always else [str(list(range(50)))]), done.stderr[-2000:]
 
 
 def test_blank_lines_can_be_read_from_the_job(spark, sf0001):
@@ -179,6 +216,18 @@ def test_split_spaces_matches_jvm_rule_on_random_lines(spark):
         assert words[i] == expected, (s, words[i], expected)
 
 
+def test_long_separator_runs_take_linear_time(spark):
+    import time
+
+    from tablework.functions.text import split_non_word
+
+    line = F.concat(F.repeat(F.lit("-"), 1_000_000), F.lit("x"), F.repeat(F.lit("- "), 500_000))
+    df = spark.range(1).select(split_non_word(F.concat(line, F.col("id").cast("string"), F.lit("!")).alias("line")).alias("words"))
+    start = time.perf_counter()
+    assert df.first().words == ["", "x", "0"]
+    assert time.perf_counter() - start < 10  # planning included; a quadratic rule takes hours
+
+
 def test_cogroup_keeps_keys_with_only_nulls(spark):
     from tablework.operators.relational import cogroup
 

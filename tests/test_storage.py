@@ -71,6 +71,10 @@ def test_load_is_idempotent_and_quarantines(spark, scratch_dir):
     assert reasons == ["bad_rating", "missing_rating", "unknown_movie"]
     loaded2, quarantine2 = loads.load_ratings(raw, mv, target, "b1")
     assert sorted(map(tuple, loaded2.collect())) == first and quarantine2.count() == 3
+    # ids that look like a number and a date next to ones that don't
+    for load_id in ("20250110", "20250110-b", "2025-01-10"):
+        again, _ = loads.load_ratings(raw, mv, target, load_id)
+        assert sorted(map(tuple, again.collect())) == first
     loaded3, quarantine3 = loads.load_ratings(raw, mv, target, "b2")
     assert sorted(map(tuple, loaded3.collect())) == first and quarantine3.count() == 3
 
