@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tablework.operators.sampling import positions
 from tablework.session import work_path
 
 
@@ -14,9 +18,50 @@ def partition_by(df: DataFrame, partitions: int, *keys: str | Column) -> DataFra
     return df.repartition(partitions, *keys)
 
 
-def partition_by_range(df: DataFrame, partitions: int, *keys: str | Column) -> DataFrame:
-    """Range-partition rows on ``keys`` (sampled bounds), keeping key order across partitions."""
-    return df.repartitionByRange(partitions, *keys)
+class RangeLayout:
+    """A table stored in parts by ranges of ``key``, with the least and greatest key of each part.
+
+    A later query for some keys then reads only the parts that can hold them.
+    """
+
+    def __init__(self, path: str, key: str):
+        self.path, self.key = path.rstrip("/"), key
+
+    def store(self, df: DataFrame, parts: int, then: Sequence[str] = ()) -> None:
+        """Write ``df`` in at most ``parts`` parts that differ by a row at most in size.
+
+        Rows are dealt by their place in the order of ``key`` and ``then``, so a
+        key with very many rows fills several neighbouring parts.
+        """
+        rows = df.count()
+        placed = positions(df, [F.col(c).asc_nulls_first() for c in (self.key, *then)], out="_place")
+        part = F.floor(F.col("_place") * parts / max(rows, 1)).cast("int").alias("part")
+        # tasks hold neighbouring rows, so each writes few parts
+        placed.select(*df.columns, part).write.partitionBy("part").parquet(f"{self.path}/rows")
+        stored = df.sparkSession.read.schema(self._schema(df.schema)).parquet(f"{self.path}/rows")
+        stored.groupBy("part").agg(F.min(self.key).alias("least"), F.max(self.key).alias("greatest"), F.count(F.lit(1)).alias("n")
+                                   ).coalesce(1).write.parquet(f"{self.path}/bounds")
+
+    @staticmethod
+    def _schema(schema: StructType) -> StructType:
+        return StructType([*schema.fields, StructField("part", IntegerType())])
+
+    def bounds(self, spark: SparkSession) -> DataFrame:
+        """``part``, its ``least`` and ``greatest`` key, and its ``n`` rows."""
+        return spark.read.parquet(f"{self.path}/bounds")
+
+    def read(self, spark: SparkSession, low=None, high=None, schema: StructType | None = None) -> DataFrame:
+        """All stored rows with their ``part``, or those with a key from ``low`` to ``high``.
+
+        Giving the rows' ``schema`` saves looking it up in a file.
+        """
+        reader = spark.read if schema is None else spark.read.schema(self._schema(schema))
+        rows = reader.parquet(f"{self.path}/rows")
+        if low is None and high is None:
+            return rows
+        reaches = lambda least, greatest: (F.lit(True) if low is None else greatest >= low) & (F.lit(True) if high is None else least <= high)
+        hit = [r.part for r in self.bounds(spark).where(reaches(F.col("least"), F.col("greatest"))).select("part").collect()]
+        return rows.where(F.col("part").isin(hit) & reaches(F.col(self.key), F.col(self.key)))
 
 
 def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:

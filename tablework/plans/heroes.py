@@ -24,6 +24,7 @@ from tablework.operators.layout import loop_join_side
 from tablework.operators.relational import top_k
 from tablework.session import checkpointed, work_path
 from tablework.sources.tables import read_table
+from tablework.sources.text_tables import read_adjacency, read_vertex_names
 
 UNNAMED = "Nobody"
 
@@ -41,6 +42,21 @@ def hero_edges(links: DataFrame) -> DataFrame:
     return links.select(F.col("hero_id").alias("src"), F.explode("co_heroes").alias("dst"))
 
 
+def named_edges(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Every edge with the names of both heroes; those without a name are called ``Nobody``."""
+    named = hero_names(names)
+    for end in ("src", "dst"):
+        one = named.select(F.col("hero_id").alias(end), F.col("name").alias(f"{end}_name"))
+        edges = edges.join(one, end, "left")
+    name = lambda end: F.coalesce(f"{end}_name", F.lit(UNNAMED)).alias(f"{end}_name")
+    return edges.select("src", name("src"), "dst", name("dst"))
+
+
+def load_graph_text(spark: SparkSession, names_path: str, links_path: str) -> DataFrame:
+    """The named co-appearance graph from its two raw text files."""
+    return named_edges(read_adjacency(spark, links_path), read_vertex_names(spark, names_path))
+
+
 def write_edges(edges: DataFrame, folder: str) -> DataFrame:
     """Store the edge table for reuse by the graph jobs and return it as read back."""
     edges.write.mode("overwrite").parquet(folder)

@@ -10,12 +10,14 @@ to one row per movie.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.functions.similarity import register_text_similarity
 from tablework.operators.relational import cogroup, sorted_values_with_repeats, top_k
-from tablework.session import work_path
+from tablework.session import checkpointed, work_path
 from tablework.sources.tables import read_table, table_path
+from tablework.sources.text_tables import read_item_titles
 
 
 # ---------------------------------------------------------------- core logic
@@ -54,6 +56,34 @@ def movie_titles(movies: DataFrame) -> DataFrame:
     )
 
 
+def load_titles_text(spark: SparkSession, path: str) -> DataFrame:
+    """One title per movie id from the catalogue's raw text.
+
+    The number of lines skipped is ``skipped_lines`` in the metadata of column ``title``.
+    """
+    seen = Observation("titles")
+    titles = checkpointed(movie_titles(read_item_titles(spark, path, seen)))
+    return titles.withMetadata("title", {"skipped_lines": seen.get["skipped"]})
+
+
+def title_search(movies: DataFrame, query: str = "silnt harbour", k: int = 10) -> DataFrame:
+    """The ``k`` catalogue titles most similar to a typed one, ties by lower movie_id.
+
+    The similarity is a user-defined function that SQL text calls by name.
+    """
+    spark = movies.sparkSession
+    function = register_text_similarity(spark)
+    found = spark.sql(
+        f"SELECT movie_id, title, {function}(:query, title) AS similarity FROM {{titles}}",
+        args={"query": query}, titles=movie_titles(movies))
+    best = top_k(found, [F.desc("similarity"), F.asc("movie_id")], k)
+    return best.select("rank", "movie_id", "title", "similarity")
+
+
+def title_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return title_search(read_table(spark, base_dir, "movies"))
+
+
 def popular_movies_named(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rating counts per movie id with the title, NULL when the id has none."""
     counts = movie_counts(ratings)

@@ -1,3 +1,6 @@
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +106,28 @@ def test_upsert_any_order_and_idempotent(spark, scratch_dir):
     loads.upsert_latest(b2, t2, "2", buckets=4)
     out = loads.upsert_latest(b1, t2, "1", buckets=4)
     assert sorted(map(tuple, out.collect())) == expected
+
+
+@pytest.mark.parametrize("which,parts", [("sf0001", 32), ("odd_dir", 7)])
+def test_range_layout_is_even_and_skips_files(spark, request, which, parts, scratch_dir):
+    ratings = spark.read.parquet(f"{request.getfixturevalue(which)}/ratings.parquet")
+    layout = storage.ratings_by_movie_ranges(ratings, scratch_dir + "/ranges", parts)
+    bounds = sorted(layout.bounds(spark).collect())
+    n = ratings.count()
+    assert len(bounds) == parts and sum(b.n for b in bounds) == n and max(b.n for b in bounds) <= n / parts + 1
+    assert all(a.greatest <= b.least for a, b in zip(bounds, bounds[1:]))
+    rows = lambda df: sorted(map(repr, df.select(*ratings.columns).collect()))
+    assert rows(layout.read(spark)) == rows(ratings)
+    for low, high in ((50, 50), (60, 200), (None, 10), (10**12, None)):
+        part = layout.read(spark, low, high)
+        wanted = ratings.where(f"movie_id >= {low if low is not None else 0} AND movie_id <= {high if high is not None else 2**62}")
+        assert rows(part) == rows(wanted)
+    # with all other parts damaged on purpose, the parts in range still answer
+    for b in bounds:
+        if not b.least <= 50 <= b.greatest:
+            for file in glob.glob(f"{scratch_dir}/ranges/rows/part={b.part}/*.parquet"):
+                os.remove(file.replace("part-", ".part-") + ".crc")
+                with open(file, "wb") as damaged:
+                    damaged.write(b"no Parquet")
+    spark.catalog.refreshByPath(scratch_dir + "/ranges/rows")
+    assert rows(layout.read(spark, 50, 50, ratings.schema)) == rows(ratings.where("movie_id = 50"))
