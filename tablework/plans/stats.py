@@ -15,6 +15,7 @@ from pyspark.ml.stat import ChiSquareTest, Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.operators.nearest import nearest_rows
 from tablework.sources.tables import read_table
 
 MEASURES = ["m1", "m2", "m3", "m4"]
@@ -90,6 +91,16 @@ def chi_square_test(samples: DataFrame, features=("category", "outcome"), label:
     return spark.createDataFrame(results, "feature string, statistic double, dof int, p_value double")
 
 
+def nearest_samples(samples: DataFrame, k: int = 5) -> DataFrame:
+    """For every sample with four finite measurements, the ``k`` others nearest to it."""
+    found = nearest_rows(samples, "sample_id", MEASURES, k)
+    return found.select(F.col("id").alias("sample_id"), "rank", F.col("other").alias("neighbour_id"), "distance")
+
+
+def nearest_samples_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nearest_samples(read_table(spark, base_dir, "samples"))
+
+
 def pearson_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return correlation_matrix(read_table(spark, base_dir, "samples"), "pearson")
 
@@ -154,3 +165,13 @@ SELECT c.category, l.label, coalesce(o.observed, 0) AS observed,
        power(coalesce(o.observed, 0) - c.vt * l.lt / n.n, 2) / (c.vt * l.lt / n.n) AS contribution
 FROM c CROSS JOIN l CROSS JOIN n LEFT JOIN o ON o.category = c.category AND o.label = l.label
 """
+
+NEAREST_SAMPLES_SQL = """
+WITH s AS (SELECT sample_id AS id, m1, m2, m3, m4 FROM samples
+           WHERE isfinite(m1) AND isfinite(m2) AND isfinite(m3) AND isfinite(m4)),
+     d AS (SELECT a.id AS sample_id, b.id AS neighbour_id,
+                  round(sqrt((a.m1 - b.m1) ** 2 + (a.m2 - b.m2) ** 2 + (a.m3 - b.m3) ** 2 + (a.m4 - b.m4) ** 2), 6) AS distance
+           FROM s a JOIN s b ON a.id <> b.id),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY sample_id ORDER BY distance, neighbour_id) AS INTEGER) AS rank FROM d)
+SELECT sample_id, rank, neighbour_id, distance FROM r WHERE rank <= 5
+"""
