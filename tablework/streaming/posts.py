@@ -23,6 +23,7 @@ from tablework.operators.relational import top_k_per_group
 from tablework.session import work_path
 from tablework.sources.schemas import POSTS
 from tablework.sources.tables import table_path
+from tablework.streaming.sessions import run_sessions
 from tablework.streaming.windows import sliding_counts, state_on_disk
 
 
@@ -142,6 +143,25 @@ def trending_hashtags_stream_job(spark: SparkSession, base_dir: str, folder: str
     return table.current(spark)
 
 
+def author_sessions_stream_job(spark: SparkSession, base_dir: str, folder: str | None = None, gap_seconds: float = 1800) -> DataFrame:
+    """Posting sessions of every author, from the stream of posts."""
+    folder = folder or work_path(spark, "author-sessions")
+    stream = unique_posts(read_posts_stream(spark, table_path(base_dir, "posts")))
+    events = stream.select(F.col("author_id").alias("key"), F.col("created_at").alias("at"))
+    query, table = run_sessions(events, f"{folder}/out", f"{folder}/checkpoint", gap_seconds)
+    query.awaitTermination()
+    return table.current(spark).withColumnsRenamed({"key": "author_id", "n": "n_posts"})
+
+
+AUTHOR_SESSIONS_SQL = """
+WITH p AS (SELECT DISTINCT post_id, author_id, created_at FROM posts),
+     b AS (SELECT *, coalesce(created_at - lag(created_at) OVER w >= INTERVAL 30 MINUTE, true) AS begins
+           FROM p WINDOW w AS (PARTITION BY author_id ORDER BY created_at)),
+     s AS (SELECT *, sum(begins::INT) OVER (PARTITION BY author_id ORDER BY created_at) AS session FROM b)
+SELECT author_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS n_posts
+FROM s GROUP BY author_id, session
+"""
+
 _TAGS = """
 WITH p AS (SELECT DISTINCT post_id, created_at, text FROM posts),
      t AS (SELECT CAST(floor(epoch_us(created_at) / 1000000) AS BIGINT) AS s, tok AS hashtag

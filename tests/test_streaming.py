@@ -112,3 +112,25 @@ def test_late_posts_correct_stored_windows(spark, scratch_dir):
             want |= {(start, t): -n for n, t in ranked[:top]}
         found = table.current(spark).selectExpr("unix_seconds(window_start) AS start", "hashtag", "n").collect()
         assert {(r.start, r.hashtag): r.n for r in found} == want and len(found) == len(want)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
+def test_author_sessions_match_sql(spark, request, which, scratch_dir):
+    base = request.getfixturevalue(which)
+    assert_same_rows(ps.author_sessions_stream_job(spark, base, folder=scratch_dir), base, ps.AUTHOR_SESSIONS_SQL)
+
+
+def test_late_events_lengthen_and_join_sessions(spark, scratch_dir):
+    from tablework.streaming.sessions import run_sessions
+
+    # made-up events of two authors, in the order of arrival; the gap is 10 seconds
+    for n, seconds in enumerate([[0, 30], [20, 45], [9, 12, 30]]):
+        rows = [(author, s) for author in (1, 2) for s in seconds]
+        events = spark.createDataFrame(rows, "key long, s int").selectExpr("key", "timestamp_seconds(s) AS at").coalesce(1)
+        events.write.mode("append").parquet(f"{scratch_dir}/source")
+        stream = spark.readStream.schema(events.schema).parquet(f"{scratch_dir}/source")
+        query, table = run_sessions(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck", 10)
+        query.awaitTermination()
+        found = table.current(spark).where("key = 2").selectExpr("unix_seconds(session_start) AS a", "unix_seconds(session_end) AS b", "n")
+        assert sorted(map(tuple, found.collect())) == [
+            [(0, 0, 1), (30, 30, 1)], [(0, 0, 1), (20, 20, 1), (30, 30, 1), (45, 45, 1)], [(0, 20, 4), (30, 30, 2), (45, 45, 1)]][n]
