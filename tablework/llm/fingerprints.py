@@ -16,6 +16,8 @@ from tablework.llm.common import let, stored
 #: Cuts after a line's end, and after a sentence's stop; both are zero-width and keep every character.
 SECTION_CUT = r"(?<=\n)"
 PARAGRAPH_CUT = r"(?<=[.!?\n])(?![.!?\n])"
+#: Paragraphs that most texts have, such as what follows a last stop; they say nothing about likeness.
+BLANKS = ("", " ", "\n", " \n", "\r\n")
 
 
 def merkle_tree(text: Column) -> Column:
@@ -50,9 +52,11 @@ def _leaves(tree: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the larger tree's distinct paragraphs that both trees have; 1 for equal roots."""
-    shared = let(_leaves(a), lambda x: let(_leaves(b), lambda y: (
-        F.size(F.array_intersect(x, y)) / F.greatest(F.size(x), F.size(y)))))
+    """Share of the larger tree's distinct paragraphs, blank ones aside, that both trees have; 1 for equal roots."""
+    blank = F.array(*[F.substring(F.sha2(F.lit(b), 256), 1, 8) for b in BLANKS])
+    written = lambda tree: F.array_except(_leaves(tree), blank)
+    shared = let(written(a), lambda x: let(written(b), lambda y: (
+        F.size(F.array_intersect(x, y)) / F.greatest(F.size(x), F.size(y), F.lit(1)))))
     return F.when(a["root"] == b["root"], F.lit(1.0)).otherwise(shared)
 
 

@@ -72,6 +72,27 @@ def test_equal_texts_have_equal_roots_and_edits_are_located(spark):
     assert [(c.section, len(c.paragraphs)) for c in r.changed] == [(1, 1)]
 
 
+def test_edits_and_likeness_by_hand(spark):
+    texts = ["One here. Two here.\nThree here.\n", "Other words. More of them.\n", "", "One here. Something else. \n", None, "é no stop at all", "\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    likeness = lambda a, b: fingerprints.likeness(F.col(a), F.col(b)).alias(b)
+    found = fingerprints.fingerprint_edits(docs).select("doc_id", "n_chars", "edited", likeness("tree", "edited_tree"), likeness("tree", "next_tree")).collect()
+
+    def parts(text):
+        return {p for line in text.splitlines(keepends=True) for p in re.split(r"(?<=[.!?\n])(?![.!?\n])", line) if p.strip()}
+
+    def alike(a, b):
+        return 1.0 if a == b else len(parts(a) & parts(b)) / max(len(parts(a)), len(parts(b)), 1)
+
+    assert len(found) == len(texts)
+    for r in found:
+        text, after = texts[r.doc_id] or "", texts[r.doc_id - 1] or ""
+        cut = len(text) // 3
+        edited = text[:len(text) - cut] + after[:cut]
+        assert (r.n_chars, r.edited) == (len(text), edited)
+        assert (r.edited_tree, r.next_tree) == (alike(text, edited), alike(text, after)), r.doc_id
+
+
 def test_every_document_meets_the_next(docs, rows, none):
     found = fingerprints.with_next_document(docs, buckets=7).selectExpr("doc_id", "text", "next.text AS after").collect()
     texts = {i: t or "" for i, t, *_ in rows if i is not None}
