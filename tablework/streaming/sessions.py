@@ -27,7 +27,8 @@ def joined_runs(runs: pd.DataFrame, gap: int) -> pd.DataFrame:
     runs = runs.sort_values(["key", "first"], ignore_index=True)
     reached = runs.groupby("key")["last"].cummax().shift(fill_value=0)
     new = (runs["key"] != runs["key"].shift()) | (runs["first"] - reached >= gap)
-    return runs.groupby(np.cumsum(new), as_index=False).agg({"key": "first", "first": "first", "last": "max", "n": "sum"})
+    number = np.cumsum(new.to_numpy())
+    return runs.groupby(number).agg({"key": "first", "first": "first", "last": "max", "n": "sum"}).reset_index(drop=True)
 
 
 class Sessions(StatefulProcessor):
