@@ -38,6 +38,16 @@ def test_similarity_grid_salting_matches_unsalted(spark, sf001):
         assert -1e-12 <= score <= 1 + 1e-12
 
 
+def test_similarities_shuffle_ratings_and_no_pairs(spark):
+    # made-up ratings: user 1 rated movie 3 twice and movie 5 with 0; user 2 rated one movie; ids may be far apart
+    far = 2**40
+    rows = [(1, 3, 4.0), (1, 3, 2.0), (1, 5, 0.0), (1, far, 1.0), (2, 3, 5.0), (3, 3, 1.0), (3, far, 3.0), (3, 5, None)]
+    found = sim.movie_similarities(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"))
+    assert "hashpartitioning(movie1" not in found._jdf.queryExecution().toString()
+    assert {(r.movie1, r.movie2): (round(r.score, 9), r.strength) for r in found.collect()} == {
+        (3, 5): (0.0, 2), (5, far): (0.0, 1), (3, far): (round(9 / math.sqrt(21 * 11), 9), 3)}
+
+
 def test_similar_movies_agrees_with_all_pairs(spark, sf001):
     ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
     movies = spark.read.parquet(f"{sf001}/movies.parquet")
