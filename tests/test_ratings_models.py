@@ -59,6 +59,20 @@ def test_similar_movies_agrees_with_all_pairs(spark, sf001):
     assert [r.movie_id for r in got] == [r.c for r in expected]
 
 
+def test_similar_movies_sums_up_raters_and_keeps_no_other_ratings(spark):
+    # made-up ratings: both users rated movie 50, user 1 twice
+    rows = [(1, 50, 4.0), (1, 50, 2.0), (1, 7, 3.0), (1, 7, 3.0), (2, 50, 5.0), (2, 7, 1.0), (3, 7, 5.0), (2, 8, None)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    movies = spark.createDataFrame([(7, "Made up")], "movie_id long, title string")
+    found = sim.similar_movies(ratings, movies, 50, 0.1, 1, part_rows=2)
+    plan = found._jdf.queryExecution().toString()
+    assert "ShuffledHashJoin" in plan and "keys=[user_id" in plan
+    assert not any("movie_id" in x.split("functions=")[0] and "user_id" in x.split("functions=")[0]
+                   for x in plan.splitlines() if "HashAggregate" in x)
+    assert [(r.movie_id, round(r.score, 9), r.strength) for r in found.collect()] == [
+        (7, round(41 / math.sqrt(65 * 37), 9), 5)]
+
+
 def test_positions_split_hot_group_across_partitions(spark):
     df = spark.range(0, 1000).select((F.col("id") % 3 == 0).cast("int").alias("g"), F.col("id"))
     out = positions(df, [F.col("id")], group=["g"], out="p", partitions=7)
