@@ -3,7 +3,9 @@
 A session is a run of events with less than ``gap`` between neighbours.  Two
 runs that come closer than that are one, so it is enough to keep each session's
 first and last moment and its number of events, and runs can be formed within
-tasks before they are sent to their key.
+tasks before they are sent to their key.  Keys are dealt to shares by hash, and
+a share's sessions are kept and brought up to date together: a call for every
+key would take far longer than the work on it.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ def joined_runs(runs: pd.DataFrame, gap: int) -> pd.DataFrame:
 
 
 class Sessions(StatefulProcessor):
-    """Keeps one key's sessions and returns those that new runs changed.
+    """Keeps the sessions of one share of the keys and returns those that new runs changed.
 
     A session that began otherwise, or has become part of another, is returned with ``n`` 0.
     """
@@ -47,17 +49,20 @@ class Sessions(StatefulProcessor):
         pass
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat([frame[["key", "first", "last", "n"]] for frame in rows])
-        old = np.frombuffer(self.sessions.get()[0], np.int64).reshape(-1, 3) if self.sessions.exists() else np.empty((0, 3), np.int64)
-        old = pd.DataFrame(old, columns=["first", "last", "n"]).assign(key=key[0])
-        now = joined_runs(pd.concat([old, new], ignore_index=True), self.gap)
-        self.sessions.update((now[["first", "last", "n"]].to_numpy(np.int64).tobytes(),))
-        known = now.merge(old, how="left", on=["key", "first", "last", "n"], indicator=True)["_merge"] == "both"
-        gone = old[~old["first"].isin(now["first"])].assign(n=0)
-        yield pd.concat([now[~known.to_numpy()], gone])[["key", "first", "last", "n"]].astype(np.int64)
-
-
-def changed_sessions(events: DataFrame, gap_seconds: float) -> DataFrame:
+        columns = ["key", "first", "last", "n"]
+        new = pd.concat([frame[columns] for frame in rows])
+        cells = self.sessions.get()[0] if self.sessions.exists() else b""
+        old = pd.DataFrame(np.frombuffer(cells, np.int64).reshape(-1, 4), columns=columns)
+        reached = old["key"].isin(new["key"])
+        now = joined_runs(pd.concat([old[reached], new], ignore_index=True), self.gap)
+        self.sessions.update((pd.concat([old[~reached], now]).to_numpy(np.int64).tobytes(),))
+        old = old[reached]
+        known = now.merge(old, how="left", on=columns, indicator=True)["_merge"] == "both"
+        kept = old.merge(now[["key", "first"]], how="left", on=["key", "first"], indicator=True)["_merge"] == "both"
+        yield pd.concat([now[~known.to_numpy()], old[~kept.to_numpy()].assign(n=0)])[columns].astype(np.int64)
+
+
+def changed_sessions(events: DataFrame, gap_seconds: float, shares: int = 1000) -> DataFrame:
     """Sessions that each batch of a stream of ``key`` (a whole number) and ``at`` (a timestamp) changes."""
     gap = round(gap_seconds * 1_000_000)
 
@@ -67,7 +72,8 @@ def changed_sessions(events: DataFrame, gap_seconds: float) -> DataFrame:
                 yield joined_runs(pd.DataFrame({"key": batch["key"], "first": batch["at"], "last": batch["at"], "n": 1}), gap)
 
     moments = events.select(F.col("key").cast("long").alias("key"), F.unix_micros("at").alias("at"))
-    return moments.mapInPandas(runs, _RUN).groupBy("key").transformWithStateInPandas(Sessions(gap), _RUN, "Append", "None")
+    dealt = moments.mapInPandas(runs, _RUN).withColumn("share", F.pmod(F.hash("key"), F.lit(shares)))
+    return dealt.groupBy("share").transformWithStateInPandas(Sessions(gap), _RUN, "Append", "None")
 
 
 class SessionTable:

@@ -134,3 +134,18 @@ def test_late_events_lengthen_and_join_sessions(spark, scratch_dir):
         found = table.current(spark).where("key = 2").selectExpr("unix_seconds(session_start) AS a", "unix_seconds(session_end) AS b", "n")
         assert sorted(map(tuple, found.collect())) == [
             [(0, 0, 1), (30, 30, 1)], [(0, 0, 1), (20, 20, 1), (30, 30, 1), (45, 45, 1)], [(0, 20, 4), (30, 30, 2), (45, 45, 1)]][n]
+
+
+def test_sessions_of_many_keys_are_kept_together(spark, scratch_dir):
+    from tablework.streaming.sessions import run_sessions
+
+    # made-up events of 3000 authors: one each, and later a second one for every third author
+    for low, step, second in ((0, 1, 100), (0, 3, 105)):
+        events = spark.range(low, 3000, step).selectExpr("id AS key", f"timestamp_seconds({second}) AS at").coalesce(1)
+        events.write.mode("append").parquet(f"{scratch_dir}/source")
+        stream = spark.readStream.schema(events.schema).parquet(f"{scratch_dir}/source")
+        query, table = run_sessions(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck", 10)
+        query.awaitTermination()
+        assert max(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]) <= 1000
+    found = table.current(spark).selectExpr("key", "unix_seconds(session_end) - unix_seconds(session_start) AS s", "n").collect()
+    assert sorted(map(tuple, found)) == [(k, 0, 1) if k % 3 else (k, 5, 2) for k in range(3000)]
