@@ -16,13 +16,15 @@ frontier), never on counters.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from tablework.operators.layout import loop_join_side
 from tablework.operators.relational import top_k
-from tablework.session import checkpointed, work_path
+from tablework.session import checkpointed, shuffle_partitions, work_path
 from tablework.sources.tables import read_table
 from tablework.sources.text_tables import read_adjacency, read_vertex_names
 
@@ -184,7 +186,7 @@ def hop_distances(links: DataFrame, names: DataFrame, root: int = 1, max_hops: i
     )
 
 
-def page_rank(links: DataFrame, rounds: int = 101, checkpoint_every: int = 5) -> DataFrame:
+def page_rank(links: DataFrame, rounds: int = 101, checkpoint_every: int = 5, part_links: int = 8_000_000) -> DataFrame:
     """Undamped PageRank with the plain round rule.
 
     Pages are the distinct ``hero_id`` of ``links``; a page's links are all
@@ -197,7 +199,18 @@ def page_rank(links: DataFrame, rounds: int = 101, checkpoint_every: int = 5) ->
     materialised once (broadcast when measured small, else bucketed by
     ``src``), so each round shuffles only the rank vector and the per-target
     partial sums, never the edges.
+
+    Every partition of edges sends a partial sum to nearly every vertex, so
+    there are no more partitions than keep all cores busy or than ``part_links``
+    links each call for.
     """
+    spark = links.sparkSession
+    n_links = links.agg(F.sum(F.size("co_heroes"))).first()[0] or 0
+    with shuffle_partitions(spark, max(spark.sparkContext.defaultParallelism, ceil(n_links / part_links))):
+        return _rank_rounds(links, rounds, checkpoint_every)
+
+
+def _rank_rounds(links: DataFrame, rounds: int, checkpoint_every: int) -> DataFrame:
     spark = links.sparkSession
     edges = hero_edges(links)
     out_links = links.groupBy("hero_id").agg(F.sum(F.size("co_heroes")).alias("L"))

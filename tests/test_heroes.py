@@ -86,3 +86,20 @@ def test_loops_agree_when_edges_are_not_broadcast(spark, sf001):
     assert hops == hops_b
     assert ranks.keys() == ranks_b.keys()
     assert all(abs(ranks[k] - ranks_b[k]) < 1e-15 for k in ranks)
+
+
+def test_page_rank_keeps_few_partitions_of_edges(spark):
+    before = {t.name for t in spark.catalog.listTables()}
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        ranks = h.page_rank(_links(spark, [(1, [2, 3]), (2, [1]), (3, [1])]), rounds=1).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {r.hero_id: r.rank for r in ranks} == pytest.approx({1: 2 / 3, 2: 1 / 6, 3: 1 / 6})
+    table, = {t.name for t in spark.catalog.listTables()} - before
+    buckets = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}["Num Buckets"]
+    assert int(buckets) == spark.sparkContext.defaultParallelism
