@@ -187,6 +187,15 @@ def test_als_holdout(spark, sf0001):
     assert all(r.n > 0 and math.isfinite(r.rmse) for r in out)
 
 
+def test_als_holdout_trains_two_models_at_a_time(spark, sf0001, monkeypatch):
+    from threading import Barrier
+
+    both, fit = Barrier(2, timeout=60), rec.fit_als
+    monkeypatch.setattr(rec, "fit_als", lambda *a, **k: (both.wait(), fit(*a, **k))[1])
+    out = rec.holdout_rmse(spark.read.parquet(f"{sf0001}/ratings.parquet"), folds=2, rank=2, max_iter=1).collect()
+    assert [r.fold for r in out] == [1, 2] and all(r.n > 0 and math.isfinite(r.rmse) for r in out)
+
+
 def test_global_positions_are_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("v")).repartition(9)
     out = positions(df, [F.col("v")], out="p", partitions=7)
