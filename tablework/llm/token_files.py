@@ -1,4 +1,4 @@
-"""Token ids in compact files, coded by an adaptive range coder.
+"""Token ids in compact files, coded by an adaptive model and asymmetric numeral systems.
 
 A block of ids is cut into lanes of equal length that advance side by side and
 share one model.  The model mixes three predictions of the next id: the one that
@@ -21,7 +21,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, count, islice
+from itertools import batched, chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,29 +31,33 @@ from pyspark.sql import functions as F
 from tablework.llm.bpe import Runs, byte_letters, in_slices
 from tablework.llm.common import stored
 
-#: How the word vocabulary's tokenizer cuts a text in lower case.
-PIECES = re.compile(r"[^\W\d_²³¹¼½¾]+|'(?:[stmd]|re|ve|ll)|[\d²³¹¼½¾]|(?:[^\w\t-\r \x85\xA0]|_)+")
-#: ``PIECES`` holds for letters up to here.
-BEYOND_LATIN = re.compile(r"[^\u0000-\u024F]")
+#: ``cut_latin`` holds for these letters: up to U+024F, but for three whose lower case lies beyond.
+BEYOND_LATIN = re.compile(r"[^\u0000-\u012F\u0131-\u0239\u023B-\u023D\u023F-\u024F]")
+_LETTER, _DIGIT, _SIGN, _SPACE = range(4)
+_KINDS = np.array([
+    _SPACE if c in "\t\n\v\f\r \x85\xA0" else _LETTER if c.isalpha() else _DIGIT if c.isnumeric() else _SIGN
+    for c in map(chr, range(0x800))], np.uint8)
 LANE = 512
 #: Ids after which a record is closed; a longer document has a record of its own.
 RECORD_IDS = 1 << 21
 _NO_ID = -(1 << 63)
 _HEAD = struct.Struct("<4sIIQQI")
-_TOP, _BOTTOM, _WORD, _NONE = np.uint64(1 << 48), np.uint64(1 << 40), np.uint64(16), np.uint64(0)
+_FULL, _WORD = np.uint64(1 << 32), np.uint64(32)
 
 
 class Model:
     """Predictions for all lanes of a block; the same steps rebuild it when decoding.
 
-    An id's part of the whole depends on who foresaw it.  The guess after two ids
-    has the first part, the guess after one id a part of what is left, and the
-    frequencies divide the rest.  All tables are whole numbers, so every machine
-    gets the same ones.
+    An id's part of the whole, which is 2 to the power of 32, depends on who foresaw
+    it.  The guess after two ids has the first part, the guess after one id a part
+    of what is left, and the frequencies divide the rest.  All tables are whole
+    numbers, so every machine gets the same ones.
     """
 
     PAIRS = 1 << 18
     REFRESH = 16
+    #: How a guess's level changes, first for wrong guesses of each level, then for right ones.
+    CHANGES = np.array([-(n + 1 >> 1) for n in range(16)] + [1] * 15 + [0])
 
     def __init__(self, vocabulary: int, lanes: int):
         self.counts = np.zeros(vocabulary, np.int64)
@@ -63,125 +67,119 @@ class Model:
         self.guesses = np.zeros(vocabulary, np.int64), np.zeros(self.PAIRS, np.int64)
         self.misses_hits = np.tile(np.repeat([3, 1], 16), (2, 1))
         self.steps = 0
+        self.seen: list[np.ndarray] = []  # ids since the last refresh
         self.refresh()
 
     def refresh(self) -> None:
         vocabulary = len(self.counts)
+        if self.seen:
+            self.counts += np.bincount(np.concatenate(self.seen), minlength=vocabulary)
+            self.seen = []
         widths = 1 + self.counts * ((1 << self.bits) - vocabulary) // max(1, self.counts.sum())
-        self.upto, self.widths, self.owners = (np.cumsum(widths) - widths).astype(np.uint64), widths.astype(np.uint64), None
+        self.upto, self.widths, self.owners = (np.cumsum(widths) - widths).astype(np.uint32), widths.astype(np.uint32), None
         misses, hits = self.misses_hits[:, :16], self.misses_hits[:, 16:]
-        self.shares = np.clip((hits << 16) // (hits + misses), 64, 64000).astype(np.uint64)
-
-    def predict(self, width: np.ndarray) -> None:
-        """Divide the first lanes' ``width`` into the parts of both guesses and one slot of the rest."""
-        last, before = self.last[:len(width)], self.before[:len(width)]
-        self.places = last, (last * 40503 ^ before * 2654435761) & (self.PAIRS - 1)
+        one, two = np.clip((hits << 16) // (hits + misses), 64, 64000)
+        # parts for each level of both guesses, first for different guesses, then for equal ones
+        one, two = np.broadcast_arrays(one, two[:, None])
+        one, two = np.stack([one, 0 * one]), np.stack([two, np.maximum(one, two)])
+        most = (1 << 32) - (4 << self.bits)
+        two = most * two >> 16
+        both = two + ((most - two) * one >> 16)
+        self.parts = [x.ravel().astype(np.uint32) for x in (two, both, (1 << 32) - both >> self.bits)]
+
+    def predict(self, lanes: int) -> None:
+        """Find the parts of both guesses and one slot of the rest, for the first ``lanes``."""
+        last, before = self.last[:lanes], self.before[:lanes]
+        pair = last.astype(np.uint32) * np.uint32(40503) ^ before.astype(np.uint32) * np.uint32(2654435761)
+        self.places = last, (pair & np.uint32(self.PAIRS - 1)).astype(np.int64)
         self.held = [guesses[place] for guesses, place in zip(self.guesses, self.places)]
-        self.levels = [held & 15 for held in self.held]
-        self.said = one, two = [held >> 4 for held in self.held]
-        share_one, share_two = (shares[level] for shares, level in zip(self.shares, self.levels))
-        same = one == two
-        self.two = (width >> _WORD) * np.where(same, np.maximum(share_one, share_two), share_two)
-        left = width - self.two
-        self.both = self.two + (left >> _WORD) * np.where(same, _NONE, share_one)
-        self.slot = (width - self.both) >> np.uint64(self.bits)
+        self.levels = one, two = [held & 15 for held in self.held]
+        self.said = [held >> 4 for held in self.held]
+        case = one + (two << 4) + ((self.said[0] == self.said[1]).astype(np.int64) << 8)
+        self.two, self.both, self.slot = (part[case] for part in self.parts)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the part that stands for each id."""
-        self.right = one, two = [said == ids for said in self.said]
-        start = np.where(two, _NONE, np.where(one, self.two, self.both + self.slot * self.upto[ids]))
-        return start, np.where(two, self.two, np.where(one, self.both - self.two, self.slot * self.widths[ids]))
+        self.right = [said == ids for said in self.said]
+        start, width = self.both + self.slot * self.upto[ids], self.slot * self.widths[ids]
+        one, two = map(np.flatnonzero, self.right)
+        start[one], width[one] = self.two[one], self.both[one] - self.two[one]
+        start[two], width[two] = 0, self.two[two]
+        return start, width
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The id whose part holds each value."""
         if self.owners is None:
-            self.owners = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.widths.astype(np.int64))
+            self.owners = np.repeat(np.arange(len(self.counts), dtype=np.min_scalar_type(len(self.counts))), self.widths)
         # damaged data may point anywhere
-        at = np.minimum((value - self.both) // self.slot, np.uint64(len(self.owners) - 1)).astype(np.int64)
-        return np.where(value < self.two, self.said[1], np.where(value < self.both, self.said[0], self.owners[at]))
+        ids = self.owners[np.minimum((value - self.both) // self.slot, np.uint32(len(self.owners) - 1))].astype(np.int64)
+        for said, part in zip(self.said, (self.both, self.two)):
+            guessed = np.flatnonzero(value < part)
+            ids[guessed] = said[guessed]
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids of this step, after ``interval``."""
         for k, (held, level, right) in enumerate(zip(self.held, self.levels, self.right)):
-            self.misses_hits[k] += np.bincount(level + 16 * right, minlength=32)
-            weaker = np.where(level > 0, held - (level + 1 >> 1), ids << 4)
-            self.guesses[k][self.places[k]] = np.where(right, held + (level < 15), weaker)
-        np.add.at(self.counts, ids, 1)
+            case = level + (right.astype(np.int64) << 4)
+            self.misses_hits[k] += np.bincount(case, minlength=32)
+            self.guesses[k][self.places[k]] = np.where(case == 0, ids << 4, held + self.CHANGES[case])
+        self.seen.append(ids)
         self.before[:len(ids)], self.last[:len(ids)] = self.last[:len(ids)], ids
         self.steps += 1
         if self.steps < self.REFRESH or self.steps % self.REFRESH == 0:
             self.refresh()
 
 
-def _open(low: np.ndarray, width: np.ndarray) -> Iterator[np.ndarray]:
-    """Lanes whose top 16 bits are settled, again and again, each time to be shifted out."""
-    lanes = np.flatnonzero(((low ^ (low + width)) < _TOP) | (width < _BOTTOM))
-    while len(lanes):
-        a, w = low[lanes], width[lanes]
-        settled = (a ^ (a + w)) < _TOP
-        short = ~settled & (w < _BOTTOM)
-        if short.any():  # the span straddles a border: cut it there
-            width[lanes[short]] = -a[short] & (_BOTTOM - np.uint64(1))
-        lanes = lanes[settled | short]
-        if len(lanes):
-            yield lanes
-            low[lanes] <<= _WORD
-            width[lanes] <<= _WORD
-
-
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     """The ids (each below ``vocabulary``) as one block of bytes."""
-    n, ids = len(ids), ids.astype(np.int64)
+    n = len(ids)
     lanes = -(-n // LANE)
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    model, lane_of, words = Model(vocabulary, lanes), [], []
+    model, parts, words = Model(vocabulary, lanes), [], []
     short = n - (lanes - 1) * LANE  # length of the last lane
-    table = np.append(ids, np.zeros(lanes * LANE - n, np.int64)).reshape(lanes, LANE).T.copy()
+    table = np.append(ids.astype(np.int64), np.zeros(lanes * LANE - n, np.int64)).reshape(lanes, LANE).T.copy()
     for step in range(min(n, LANE)):
-        now = lanes if step < short else lanes - 1
-        model.predict(width[:now])
-        start, width[:now] = model.interval(table[step, :now])
-        low[:now] += start
-        for out in _open(low[:now], width[:now]):
-            lane_of.append(out)
-            words.append((low[out] >> np.uint64(48)).astype(np.uint16))
-        model.learn(table[step, :now])
-    for _ in range(4 if n else 0):
-        lane_of.append(np.arange(lanes))
-        words.append((low >> np.uint64(48)).astype(np.uint16))
-        low <<= _WORD
-    owner, stream = (np.concatenate(x) if x else np.zeros(0, np.uint16) for x in (lane_of, words))
-    # numpy sorts short numbers by radix
-    stream = stream[np.argsort(owner.astype(np.min_scalar_type(lanes)), kind="stable")].astype("<u2").tobytes()
-    sizes = np.bincount(owner.astype(np.int64), minlength=lanes).astype("<u4").tobytes()
-    return _HEAD.pack(b"ids1", vocabulary, lanes, n, len(stream), zlib.crc32(ids.astype("<u4"))) + sizes + stream
+        now = table[step, :lanes if step < short else lanes - 1]
+        model.predict(len(now))
+        parts.append(model.interval(now))
+        model.learn(now)
+    # the last id goes in first, as the decoder takes out first what went in last
+    state = np.full(lanes, 1 << 32, np.uint64)
+    for start, width in reversed(parts):
+        now, width = state[:len(width)], width.astype(np.uint64)
+        full = np.flatnonzero(now >> _WORD >= width)
+        words.append(now[full].astype("<u4"))
+        now[full] >>= _WORD
+        times = now // width
+        now += (times << _WORD) - times * width + start
+    stream = b"".join([state.astype("<u8").tobytes(), *(x.tobytes() for x in reversed(words))])
+    return _HEAD.pack(b"ids2", vocabulary, lanes, n, len(stream), zlib.crc32(ids.astype("<u4"))) + stream
 
 
 def decode_block(data: bytes) -> np.ndarray:
     """The ids of a block; fails if they don't match its checksum."""
     magic, vocabulary, lanes, n, size, check = _HEAD.unpack_from(data)
-    if magic != b"ids1":
+    if magic != b"ids2":
         raise ValueError("not a block of token ids")
-    at = _HEAD.size + 4 * lanes
-    sizes = np.frombuffer(data, "<u4", lanes, _HEAD.size).astype(np.int64)
-    stream = np.append(np.frombuffer(data, "<u2", size // 2, at), np.zeros(4, np.uint16)).astype(np.uint64)
-    place = np.cumsum(sizes) - sizes
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    code = np.zeros(lanes, np.uint64)
-    for _ in range(4 if n else 0):
-        code = code << _WORD | stream[place]
-        place += 1
+    state = np.frombuffer(data, "<u8", lanes, _HEAD.size).astype(np.uint64)
+    stream, at = np.frombuffer(data, "<u4", size // 4 - 2 * lanes, _HEAD.size + 8 * lanes), 0
     model, short = Model(vocabulary, lanes), n - (lanes - 1) * LANE
     table = np.zeros((LANE, lanes), np.int64)
     for step in range(min(n, LANE)):
-        now = lanes if step < short else lanes - 1
-        model.predict(width[:now])
-        table[step, :now] = ids = model.find(code[:now] - low[:now])
-        start, width[:now] = model.interval(ids)
-        low[:now] += start
-        for out in _open(low[:now], width[:now]):
-            code[out] = code[out] << _WORD | stream[np.minimum(place[out], len(stream) - 1)]
-            place[out] += 1
+        now = state[:lanes if step < short else lanes - 1]
+        model.predict(len(now))
+        value = now.astype(np.uint32)
+        table[step, :len(now)] = ids = model.find(value)
+        start, width = model.interval(ids)
+        now >>= _WORD
+        now *= width
+        now += value - start
+        empty = np.flatnonzero(now < _FULL)
+        words = stream[at:at + len(empty)]
+        if len(words) < len(empty):
+            break  # damaged
+        now[empty] = now[empty] << _WORD | words
+        at += len(empty)
         model.learn(ids)
     ids = table.T.ravel()[:n].astype("<u4")
     if zlib.crc32(ids) != check:
@@ -189,57 +187,112 @@ def decode_block(data: bytes) -> np.ndarray:
     return ids
 
 
+def cut_latin(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts in which the word vocabulary's tokenizer looks for tokens, and how many each text has.
+
+    A piece is a run of letters or of other signs, a single digit, or an ending such as 's after an apostrophe.
+    """
+    whole = pa.array([t.lower() + "  " for t in texts], pa.string())  # the spaces part the texts
+    _, offsets, data = whole.buffers()
+    bounds, signs = np.frombuffer(offsets, np.int32, len(texts) + 1), np.frombuffer(data, np.uint8)
+    signs = signs[:bounds[-1]]
+    kinds = _KINDS[signs]
+    wide = np.flatnonzero(signs >= 0xC0)  # letters of two bytes
+    kinds[wide] = kinds[wide + 1] = _KINDS[(signs[wide] & 31).astype(np.int64) << 6 | signs[wide + 1] & 63]
+    first = kinds == _DIGIT
+    first[1:] |= kinds[1:] != kinds[:-1]
+    first[:1] = True
+    first[wide + 1] = False
+    quotes = np.flatnonzero(first & (signs == ord("'")))
+    quotes = quotes[kinds[quotes + 1] == _LETTER]
+    one, two = signs[quotes + 1], signs[quotes + 1].astype(np.int64) << 8 | signs[quotes + 2]
+    ending = np.where(np.isin(one, list(b"stmd")), 1, 2 * np.isin(two, [int.from_bytes(x) for x in (b"re", b"ve", b"ll")]))
+    quotes, ending = quotes[ending > 0], ending[ending > 0]
+    first[quotes + 1], first[quotes + 1 + ending] = False, True
+    starts = np.flatnonzero(first)
+    runs = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(signs)).astype(np.int32)), data)
+    filled = np.flatnonzero(kinds[starts] != _SPACE)
+    coded = runs.dictionary_encode()
+    pieces = pa.DictionaryArray.from_arrays(coded.indices.to_numpy()[filled], coded.dictionary)
+    return pieces, np.diff(np.searchsorted(starts[filled], bounds))
+
+
 class WordTokens:
     """Token ids by the ``tokenizers`` library, which is asked once for each distinct piece of text.
 
-    The vocabulary file must have the parts of the one that ``PIECES`` belongs to:
+    The vocabulary file must have the parts of the one that ``cut_latin`` belongs to:
     lower case, these pieces, and tokens that don't span two of them.
     """
 
-    def __init__(self, saved: str, remembered: int = 600_000):
+    def __init__(self, saved: str, remembered: int = 900_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.remembered = Tokenizer.from_str(saved), remembered
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = {n: t.content for n, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = [*special.values()]
+        self.cut = re.compile("|".join(map(re.escape, self.special)).join("()"))
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.last = np.zeros(self.vocabulary, bool)  # tokens that end a piece
+        self.last[[n for t, n in self.tokenizer.get_vocab().items() if n in special or t.endswith("</w>")]] = True
+        # from here on it gets pieces, with a space between them
+        self.normalizer, self.cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = None, pre_tokenizers.Split(" ", "removed")
         self.forget()
 
     def forget(self) -> None:
         self.known: defaultdict[str, int] = defaultdict(count().__next__)  # numbers the pieces as they come
         self.tokens = Runs(np.zeros(0, np.int64), np.zeros(0, np.int64))
 
+    def is_latin(self, text: str) -> bool:
+        """Whether ``cut_latin`` cuts ``text`` as the tokenizer does."""
+        return (text.isascii() or not BEYOND_LATIN.search(text)) and not any(x in text for x in self.special)
+
     def pieces(self, text: str) -> list[str]:
-        """What the tokenizer cuts ``text`` into before it looks for tokens."""
-        if any(x in text for x in self.special):
-            return [text]
-        if text.isascii() or not BEYOND_LATIN.search(text):
-            return PIECES.findall(text.lower())
-        # other scripts have letters that combine, or whose lower case depends on their place
-        text = self.tokenizer.normalizer.normalize_str(text)
-        return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    def ask(self, piece: str) -> list[int]:
-        if not (piece.isascii() and piece.isalnum()):
-            if any(x in piece for x in self.special):
-                return self.tokenizer.encode(piece, add_special_tokens=False).ids
-            piece = "".join(map(self.letters.__getitem__, piece.encode()))
-        return [token.id for token in self.tokenizer.model.tokenize(piece)]
+        """What the tokenizer cuts any other ``text`` into before it looks for tokens."""
+        found = []
+        for n, part in enumerate(self.cut.split(text) if self.special else [text]):
+            if n % 2:  # a special token
+                found.append(part)
+            elif part:
+                # other scripts have letters that combine, or whose lower case depends on their place
+                part = self.normalizer.normalize_str(part)
+                found += [part[a:b] for _, (a, b) in self.cutter.pre_tokenize_str(part)]
+        return found
+
+    def ask(self, pieces: list[str]) -> Runs:
+        """Tokens of each piece."""
+        found = [np.zeros(0, np.int64)]
+        for some in batched(pieces, 5000):
+            spelled = [p if p.isascii() and p.isalnum() else "".join(map(self.letters.__getitem__, p.encode())) for p in some]
+            found += [np.array(x.ids, np.int64) for x in self.tokenizer.encode_batch_fast([" ".join(spelled)], add_special_tokens=False)]
+        ids = np.concatenate(found)
+        ends = np.flatnonzero(self.last[ids])
+        if len(ends) != len(pieces):
+            raise ValueError("the vocabulary lacks tokens that end a piece of text")
+        return Runs(ids, np.diff(ends, prepend=-1))
+
+    def numbers(self, pieces: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: list[str]) -> Runs:
         """Ids of every text."""
         if len(self.known) > self.remembered:
             self.forget()
-        before, pieces = len(self.known), [self.pieces(t) for t in texts]
-        counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64, counts.sum())
+        before, latin = len(self.known), np.fromiter(map(self.is_latin, texts), bool, len(texts))
+        cut, counts = cut_latin([t for t, plain in zip(texts, latin) if plain])
+        which = self.numbers(cut.dictionary.to_numpy(zero_copy_only=False))[cut.indices.to_numpy()]
+        if not latin.all():
+            others = [self.pieces(t) for t, plain in zip(texts, latin) if not plain]
+            which = np.append(which, self.numbers([*chain.from_iterable(others)]))
+            places = np.argsort(np.argsort(~latin, kind="stable"))
+            laid = Runs(which, np.append(counts, [*map(len, others)]).astype(np.int64)).take(places)
+            which, counts = laid.flat, laid.sizes
         new = list(islice(reversed(self.known), len(self.known) - before))
-        found = list(map(self.ask, reversed(new)))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.tokens += Runs(np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), sizes)
+        self.tokens += self.ask(new[::-1])
         return self.tokens.take(which).joined(counts)
 
 

@@ -44,6 +44,12 @@ def test_word_tokens_equal_the_library():
             assert found.flat[start:start + size].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_are_cut_where_the_tokenizer_cuts_them():
+    cut, counts = token_files.cut_latin(["Don't!'s 42", "", "É²''ll'Re x'", "'"])
+    assert cut.to_pylist() == ["don", "'t", "!'", "s", "4", "2", "é", "²", "''", "ll", "'re", "x", "'", "'"]
+    assert counts.tolist() == [6, 0, 7, 1]
+
+
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 60_000])
 @pytest.mark.parametrize("vocabulary", [1, 50, 49_408])
 def test_blocks_give_back_their_ids(n, vocabulary):
