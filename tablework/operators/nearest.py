nearest_samples: shuffle only partners that can still be among the nearest

Symptom: 277,500 samples (2.4 MB of Parquet) made 128 MB of shuffle data; the largest stage alone wrote 52 MB.
Evidence: every row brought its k + 1 best partners home from every cell it visited, although most were farther than those it had, and its values were shuffled again to find the radius, to add up the lists and to hand them to the rows.
Fix: a visit returns only partners within the row's radius; the pass over a row's own cell also gives its radius and its visits; lists go to rows by id, and only values with more than k rows are joined by value, never by broadcast of all rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1241 -> 1060 s, shuffle 1.40 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 49 -> 44 s, peak JVM execution memory of a task 386 -> 126 MB; at 6 GB of input CPU 5886 -> 5109 s, shuffle 8.55 -> 3.91 GB, spill 0.11 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 147 -> 181 s, peak JVM execution memory of a task 973 -> 369 MB; with hot keys, at 1 GB of input CPU 1144 -> 1083 s, shuffle 1.41 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 45 -> 47 s, peak JVM execution memory of a task 386 -> 126 MB.

@@ -3,7 +3,7 @@
 Space is cut into cells with about as many rows each.  Every row is compared
 with those of its own cell, and the distance of the last of its ``k`` nearest
 there is the radius within which others must be.  It then visits just the other
-cells that this radius reaches.  Only the best ``k`` partners are ever kept.
+cells that this radius reaches, and only partners within it come back.
 
 Rows with equal values are compared as one: of each such group only the ``k + 1``
 smallest ids can be among anybody's nearest, so copies cost nothing.
@@ -15,13 +15,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablework.session import checkpointed
 
 _DIGITS = 6
-_FOUND = "uid long, id long, distance double"
+_BEST = "best array<struct<distance: double, id: long>>"
 
 
 class Cells:
@@ -63,14 +64,19 @@ def _points(table: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     return np.column_stack([table.column(f"x{n}").to_numpy() for n in range(width)]).reshape(-1, width)
 
 
-def _nearest(queries: pa.Table, others: pa.Table, width: int, most: int) -> pa.Table:
-    """The ``most`` nearest ids of ``others`` for each query, by rounded distance and id."""
+def _lists(row: np.ndarray, values: pa.Array, rows: int) -> pa.ListArray:
+    """The values of each row as a list; ``row`` is in ascending order."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)), pa.int32()), values)
+
+
+def _nearest(queries: pa.Table, others: pa.Table, width: int, most: int, radius: np.ndarray | float = np.inf) -> pa.ListArray:
+    """For each query a list of the ``most`` nearest ids of ``others`` within its radius, by rounded distance and id."""
     a, b = _points(queries, width), _points(others, width)
+    radius = np.broadcast_to(radius, len(a))
     ids = others.column("ids").combine_chunks()
     sizes = ids.value_lengths().to_numpy().astype(np.int64)
     flat, starts = ids.flatten().to_numpy(), np.cumsum(sizes) - sizes
-    uids = queries.column("uid").to_numpy()
-    found = [pa.table({"uid": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "distance": pa.array([], pa.float64())})]
+    found = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
     step = max(1, 4_000_000 // max(1, len(b)))
     for at in range(0, len(a), step):
         part = a[at:at + step]
@@ -79,15 +85,16 @@ def _nearest(queries: pa.Table, others: pa.Table, width: int, most: int) -> pa.T
             square += np.subtract.outer(part[:, column], b[:, column]) ** 2
         distance = np.round(np.sqrt(square), _DIGITS)
         last = np.partition(distance, min(most, len(b)) - 1, axis=1)[:, min(most, len(b)) - 1]
-        row, other = np.nonzero(distance <= last[:, None])  # ties for the last place included
+        row, other = np.nonzero(distance <= np.minimum(last, radius[at:at + step])[:, None])  # ties for the last place included
         times = sizes[other]
         row, near = np.repeat(row, times), np.repeat(distance[row, other], times)
         id_ = flat[np.repeat(starts[other] - np.cumsum(times) + times, times) + np.arange(len(row))]
         order = np.lexsort((id_, near, row))
         row, near, id_ = row[order], near[order], id_[order]
         best = np.arange(len(row)) - np.searchsorted(row, row) < most
-        found.append(pa.table({"uid": uids[at + row[best]], "id": id_[best], "distance": near[best]}))
-    return pa.concat_tables(found)
+        found.append((at + row[best], near[best], id_[best]))
+    row, near, id_ = map(np.concatenate, zip(*found))
+    return _lists(row, pa.StructArray.from_arrays([pa.array(near), pa.array(id_)], ["distance", "id"]), len(a))
 
 
 def nearest_rows(
@@ -106,38 +113,53 @@ def nearest_rows(
     # adding 0 turns -0 into 0
     rows = checkpointed(df.where(finite).select(F.col(id_column).cast("long").alias("id"), *[(v + 0.0).alias(n) for v, n in zip(value, names)]))
     # a limit on the row number keeps the best rows before the shuffle already
-    few = rows.withColumn("place", F.row_number().over(Window.partitionBy(*names).orderBy("id"))).where(F.col("place") <= k + 1)
-    vectors = checkpointed(few.groupBy(*names).agg(F.array_sort(F.collect_list("id")).alias("ids")).withColumn(
-        "uid", F.monotonically_increasing_id()))
+    alike = Window.partitionBy(*names)
+    few = rows.withColumn("place", F.row_number().over(alike.orderBy("id"))).where(F.col("place") <= k + 1)
+    # windows over the same columns share one shuffle; an aggregation by them would add another
+    vectors = checkpointed(few.withColumn("ids", F.array_sort(F.collect_list("id").over(alike))).where("place = 1").select(
+        *names, "ids", F.monotonically_increasing_id().alias("uid")))
     count = vectors.count()
     cells = min(most_cells, max(1, count // cell_rows))
     sample = vectors.select(*names).sample(min(1.0, 10 * cells / max(count, 1)), seed=1).toPandas().to_numpy(float).reshape(-1, width)
     space = Cells(sample, cells)
 
-    def placed(radius_of):
-        def run(batches):
-            for batch in batches:
-                row, cell = space.within(_points(batch, width), radius_of(batch))
-                yield pa.RecordBatch.from_arrays([*[c.take(pa.array(row)) for c in batch.columns], pa.array(cell, pa.int64())],
-                                                 [*batch.schema.names, "cell"])
-        return run
-
-    fields = ", ".join(f"{n} double" for n in names)
-    home = vectors.select(*names, "ids", "uid").mapInArrow(
-        placed(lambda batch: np.full(batch.num_rows, 0.0)), f"{fields}, ids array<long>, uid long, cell long")
-    # on a bound a radius of 0 reaches only the upper side, so each vector has one home
-    home = checkpointed(home)
-    near = checkpointed(home.groupBy("cell").applyInArrow(lambda cell: _nearest(cell, cell, width, k + 1), _FOUND))
-    reach = near.groupBy("uid").agg(F.when(F.count(F.lit(1)) > k, F.max("distance") + 2 * 10.0 ** -_DIGITS).otherwise(float("inf")).alias("radius"))
-    visits = home.join(reach, "uid").select(*names, "uid", "radius", F.col("cell").alias("home")).mapInArrow(
-        placed(lambda batch: batch.column("radius").to_numpy()), f"{fields}, uid long, radius double, home long, cell long").where("cell <> home")
-    far = visits.groupBy("cell").cogroup(home.groupBy("cell")).applyInArrow(
-        lambda visitors, cell: _nearest(visitors, cell, width, k + 1), _FOUND)
-    order = [F.asc("distance"), F.asc("id")]
-    best = near.unionByName(far).withColumn("place", F.row_number().over(Window.partitionBy("uid").orderBy(*order))).where(F.col("place") <= k + 1)
-    lists = best.groupBy("uid").agg(F.array_sort(F.collect_list(F.struct("distance", "id"))).alias("best"))
+    def placed(batches):
+        # on a bound a radius of 0 reaches only the upper side, so each vector has one home
+        for batch in batches:
+            row, cell = space.within(_points(batch, width), np.zeros(batch.num_rows))
+            yield pa.RecordBatch.from_arrays([*[c.take(pa.array(row)) for c in batch.columns], pa.array(cell, pa.int64())],
+                                             [*batch.schema.names, "cell"])
+
+    def at_home(cell):
+        best = _nearest(cell, cell, width, k + 1)
+        found = best.value_lengths().to_numpy()
+        last = best.flatten().field("distance").to_numpy()[np.cumsum(found) - 1]
+        # the last distance is rounded, so others may be a little farther
+        radius = np.where(found > k, last * (1 + 1e-9) + 2 * 10.0 ** -_DIGITS, np.inf)
+        row, to = space.within(_points(cell, width), radius)
+        away = np.flatnonzero(to != cell.column("cell")[0].as_py())
+        away = away[np.argsort(row[away])]
+        visits = _lists(row[away], pa.array(to[away], pa.int64()), len(cell))
+        return cell.append_column("best", best).append_column("radius", pa.array(radius)).append_column("visits", visits)
+
+    def elsewhere(visitors, cell):
+        best = _nearest(visitors, cell, width, k + 1, visitors.column("radius").to_numpy())
+        return pa.table({"uid": visitors.column("uid"), "best": best}).filter(pc.greater(pc.list_value_length(best), 0))
+
+    fields = f"{', '.join(f'{n} double' for n in names)}, ids array<long>, uid long, cell long"
+    home = vectors.select(*names, "ids", "uid").mapInArrow(placed, fields)
+    near = checkpointed(home.groupBy("cell").applyInArrow(at_home, f"{fields}, {_BEST}, radius double, visits array<long>"))
+    visits = near.select(*names, "uid", "radius", F.explode("visits").alias("cell"))
+    far = visits.groupBy("cell").cogroup(near.select(*names, "ids", "cell").groupBy("cell")).applyInArrow(elsewhere, f"uid long, {_BEST}")
+    more = far.groupBy("uid").agg(F.flatten(F.collect_list("best")).alias("more"))
+    best = F.slice(F.array_sort(F.concat("best", F.coalesce("more", F.array()))), 1, k + 1)
+    # the lists of vectors without visits are final
+    lists = checkpointed(near.where(F.size("visits") == 0).select(*names, "ids", "best").unionByName(
+        near.where(F.size("visits") > 0).join(more, "uid", "left").select(*names, "ids", best.alias("best"))))
+    # ids holds all rows of a vector unless it is full
+    listed = lists.where(F.size("ids") <= k).select(F.explode("ids").alias("id"), "best").unionByName(
+        rows.join(lists.where(F.size("ids") > k).hint("merge"), names).select("id", "best"))
     # every row takes the list of its values without itself
-    listed = vectors.select("uid", *names).join(lists, "uid").drop("uid")
     others = F.slice(F.filter("best", lambda b: b["id"] != F.col("id")), 1, k)
-    return rows.join(listed, names).select("id", F.posexplode(others).alias("at", "b")).select(
+    return listed.select("id", F.posexplode(others).alias("at", "b")).select(
         "id", (F.col("at") + 1).alias("rank"), F.col("b.id").alias("other"), F.col("b.distance").alias("distance"))

@@ -2,9 +2,10 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tablework.operators.nearest import nearest_rows
+from tablework.operators.nearest import _nearest, nearest_rows
 from tablework.plans import stats
 from tests.oracle import assert_same_rows
 
@@ -33,6 +34,25 @@ def test_nearest_rows_equal_all_pairs(spark, kind):
     assert nearest_rows(df.limit(0), "id", ["a", "b"]).count() == 0
 
 
+def test_rows_with_equal_ids_each_get_the_others(spark):
+    rows = [(1, 0.0), (1, 0.0), (2, 1.0), (3, 3.0)] + [(n, 9.0) for n in (7, 7, 7, 8, 9)]
+    found = nearest_rows(spark.createDataFrame(rows, "id long, a double"), "id", ["a"], k=2)
+    assert sorted(tuple(r) for r in found.where("id < 9").collect()) == [
+        (1, 1, 2, 1.0), (1, 1, 2, 1.0), (2, 1, 1, 1.0), (2, 2, 1, 1.0), (3, 1, 2, 2.0), (3, 2, 1, 3.0), (8, 1, 7, 0.0), (8, 2, 7, 0.0)]
+
+
+def test_partners_beyond_the_known_ones_are_not_passed_on():
+    points = lambda ids, *x: pa.table({"x0": pa.array(x, pa.float64()), "ids": [[n] for n in ids], "uid": ids})
+    best = _nearest(points([1, 2], 0.0, 8.0), points([5, 6, 7], 2.0, 4.0, 9.0), 1, 2, np.array([3.0, np.inf]))
+    assert [[(b["distance"], b["id"]) for b in found] for found in best.to_pylist()] == [[(2.0, 5)], [(1.0, 7), (4.0, 6)]]
+
+
+def test_only_rows_of_common_values_are_shuffled_for_the_result(spark):
+    df = spark.range(300).selectExpr("id", "double(id % 7) AS a")
+    plan = nearest_rows(df, "id", ["a"], k=3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Broadcast" not in plan  # rows and lists of values with many rows
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
 def test_nearest_samples_match_sql(spark, request, which):
     base = request.getfixturevalue(which)
