hashtag_window_counts_stream: store runs of equal windows instead of every window

Symptom: 616,605 posts made 215 MB of shuffle data, 158 MB of it while reading the finished table.
Evidence: one hashtag occurrence was stored as a row for each of its 300 windows, and all 17.9 million rows were shuffled to find the latest micro-batch of every window.
Fix: neighbouring windows with the same count of a hashtag are one row with the first and the last window; rows of older micro-batches are dropped before the shuffle where a task holds newer ones, and windows are listed one by one only after it. A stretch of windows is now returned whole when posts change it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 901 -> 662 s, shuffle 1.19 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 369 -> 84 MB; at 6 GB of input CPU 1951 -> 1767 s, shuffle 4.45 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 777 -> 773 s, shuffle 1.19 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 84 MB.

@@ -7,9 +7,9 @@ ends this: a post may first arrive hours after others and still counts, once.
 
 Window counts.  Every post counts however late, so windows over ``created_at``
 never close for good.  Keyed state holds the counts (see ``windows``), and each
-micro-batch returns just the windows that its posts changed.  They are stored
-under the batch id, so a replayed batch replaces its own output; a window's
-current rows are those of the latest batch that changed it.
+micro-batch returns just the stretches of windows that its posts changed.  They
+are stored under the batch id, so a replayed batch replaces its own output; a
+stretch's current rows are those of the latest batch that changed it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tablework.session import work_path
 from tablework.sources.schemas import POSTS
 from tablework.sources.tables import table_path
 from tablework.streaming.sessions import run_sessions
-from tablework.streaming.windows import sliding_counts, state_on_disk
+from tablework.streaming.windows import STRETCH_ROWS, sliding_counts, state_on_disk
 
 
 def single_file_glob(path: str) -> str:
@@ -75,12 +75,15 @@ def tag_seconds(posts: DataFrame) -> DataFrame:
 
 
 class WindowTable:
-    """Stored windows: what each micro-batch changed, and the rows that hold now."""
+    """Stored windows: what each micro-batch changed, and the rows that hold now.
 
-    _ROWS = "start long, share int, item string, n long, batch_id long"
+    Neighbouring windows with the same count of a hashtag are stored as one row.
+    """
+
+    _ROWS = f"{STRETCH_ROWS}, batch_id long"
 
-    def __init__(self, folder: str, window: int = 300, top: int | None = None):
-        self.path, self.window, self.top = f"{folder.rstrip('/')}/windows", window, top
+    def __init__(self, folder: str, window: int = 300, slide: int = 1, top: int | None = None):
+        self.path, self.window, self.slide, self.top = f"{folder.rstrip('/')}/windows", window, slide, top
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
@@ -91,8 +94,10 @@ class WindowTable:
             stored = spark.read.schema(self._ROWS).parquet(self.path)
         except AnalysisException:  # no batch was stored yet
             stored = spark.createDataFrame([], self._ROWS)
-        latest = F.max("batch_id").over(Window.partitionBy("start", "share"))
-        counts = stored.withColumn("latest", latest).where("batch_id = latest").select(
+        # a rank that is limited to 1 drops older rows before the shuffle already
+        newest = F.rank().over(Window.partitionBy("stretch", "share").orderBy(F.desc("batch_id")))
+        counts = stored.withColumn("newest", newest).where("newest = 1").select(
+            F.explode(F.sequence("first", "last", F.lit(self.slide).cast("long"))).alias("start"), "item", "n").select(
             F.timestamp_seconds("start").alias("window_start"),
             F.timestamp_seconds(F.col("start") + self.window).alias("window_end"), F.col("item").alias("hashtag"), "n")
         if not self.top:
@@ -104,7 +109,7 @@ class WindowTable:
 def run_window_counts(stream: DataFrame, folder: str, checkpoint: str, window: int = 300, slide: int = 1,
                       top: int | None = None, trigger: dict | None = None):
     """Start the windowed hashtag counting stream; returns the query and the table it keeps."""
-    table = WindowTable(folder, window, top)
+    table = WindowTable(folder, window, slide, top)
     changed = sliding_counts(tag_seconds(unique_posts(stream)), window, slide, top)
     with state_on_disk(stream.sparkSession):
         query = (

@@ -4,9 +4,12 @@ Windows are held in stretches of neighbouring ones.  The state of a stretch is
 how often every item occurred in every second that its windows reach.  From
 that, an item's count goes up by n at the first window that holds a second with
 n of it, and down by n after the last one; the sum of these steps is its count
-in each window.  New rows change only windows that hold their second, and only
-those are returned, so no stored result is read again and a late row corrects
-the windows it belongs to.
+in each window.  New rows change only the stretches whose windows hold their
+second, and only those are returned, so no stored result is read again and a
+late row corrects the windows it belongs to.
+
+Neighbouring windows mostly hold the same count of an item.  They are returned
+as one row, so one occurrence makes a few rows and not one for every window.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+STRETCH_ROWS = "stretch long, share int, item string, n long, first long, last long"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -55,8 +59,9 @@ def counts_per_second(items: DataFrame) -> DataFrame:
 class WindowStretch(StatefulProcessor):
     """Counts the items of one stretch of ``span`` seconds of window starts, and one share of the items.
 
-    Returns ``start``, ``share``, ``item`` and ``n`` for all windows that new
-    rows changed: of every item, or of the ``top`` most frequent ones (ties by item).
+    Returns the whole stretch when new rows reach it.  A row says that ``item``
+    occurs ``n`` times in each window that starts from ``first`` to ``last``; with
+    ``top``, only windows where it is among that many most frequent (ties by item).
     """
 
     def __init__(self, window: int, slide: int, span: int, top: int | None = None):
@@ -70,45 +75,35 @@ class WindowStretch(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         stretch, share = key
-        new = pd.concat([frame[["item", "second", "n"]] for frame in rows])
-        every = new
+        every = pd.concat([frame[["item", "second", "n"]] for frame in rows])
         if self.counts.exists():
             items, cells = self.counts.get()
             which, second, n = np.frombuffer(cells, np.int64).reshape(3, -1)
-            every = pd.concat([pd.DataFrame({"item": np.array(items, object)[which], "second": second, "n": n}), new])
+            every = pd.concat([pd.DataFrame({"item": np.array(items, object)[which], "second": second, "n": n}), every])
         every = every.groupby(["item", "second"], as_index=False)["n"].sum()
         which, items = pd.factorize(every["item"])  # rows are in order of item and second
         second, n = every["second"].to_numpy(np.int64), every["n"].to_numpy(np.int64)
         self.counts.update((items.tolist(), np.concatenate([which, second, n]).astype(np.int64).tobytes()))
 
         base, slots = stretch * self.span, self.span // self.slide
-        changed = np.zeros(slots + 1, np.int64)
-        first, after = self._slots(new["second"].to_numpy(np.int64), base)
-        np.add.at(changed, first, 1)
-        np.add.at(changed, after, -1)
-        changed = np.flatnonzero(np.cumsum(changed[:-1]) > 0)
-        # steps up and down, in order of item and window; between two steps the count stays
-        first, after = self._slots(second, base)
-        steps = pd.DataFrame({"which": np.tile(which, 2), "at": np.append(first, after), "n": np.append(n, -n)})
-        steps = steps.groupby(["which", "at"], as_index=False)["n"].sum()
-        which, at = steps["which"].to_numpy(), steps["at"].to_numpy()
-        n = np.cumsum(steps["n"].to_numpy())  # an item's steps add up to 0, so the next item starts from there
-        until = np.append(at[1:], slots)
-        lasting = n > 0
-        which, at, until, n = which[lasting], at[lasting], until[lasting], n[lasting]
-        for part in np.array_split(changed, max(1, -(-len(changed) * len(items) // 2_000_000))):
-            # of this part of the changed windows, those that every count lasts for
-            low, high = np.searchsorted(part, at), np.searchsorted(part, until)
-            times = high - low
-            row = np.repeat(np.arange(len(times)), times)
-            slot = np.repeat(low - np.cumsum(times) + times, times) + np.arange(len(row))
-            found = pd.DataFrame({"start": base + part[slot] * self.slide, "share": share, "item": items[which[row]], "n": n[row]})
-            if self.top:
-                order = np.lexsort((which[row], -n[row], slot))  # numbers of items are in their order
-                slot = slot[order]
-                place = np.arange(len(slot)) - np.searchsorted(slot, slot)
-                found = found.iloc[order[place < self.top]]
-            yield found
+        up, down = self._slots(second, base)
+        step = max(1, 2_000_000 // len(items))
+        for low in range(0, slots, step):
+            width = min(step, slots - low)
+            counts = np.zeros((len(items), width + 1), np.int64)
+            np.add.at(counts, (which, np.clip(up - low, 0, width)), n)
+            np.subtract.at(counts, (which, np.clip(down - low, 0, width)), n)
+            counts = np.cumsum(counts, axis=1)[:, :width]
+            if self.top and self.top < len(items):
+                place = counts * len(items) - np.arange(len(items))[:, None]  # numbers of items are in their order
+                counts[place < np.partition(place, -self.top, axis=0)[-self.top]] = 0
+            row, at = np.nonzero(np.diff(counts, axis=1, prepend=0))
+            until = np.append(at, width)[1:]
+            until[:-1][np.diff(row) > 0] = width  # an item's last count stays to the end
+            n_at = counts[row, at]
+            row, at, until, n_at = (x[n_at > 0] for x in (row, at, until, n_at))
+            yield pd.DataFrame({"stretch": stretch, "share": share, "item": items[row], "n": n_at,
+                                "first": base + (low + at) * self.slide, "last": base + (low + until - 1) * self.slide})
 
     def _slots(self, second: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the first window of the stretch that holds each second, and of the first one after these."""
@@ -118,7 +113,7 @@ class WindowStretch(StatefulProcessor):
 
 
 def sliding_counts(items: DataFrame, window: int, slide: int, top: int | None = None, shares: int = 4) -> DataFrame:
-    """Changed windows of a stream of ``second`` (whole, since the epoch) and ``item``: see ``WindowStretch``.
+    """Changed stretches of windows of a stream of ``second`` (whole, since the epoch) and ``item``: see ``WindowStretch``.
 
     Items are dealt to ``shares`` by hash, so that one stretch keeps several tasks busy.
     """
@@ -129,4 +124,4 @@ def sliding_counts(items: DataFrame, window: int, slide: int, top: int | None =
     dealt = counts_per_second(items).select(
         F.explode(stretches).alias("stretch"), F.pmod(F.hash("item"), F.lit(shares)).alias("share"), "item", "second", "n")
     return dealt.groupBy("stretch", "share").transformWithStateInPandas(
-        WindowStretch(window, slide, span, top), "start long, share int, item string, n long", "Append", "None")
+        WindowStretch(window, slide, span, top), STRETCH_ROWS, "Append", "None")

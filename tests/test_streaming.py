@@ -114,6 +114,21 @@ def test_late_posts_correct_stored_windows(spark, scratch_dir):
         assert {(r.start, r.hashtag): r.n for r in found} == want and len(found) == len(want)
 
 
+def test_neighbouring_windows_with_equal_counts_are_stored_as_one_row(spark, scratch_dir):
+    # made-up tags: one occurs twice within 10 seconds, another one once
+    posts = spark.createDataFrame([(1, 1000, "#a"), (2, 1010, "#a #b")], "post_id long, second long, text string").selectExpr(
+        "post_id", "1L AS author_id", "timestamp_seconds(second) AS created_at", "timestamp_seconds(0) AS ingested_at", "'en' AS lang", "text")
+    posts.coalesce(1).write.parquet(f"{scratch_dir}/source")
+    query, table = ps.run_window_counts(
+        ps.read_posts_stream(spark, f"{scratch_dir}/source/"), f"{scratch_dir}/out", f"{scratch_dir}/ck", 300, 1)
+    query.awaitTermination()
+    # windows from 701 to 1010 hold them; those from 900 on are in a second stretch
+    found = [(r.item, r.n, r.first, r.last) for r in spark.read.parquet(table.path).collect()]
+    assert sorted(found) == [("#a", 1, 701, 710), ("#a", 1, 1001, 1010), ("#a", 2, 711, 899), ("#a", 2, 900, 1000),
+                             ("#b", 1, 711, 899), ("#b", 1, 900, 1010)]
+    assert table.current(spark).count() == 610
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
 def test_author_sessions_match_sql(spark, request, which, scratch_dir):
     base = request.getfixturevalue(which)
