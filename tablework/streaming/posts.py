hashtag_window_counts_stream: shuffle hashtags instead of texts to find copies

Symptom: of 71 MB of shuffle data for 616,605 posts, 38 MB were whole posts on their way to the search for redelivered copies.
Evidence: hashtags were cut out of the texts only after that search, so every text was shuffled although few of its words are hashtags.
Fix: each post is reduced to its id, second and hashtags before copies are looked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 901 -> 662 s, shuffle 1.19 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 369 -> 84 MB; at 6 GB of input CPU 1951 -> 1767 s, shuffle 4.45 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 777 -> 773 s, shuffle 1.19 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 84 MB.

@@ -69,9 +69,13 @@ def ingest_posts(stream: DataFrame, table: str, checkpoint: str, trigger: dict |
 
 
 def tag_seconds(posts: DataFrame) -> DataFrame:
-    """``second`` and ``item`` of every hashtag that occurs in a post."""
-    return posts.select(F.floor(F.unix_micros("created_at") / F.lit(1_000_000)).alias("second"),
-                        F.explode(hashtags("text")).alias("item"))
+    """``second`` and ``item`` of every hashtag that occurs in a post, without redelivered copies of posts.
+
+    Texts are cut once and before copies are found, so that only hashtags are shuffled for that.
+    """
+    second = F.floor(F.unix_micros("created_at") / F.lit(1_000_000)).alias("second")
+    tagged = unique_posts(posts.select("post_id", second, hashtags("text").alias("items")))
+    return tagged.select("second", F.explode("items").alias("item"))
 
 
 class WindowTable:
@@ -110,7 +114,7 @@ def run_window_counts(stream: DataFrame, folder: str, checkpoint: str, window: i
                       top: int | None = None, trigger: dict | None = None):
     """Start the windowed hashtag counting stream; returns the query and the table it keeps."""
     table = WindowTable(folder, window, slide, top)
-    changed = sliding_counts(tag_seconds(unique_posts(stream)), window, slide, top)
+    changed = sliding_counts(tag_seconds(stream), window, slide, top)
     with state_on_disk(stream.sparkSession):
         query = (
             changed.writeStream.foreachBatch(table)

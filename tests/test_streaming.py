@@ -114,6 +114,17 @@ def test_late_posts_correct_stored_windows(spark, scratch_dir):
         assert {(r.start, r.hashtag): r.n for r in found} == want and len(found) == len(want)
 
 
+def test_hashtags_are_cut_out_before_copies_of_posts_are_found(spark):
+    # made-up posts: one delivered twice, one without a text, one with an empty text and one with a lone sign
+    posts = spark.createDataFrame(
+        [(1, 5.5, "#a b #a"), (1, 5.5, "#a b #a"), (2, 6.0, None), (3, 6.0, ""), (4, -0.5, "# #é")], "post_id long, s double, text string"
+    ).selectExpr("post_id", "timestamp_micros(bigint(s * 1000000)) AS created_at", "text")
+    found = ps.tag_seconds(posts)
+    assert sorted(tuple(r) for r in found.collect()) == [(-1, "#"), (-1, "#é"), (5, "#a"), (5, "#a")]
+    after_shuffle = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(post_id")[0]
+    assert "text#" not in after_shuffle
+
+
 def test_neighbouring_windows_with_equal_counts_are_stored_as_one_row(spark, scratch_dir):
     # made-up tags: one occurs twice within 10 seconds, another one once
     posts = spark.createDataFrame([(1, 1000, "#a"), (2, 1010, "#a #b")], "post_id long, second long, text string").selectExpr(
