@@ -115,7 +115,7 @@ def run_window_counts(stream: DataFrame, folder: str, checkpoint: str, window: i
     """Start the windowed hashtag counting stream; returns the query and the table it keeps."""
     table = WindowTable(folder, window, slide, top)
     changed = sliding_counts(tag_seconds(stream), window, slide, top)
-    with state_on_disk(stream.sparkSession):
+    with state_on_disk(stream.sparkSession, count_rows=False):  # the state has a row for every post
         query = (
             changed.writeStream.foreachBatch(table)
             .option("checkpointLocation", checkpoint)

@@ -125,6 +125,21 @@ def test_hashtags_are_cut_out_before_copies_of_posts_are_found(spark):
     assert "text#" not in after_shuffle
 
 
+def test_window_counts_do_not_look_up_state_rows_to_count_them(spark, scratch_dir):
+    posts = spark.createDataFrame([(1, "#a"), (2, "#b")], "post_id long, text string").selectExpr(
+        "post_id", "1L AS author_id", "timestamp_seconds(0) AS created_at", "timestamp_seconds(0) AS ingested_at", "'en' AS lang", "text")
+    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before = spark.conf.get(setting, None)
+    for part in (1, 2):  # the second run goes on from the first one's state
+        posts.where(f"post_id <= {part}").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/source")
+        query, table = ps.run_window_counts(
+            ps.read_posts_stream(spark, f"{scratch_dir}/source/"), f"{scratch_dir}/out", f"{scratch_dir}/ck", 2, 1)
+        query.awaitTermination()
+        assert {o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]} == {0}
+        assert sorted((r.hashtag, r.n) for r in table.current(spark).collect()) == [("#a", 1)] * 2 + [("#b", 1)] * 2 * (part - 1)
+    assert spark.conf.get(setting, None) == before
+
+
 def test_neighbouring_windows_with_equal_counts_are_stored_as_one_row(spark, scratch_dir):
     # made-up tags: one occurs twice within 10 seconds, another one once
     posts = spark.createDataFrame([(1, 1000, "#a"), (2, 1010, "#a #b")], "post_id long, second long, text string").selectExpr(
